@@ -86,6 +86,47 @@ def normalize_name(name: str | None) -> str | None:
     return s.strip("_").lower()
 
 
+def _latin1_folding() -> tuple[str, str, dict[str, str]]:
+    """How NFKD plus dropping non-ASCII rewrites each character U+0080..U+00FF.
+
+    Returns (characters mapped to one character, their images followed by
+    nothing for characters that vanish, characters mapped to several).
+    Derived from ``unicodedata``, so it agrees with :func:`normalize_name`.
+    """
+    one_from, one_to, gone, many = [], [], [], {}
+    for cp in range(0x80, 0x100):
+        ch = chr(cp)
+        folded = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
+        if len(folded) == 1:
+            one_from.append(ch)
+            one_to.append(folded)
+        elif not folded:
+            gone.append(ch)
+        else:
+            many[ch] = folded
+    return "".join(one_from) + "".join(gone), "".join(one_to), many
+
+
+_FOLD_FROM, _FOLD_TO, _FOLD_MANY = _latin1_folding()
+
+
+def normalize_name_col(col: str | Column) -> Column:
+    """:func:`normalize_name` as a native expression, exact for Latin-1 text.
+
+    Header lines are decoded from Latin-1, so every character is below
+    U+0100 and the NFKD step reduces to a fixed character table; anything
+    else that is non-ASCII is dropped, as NFKD followed by the ASCII filter
+    would for combining marks.
+    """
+    c = _c(col)
+    for ch, rep in _FOLD_MANY.items():
+        c = F.replace(c, F.lit(ch), F.lit(rep))
+    c = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    c = F.regexp_replace(c, r"[^\x00-\x7F]", "")
+    c = F.regexp_replace(c, r"[^0-9A-Za-z]+", "_")
+    return F.lower(F.regexp_replace(c, r"^_+|_+$", ""))
+
+
 def clean_header_name(raw: str) -> str:
     """A header cell as written: spaces trimmed, surrounding quotes removed."""
     s = raw.strip(" ")
