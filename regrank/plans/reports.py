@@ -1,3 +1,355 @@
-"""Reports over the typed and analytic tables."""
+"""Reports over the typed and analytic tables: coverage, tiers, top lists,
+profiles and data-quality checks.
+
+Top-k reports use ``orderBy().limit()``, which Spark runs as a per-partition
+top-k followed by a merge of at most k rows per partition; the position
+column is numbered after the limit, on k rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from regrank.functions import exact_mean, first_char_int, severity_position, strip_marker, trimmed
+from regrank.functions.text import normalize_name_col
+from regrank.plans import gold, silver
+from regrank.sources.tables import read_table
+
+
+def _desc(c: str) -> Column:
+    return F.col(c).desc_nulls_last()
+
+
+def _asc(c: str) -> Column:
+    return F.col(c).asc_nulls_first()
+
+
+def ranked_top(df: DataFrame, order: Sequence[Column], k: int, position: str = "posicao") -> DataFrame:
+    """The first ``k`` rows in ``order`` with their 1-based position."""
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+
+
+def latest_period(df: DataFrame, year: str, period: str) -> DataFrame:
+    """Rows of the greatest (year, period) with both parts present (a one-row semi-join)."""
+    present = df.where(F.col(year).isNotNull() & F.col(period).isNotNull())
+    last = present.agg(F.max(F.struct(F.col(year).alias("y"), F.col(period).alias("p"))).alias("m")) \
+        .select(F.col("m.y").alias("__y"), F.col("m.p").alias("__p"))
+    return present.join(F.broadcast(last), (present[year] == last["__y"]) & (present[period] == last["__p"]),
+                        "left_semi")
+
+
+# --- complaints and risk -------------------------------------------------------
+
+
+def match_coverage(risk: DataFrame) -> DataFrame:
+    """Rows, rows with an ombudsman score and the percentage (1 place)."""
+    agg = risk.agg(F.count(F.lit(1)).alias("total"),
+                   F.count_if(F.col("tem_dado_ouvidoria") == 1).alias("com_ouvidoria"))
+    tenths = F.when(F.col("total") > 0, F.expr(
+        "(2 * CAST(com_ouvidoria AS DECIMAL(38,0)) * 1000 + total) div (2 * total)"))
+    return agg.select("total", "com_ouvidoria",
+                      (tenths.cast("decimal(38,0)") / F.lit(10)).cast("decimal(26,1)").alias("pct_cobertura"))
+
+
+def ombudsman_match_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many complaint rows found an ombudsman score."""
+    return match_coverage(gold.complaint_ombudsman_risk(spark, root))
+
+
+def tier_distribution(risk: DataFrame) -> DataFrame:
+    """Rows, mean volume (0 places) and mean score (2 places) per tier, most severe first."""
+    classified = risk.where(F.col("classificacao_risco").isNotNull())
+    agg = classified.groupBy("classificacao_risco").agg(
+        F.count(F.lit(1)).alias("qtd"),
+        F.sum("qtd_reclamacoes").alias("__s"), F.count("qtd_reclamacoes").alias("__n"),
+        exact_mean("nota_ouvidoria", 2, "decimal(14,2)").alias("media_nota_ouvidoria"))
+    mean0 = F.when(F.col("__n") > 0, F.expr("(2 * CAST(__s AS DECIMAL(38,0)) + __n) div (2 * __n)"))
+    return (agg.select("classificacao_risco", "qtd", mean0.cast("double").alias("media_reclamacoes"),
+                       "media_nota_ouvidoria")
+            .orderBy(severity_position("classificacao_risco")))
+
+
+def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of combined risk tiers, in severity order."""
+    return tier_distribution(gold.complaint_ombudsman_risk(spark, root))
+
+
+def critical_top(risk: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` CRÍTICO rows with the largest complaint volume."""
+    crit = risk.where(F.col("classificacao_risco") == "CRÍTICO")
+    top = ranked_top(crit, [_desc("qtd_reclamacoes"), _asc("ano"), _asc("trimestre"),
+                            _asc("instituicao_financeira")], k)
+    return top.select(F.col("posicao").cast("int"), "ano", "trimestre", "instituicao_financeira",
+                      "qtd_reclamacoes", "nota_ouvidoria", "taxa_reclamacoes_por_milhao")
+
+
+def critical_risk_top10(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten CRÍTICO complaint rows by volume."""
+    return critical_top(gold.complaint_ombudsman_risk(spark, root))
+
+
+def latest_ranking(ranking: DataFrame, k: int = 10) -> DataFrame:
+    """The complaint ranking of the latest quarter present, top ``k``."""
+    last = latest_period(ranking, "ano", "trimestre")
+    return last.where(F.col("ranking_periodo") <= k).select(
+        "ano", "trimestre", "instituicao_financeira", "qtd_reclamacoes", "indice",
+        "taxa_reclamacoes_por_milhao", "ranking_periodo")
+
+
+def latest_period_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint ranking of the most recent quarter, found from the data."""
+    return latest_ranking(gold.complaint_ranking(spark, root))
+
+
+def top_by_complaints(ranking: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` institutions with most complaints over all quarters."""
+    per = ranking.groupBy("instituicao_financeira").agg(
+        F.sum("qtd_reclamacoes").alias("total_reclamacoes"),
+        F.count_distinct("ano", "trimestre").alias("trimestres"))
+    top = ranked_top(per, [_desc("total_reclamacoes"), _asc("instituicao_financeira")], k)
+    return top.select(F.col("posicao").cast("int"), "instituicao_financeira", "total_reclamacoes", "trimestres")
+
+
+def top_institutions_by_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Top 15 institutions by complaints."""
+    return top_by_complaints(gold.complaint_ranking(spark, root))
+
+
+def top_by_score(ombudsman: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` institutions with the highest mean final ombudsman score."""
+    per = ombudsman.groupBy("instituicao_financeira").agg(
+        (F.sum("nota_final") / F.count("nota_final")).alias("__mean"),
+        exact_mean("nota_final", 2, "decimal(14,2)").alias("nota_media"),
+        F.count(F.lit(1)).alias("periodos"))
+    per = per.where(F.col("__mean").isNotNull())
+    top = ranked_top(per, [_desc("__mean"), _asc("instituicao_financeira")], k)
+    return top.select(F.col("posicao").cast("int"), "instituicao_financeira", "nota_media", "periodos")
+
+
+def top_institutions_by_ombudsman_score(spark: SparkSession, root: str) -> DataFrame:
+    """Top 15 institutions by mean final ombudsman score."""
+    return top_by_score(silver.silver_ombudsman(spark, root))
+
+
+def top_by_upheld(evolution: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` institutions with most upheld irregularity complaints in the latest quarter."""
+    last = latest_period(evolution, "ano", "trimestre")
+    top = ranked_top(last, [_desc("total_procedentes"), _asc("instituicao_financeira")], k)
+    return top.select(F.col("posicao").cast("int"), "ano", "trimestre", "instituicao_financeira",
+                      "total_procedentes", "qtd_tipos_irregularidade")
+
+
+def top_institutions_by_upheld_irregularities(spark: SparkSession, root: str) -> DataFrame:
+    """Top 15 institutions by upheld irregularity complaints in the latest quarter."""
+    return top_by_upheld(gold.institution_irregularity_evolution(spark, root))
+
+
+def latest_top_irregularities(top: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` leading irregularities of the latest quarter present."""
+    return latest_period(top, "ano", "trimestre").where(F.col("rank_periodo") <= k)
+
+
+def top_irregularities_latest_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Five irregularities with most upheld complaints in the latest quarter."""
+    return latest_top_irregularities(gold.top_irregularities_per_quarter(spark, root))
+
+
+def scorecard(risk: DataFrame, evolution: DataFrame) -> DataFrame:
+    """Complaints, rate, ombudsman score, risk tier and irregularities per institution and quarter."""
+    left = risk.withColumn("__name", strip_marker("instituicao_financeira"))
+    right = evolution.select(F.col("instituicao_financeira").alias("__r_name"), F.col("ano").alias("__r_ano"),
+                             F.col("trimestre").alias("__r_tri"),
+                             F.col("total_procedentes").alias("total_procedentes_irregularidades"),
+                             "qtd_tipos_irregularidade")
+    joined = left.join(right, (left["ano"] == right["__r_ano"]) & (left["trimestre"] == right["__r_tri"])
+                       & (left["__name"] == right["__r_name"]), "left")
+    return joined.select("ano", "trimestre", "instituicao_financeira", "qtd_reclamacoes",
+                         "taxa_reclamacoes_por_milhao", "ranking_reclamacoes", "nota_ouvidoria",
+                         "classificacao_risco", "total_procedentes_irregularidades", "qtd_tipos_irregularidade")
+
+
+def institution_quarter_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One scorecard row per complaint row."""
+    return scorecard(gold.complaint_ombudsman_risk(spark, root), gold.institution_irregularity_evolution(spark, root))
+
+
+# --- irregularity profiles -----------------------------------------------------
+
+
+def profile(typed: DataFrame) -> DataFrame:
+    """One-row profile of the bank irregularity data."""
+    return typed.agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count_distinct("instituicao_financeira").alias("instituicoes"),
+        F.count_distinct("irregularidade").alias("irregularidades"),
+        F.count_distinct("ano", "trimestre").alias("periodos"),
+        F.min("ano").alias("ano_min"), F.max("ano").alias("ano_max"),
+        F.sum("qtd_procedentes").alias("total_procedentes"))
+
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, institutions, irregularity types, periods, years and upheld total."""
+    return profile(silver.silver_bank_irregularities(spark, root))
+
+
+def approx_distincts(typed: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per quarter: approximate distinct institutions and types, exact rows.
+
+    HyperLogLog++ sketches merge map-side, so a quarter dominated by one
+    institution never concentrates rows in one task.  ``rsd`` 0.02 keeps the
+    error within 5% at about 2.5 standard deviations.
+    """
+    return typed.groupBy("ano", "trimestre").agg(
+        F.approx_count_distinct("instituicao_financeira", rsd).alias("qtd_instituicoes"),
+        F.approx_count_distinct("irregularidade", rsd).alias("qtd_tipos"),
+        F.count(F.lit(1)).alias("linhas"))
+
+
+def approx_irregularity_distincts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate per-quarter distinct counts for dashboards."""
+    return approx_distincts(silver.silver_bank_irregularities(spark, root))
+
+
+# Default macro categories: keywords (accent-folded, '_' between words, as
+# produced by the header-name normalization) checked in order against the
+# normalized irregularity text.  Texts matching none fall in the last one.
+DEFAULT_MACRO_CATEGORIES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("Crédito", ("cheque_especial", "credito_consignado", "financiamento", "renegociacao_de_divida",
+                 "emprestimo")),
+    ("Cartões", ("cartao",)),
+    ("Contas e salário", ("conta_de_pagamento", "encerramento_de_conta", "portabilidade_de_salario",
+                          "conta_corrente")),
+    ("Pagamentos e câmbio", ("pix", "transferencia", "cambio")),
+    ("Tarifas e cobranças", ("tarifa",)),
+    ("Seguros e ofertas", ("seguro", "oferta_nao_solicitada")),
+    ("Cadastro e atendimento", ("cadastro", "atendimento")),
+)
+DEFAULT_MACRO_OTHER = "Investimentos e outros"
+
+
+def macro_category(text: Column, categories=DEFAULT_MACRO_CATEGORIES, other: str = DEFAULT_MACRO_OTHER) -> Column:
+    """Macro category of an irregularity text, by the first matching keyword."""
+    norm = normalize_name_col(text)
+    expr = None
+    for name, keywords in categories:
+        cond = F.lit(False)
+        for kw in keywords:
+            cond = cond | F.coalesce(norm.contains(kw), F.lit(False))
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.otherwise(F.lit(other)) if expr is not None else F.lit(other)
+
+
+def macro_rollup(typed: DataFrame, categories=DEFAULT_MACRO_CATEGORIES,
+                 other: str = DEFAULT_MACRO_OTHER) -> DataFrame:
+    """Per quarter and macro category: types, institutions, rows, upheld and total complaints."""
+    return (typed.withColumn("categoria_macro", macro_category(F.col("irregularidade"), categories, other))
+            .groupBy("ano", "trimestre", "categoria_macro")
+            .agg(F.count_distinct("irregularidade").alias("qtd_tipos_irregularidade"),
+                 F.count_distinct("instituicao_financeira").alias("qtd_instituicoes"),
+                 F.count(F.lit(1)).alias("linhas"),
+                 F.sum("qtd_procedentes").alias("total_procedentes"),
+                 F.sum("qtd_total").alias("total_reclamacoes")))
+
+
+def irregularity_macro_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Irregularities rolled up into eight macro categories per quarter."""
+    return macro_rollup(silver.silver_bank_irregularities(spark, root))
+
+
+# --- raw-table quality checks --------------------------------------------------
+
+
+def row_counts_by_period(raw: DataFrame) -> DataFrame:
+    """Raw rows per extraction year and quarter."""
+    return raw.groupBy("ano_extracao", "periodo_extracao").agg(F.count(F.lit(1)).alias("linhas"))
+
+
+def period_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per extraction period of the raw bank complaints."""
+    return row_counts_by_period(read_table(spark, root, "bank_complaint_extracts"))
+
+
+def period_labels(raw: DataFrame) -> DataFrame:
+    """Sorted distinct quarter labels such as 2025T4."""
+    year = F.nullif(F.trim(F.col("ano")), F.lit(""))
+    quarter = F.nullif(F.regexp_extract(F.col("trimestre"), r"(\d+)", 1), F.lit(""))
+    labels = raw.select(F.concat(year, F.lit("T"), quarter).alias("periodo")).where(
+        F.col("periodo").isNotNull()).distinct()
+    return labels.select(F.row_number().over(Window.orderBy("periodo")).cast("int").alias("ordem"), "periodo")
+
+
+def distinct_period_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter labels present in the raw bank irregularity rows."""
+    return period_labels(read_table(spark, root, "bank_irregularity_rows"))
+
+
+def nulls_in_typed_complaints(typed: DataFrame) -> DataFrame:
+    """NULLs produced by typing in key columns, counted in one pass."""
+    return typed.agg(*[F.count_if(F.col(c).isNull()).alias(a) for c, a in [
+        ("qtd_clientes_ccs", "ccs_nulls"), ("qtd_clientes_scr", "scr_nulls"), ("qtd_clientes_fgc", "fgc_nulls"),
+        ("cnpj_if", "cnpj_nulls"), ("indice", "indice_nulls")]])
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of key typed bank complaint columns."""
+    return nulls_in_typed_complaints(silver.silver_bank_complaints(spark, root))
+
+
+def key_uniqueness(typed: DataFrame) -> DataFrame:
+    """Rows against distinct complete business keys."""
+    return typed.agg(F.count(F.lit(1)).alias("total_registros"),
+                     F.count_distinct("ano", "trimestre", "instituicao_financeira").alias("chaves_unicas"))
+
+
+def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Checks one typed bank complaint row per business key."""
+    return key_uniqueness(silver.silver_bank_complaints(spark, root))
+
+
+def sample_of(typed: DataFrame, k: int = 10) -> DataFrame:
+    """Any ``k`` typed rows that have a customer count."""
+    return typed.where(F.col("qtd_clientes_fgc").isNotNull()).limit(k).select(
+        "ano", "trimestre", "instituicao_financeira", "qtd_clientes_fgc", "data_carga")
+
+
+def sample_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ten typed bank complaint rows for a quick look."""
+    return sample_of(silver.silver_bank_complaints(spark, root))
+
+
+def duplicate_keys(raw: DataFrame) -> DataFrame:
+    """Business keys loaded more than once, with loads and copies."""
+    return (raw.groupBy(trimmed("ano").cast("int").alias("ano"), first_char_int("trimestre").alias("trimestre"),
+                        trimmed("instituicao_financeira").alias("instituicao_financeira"))
+            .agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct("data_carga").alias("cargas"),
+                 F.max(F.col("data_carga").cast("timestamp")).alias("ultima_carga"))
+            .where(F.col("linhas") > 1))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated business keys in the raw bank complaints."""
+    return duplicate_keys(read_table(spark, root, "bank_complaint_extracts"))
+
+
+BUILDERS = {
+    "ombudsman_match_coverage": ombudsman_match_coverage,
+    "risk_tier_distribution": risk_tier_distribution,
+    "critical_risk_top10": critical_risk_top10,
+    "latest_period_ranking": latest_period_ranking,
+    "top_institutions_by_complaints": top_institutions_by_complaints,
+    "top_institutions_by_ombudsman_score": top_institutions_by_ombudsman_score,
+    "top_institutions_by_upheld_irregularities": top_institutions_by_upheld_irregularities,
+    "top_irregularities_latest_quarter": top_irregularities_latest_quarter,
+    "institution_quarter_scorecard": institution_quarter_scorecard,
+    "dataset_profile": dataset_profile,
+    "period_row_counts": period_row_counts,
+    "distinct_period_labels": distinct_period_labels,
+    "null_profile": null_profile,
+    "key_uniqueness_check": key_uniqueness_check,
+    "duplicate_key_report": duplicate_key_report,
+}
 
-BUILDERS: dict = {}
