@@ -80,8 +80,8 @@ def dedup_bank_complaints(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, keys, order)
 
 
-def type_bank_complaints(raw: DataFrame) -> DataFrame:
-    """Typed columns of bank complaint rows (no deduplication)."""
+def type_bank_complaints(raw: DataFrame, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Typed columns of bank complaint rows (no deduplication), plus ``extra``."""
     counts = [parse_count(col_or_null(raw, src)).alias(dst) for src, dst in BANK_COMPLAINT_COUNTS.items()]
     return raw.select(
         trimmed("ano").cast("int").alias("ano"),
@@ -96,6 +96,7 @@ def type_bank_complaints(raw: DataFrame) -> DataFrame:
         F.col("periodo_extracao").cast("int").alias("periodo_extracao"),
         trimmed("tipo_instituicao").alias("tipo_instituicao"),
         _ts("data_carga").alias("data_carga"),
+        *extra,
     )
 
 
