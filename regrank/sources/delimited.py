@@ -5,9 +5,9 @@ Fetched responses and landed files arrive as rows with a ``binary`` body
 reordered, quoted, renamed with accents or followed by a blank column.  The
 parser therefore never assigns values by position across bodies:
 
-1. the header line of each body is split into cells and normalized into
-   column names (accents folded with a character table, see
-   ``normalize_name_col``);
+1. the header line of each body (decoded from a bounded prefix) is cleaned
+   and normalized into column names with plain string functions (accents
+   folded with a character table, see ``normalize_name_col``);
 2. for every wanted column, its position in that body's header is computed
    once per body;
 3. data lines are exploded and split natively with a quote-aware regular
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regrank.functions.text import normalize_name_col
+from regrank.functions.text import _FOLD_FROM, _FOLD_MANY, _FOLD_TO, normalize_name_col
 
 LATIN1 = "ISO-8859-1"
 
@@ -33,6 +33,15 @@ LATIN1 = "ISO-8859-1"
 FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"|[^;"]*)'
 
 
+# Bytes decoded to find the header line; a longer first line falls back to
+# decoding the whole body.
+HEADER_PREFIX_BYTES = 65536
+
+# One header cell: optional spaces, then either a double-quoted name (spaces
+# inside the quotes trimmed) or a bare name, then optional spaces.
+CELL_PATTERN = r'(^|;) *(?:" *([^;"]*?) *"|([^;]*?)) *(?=;|$)'
+
+
 def decoded(body: str | Column, charset: str = LATIN1) -> Column:
     """Body bytes as text."""
     b = F.col(body) if isinstance(body, str) else body
@@ -40,26 +49,66 @@ def decoded(body: str | Column, charset: str = LATIN1) -> Column:
 
 
 def first_line(text: Column) -> Column:
-    """The header line, without a trailing carriage return."""
+    """The first line of a text, without a trailing carriage return."""
     return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
 
 
-def header_cells_at(text: Column) -> Column:
-    """Header cells in position order: split on ';', quotes removed, trimmed (blanks kept)."""
-    return F.transform(F.split(first_line(text), ";"),
-                       lambda x: F.trim(F.regexp_replace(F.trim(x), r'^"(.*)"$', "$1")))
+def header_line(body: str | Column, charset: str = LATIN1) -> Column:
+    """The header line of a body, decoding only a bounded prefix when it suffices."""
+    b = F.col(body) if isinstance(body, str) else body
+    prefix = F.decode(F.substring(b, 1, HEADER_PREFIX_BYTES), charset)
+    line = F.when(F.instr(prefix, "\n") > 0, F.substring_index(prefix, "\n", 1)) \
+        .otherwise(F.substring_index(F.decode(b, charset), "\n", 1))
+    return F.regexp_replace(line, "\r$", "")
+
+
+def clean_header(line: Column) -> Column:
+    """The header line with every cell's quotes removed and spaces trimmed, ';'-separated.
+
+    Built from plain string functions (no lambdas), so repeated uses are
+    identical expressions that Spark evaluates once.
+    """
+    return F.regexp_replace(line, CELL_PATTERN, "$1$2$3")
+
+
+def header_cells_at(body: str | Column, charset: str = LATIN1) -> Column:
+    """Header cells in position order: quotes removed, trimmed (blanks kept)."""
+    return F.split(clean_header(header_line(body, charset)), ";")
 
 
-def header_cells(text: Column) -> Column:
+def header_cells(body: str | Column, charset: str = LATIN1) -> Column:
     """Header names as written, blank names dropped."""
-    return F.filter(header_cells_at(text), lambda x: x != "")
+    return F.array_remove(header_cells_at(body, charset), "")
+
+
+def has_header(body: str | Column, name: str, charset: str = LATIN1) -> Column:
+    """True when the header has a cell named exactly ``name``."""
+    framed = F.concat(F.lit(";"), clean_header(header_line(body, charset)), F.lit(";"))
+    return F.instr(framed, f";{name};") > 0
+
+
+def normalized_header(body: str | Column, charset: str = LATIN1) -> Column:
+    """Normalized column names of the header cells, in position order (blanks kept as '')."""
+    return F.split(normalize_line(clean_header(header_line(body, charset))), ";")
+
+
+def normalize_line(line: Column) -> Column:
+    """:func:`normalize_name_col` applied to each ';'-separated cell of a line at once."""
+    c = line
+    for ch, rep in _FOLD_MANY.items():
+        c = F.replace(c, F.lit(ch), F.lit(rep))
+    c = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    c = F.regexp_replace(c, r"[^\x00-\x7F]", "")
+    c = F.regexp_replace(c, r"[^0-9A-Za-z;]+", "_")
+    c = F.regexp_replace(c, r"_*;_*", ";")
+    return F.lower(F.regexp_replace(c, r"^_+|_+$", ""))
 
 
 def data_lines(text: Column) -> Column:
     """Non-empty lines after the header (CRLF or LF endings)."""
     lines = F.split(text, "\r?\n")
     rest = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    return F.filter(rest, lambda x: F.length(x) > 0)
+    return F.array_remove(rest, "")
 
 
 def line_count(text: Column) -> Column:
@@ -67,11 +116,6 @@ def line_count(text: Column) -> Column:
     return F.size(data_lines(text)).cast("bigint")
 
 
-def normalized_names(cells: Column) -> Column:
-    """Normalized column names of an array of header names."""
-    return F.transform(cells, normalize_name_col)
-
-
 def normalized_name(name: Column) -> Column:
     """Normalized column name of one raw header name."""
     return normalize_name_col(name)
@@ -87,10 +131,10 @@ def explode_delimited(df: DataFrame, body: str, columns: Sequence[str],
     fields as ''.  ``keep`` columns of ``df`` are carried to every line.
     """
     keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    bodies = df.select(*keep_cols, decoded(body, charset).alias("__text"))
-    keep_names = [c for c in bodies.columns if c != "__text"]
     # Positions come from the unfiltered header: a blank cell still takes a field.
-    bodies = bodies.withColumn("__hdr", normalized_names(header_cells_at(F.col("__text"))))
+    bodies = df.select(*keep_cols, decoded(body, charset).alias("__text"),
+                       normalized_header(body, charset).alias("__hdr"))
+    keep_names = [c for c in bodies.columns if c not in ("__text", "__hdr")]
     positions = [F.array_position(F.col("__hdr"), c).cast("int").alias(f"__p{i}") for i, c in enumerate(columns)]
     lines = bodies.select(*[F.col(f"`{k}`") for k in keep_names], *positions,
                           F.explode(data_lines(F.col("__text"))).alias("__line"))
@@ -112,5 +156,5 @@ def _unquote(field: Column) -> Column:
 
 
 def layout_of(body: str | Column, charset: str = LATIN1) -> Column:
-    """The body's normalized header names joined with ','."""
-    return F.array_join(normalized_names(header_cells(decoded(body, charset))), ",")
+    """The body's normalized header names (blank cells dropped) joined with ','."""
+    return F.array_join(F.array_remove(normalized_header(body, charset), ""), ",")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from regrank.functions.text import first_digit_run
 from regrank.operators.dedup import latest_per_key
-from regrank.sources.delimited import decoded, explode_delimited, header_cells, line_count, normalized_name
+from regrank.sources.delimited import decoded, explode_delimited, has_header, header_cells, line_count, normalized_name
 
 # Dataset types assigned from header names.
 CATALOG = "tabela_irregularidades_bancos"
@@ -98,10 +98,10 @@ def pdf_inventory_of(files: DataFrame) -> DataFrame:
         "path", name.alias("file_name"), folder.alias("ano_pasta"), F.col("length").cast("bigint").alias("length"))
 
 
-def classify_header(cells: Column) -> Column:
-    """Dataset type from header names; the first matching rule wins."""
+def classify_header(body: str | Column) -> Column:
+    """Dataset type from the header names of a body; the first matching rule wins."""
     def has(x: str) -> Column:
-        return F.array_contains(cells, x)
+        return has_header(body, x)
     return (F.when(has(H_APLICACAO) & has(H_IRREGULARIDADE) & ~has(H_INSTITUICAO) & ~has(H_ADMINISTRADORA),
                    F.lit(CATALOG))
             .when(has(H_IRREGULARIDADE) & has(H_INSTITUICAO), F.lit(BANK_IRREGULARITIES))
@@ -116,7 +116,7 @@ def with_type(files: DataFrame) -> DataFrame:
     """Listed CSVs with ``file_name``, ``ano_pasta`` and ``tipo_detectado`` added (content kept)."""
     name, folder = path_parts("path")
     empty = F.coalesce(F.octet_length("content"), F.lit(0)) == 0
-    kind = F.when(empty, F.lit(ERROR)).otherwise(classify_header(header_cells(decoded("content"))))
+    kind = F.when(empty, F.lit(ERROR)).otherwise(classify_header("content"))
     return (files.where(F.col("path").endswith(".csv"))
             .select("path", "content", name.alias("file_name"), folder.alias("ano_pasta"),
                     kind.alias("tipo_detectado")))
@@ -156,7 +156,7 @@ def ingestion_by_year_of(log: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Every raw header name seen, its normalized form, collisions and file counts."""
     cells = (files.where(F.col("path").endswith(".csv"))
-             .select("path", F.explode(F.array_distinct(header_cells(decoded("content")))).alias("nome_original")))
+             .select("path", F.explode(F.array_distinct(header_cells("content"))).alias("nome_original")))
     names = cells.groupBy("nome_original").agg(F.count_distinct("path").alias("arquivos"))
     named = names.withColumn("nome_normalizado", normalized_name(F.col("nome_original")))
     per_norm = named.groupBy("nome_normalizado").agg(F.count(F.lit(1)).alias("__variants"))
