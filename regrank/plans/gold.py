@@ -24,6 +24,7 @@ from regrank.functions import (
 )
 from regrank.operators.ranking import number_rows, number_rows_multi, top_n_per_group
 from regrank.plans import silver
+from regrank.sources.tables import read_table
 
 
 def _desc(c: str) -> Column:
@@ -221,9 +222,19 @@ def enrich_with_ombudsman(ranking: DataFrame, ombudsman: DataFrame) -> DataFrame
     )
 
 
+def quarterly_ombudsman(spark: SparkSession, root: str) -> DataFrame:
+    """Typed quarterly ombudsman scores.
+
+    The period type is part of the deduplication key, so keeping only 'T'
+    rows before deduplicating gives the same rows and shrinks the shuffle.
+    """
+    raw = read_table(spark, root, "ombudsman_records")
+    return silver.ombudsman_typed(raw.where(F.trim(F.col("tipo_periodo")) == "T"))
+
+
 def complaint_ombudsman_risk(spark: SparkSession, root: str) -> DataFrame:
     """Ranked complaints enriched with ombudsman scores and a combined risk tier."""
-    return enrich_with_ombudsman(complaint_ranking(spark, root), silver.silver_ombudsman(spark, root))
+    return enrich_with_ombudsman(complaint_ranking(spark, root), quarterly_ombudsman(spark, root))
 
 
 def compare_sources_by_year(bank_ranking: DataFrame, consortium_rank: DataFrame) -> DataFrame:
@@ -259,10 +270,16 @@ BANK_IRREGULARITY_RANKING_INPUT = (
 
 def _rank_rows_two_ways(df: DataFrame, period: list[str], entity: str, measure: str,
                         names: tuple[str, str]) -> DataFrame:
+    """Ranks rows within (period, entity) and within (period, irregularity).
+
+    Ties fall back to every other column ascending; rows equal in all of them
+    take the second rank in the order of the first, so duplicates get
+    matching rank pairs.
+    """
     ties = [_asc(c) for c in df.columns if c != measure]
     order = [_desc(measure)] + ties
     by_entity = number_rows(df, period + [entity], order, names[0])
-    return number_rows(by_entity, period + ["irregularidade"], order, names[1])
+    return number_rows(by_entity, period + ["irregularidade"], order + [_asc(names[0])], names[1])
 
 
 def rank_bank_irregularities(typed: DataFrame) -> DataFrame:

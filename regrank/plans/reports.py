@@ -352,4 +352,5 @@ BUILDERS = {
     "key_uniqueness_check": key_uniqueness_check,
     "duplicate_key_report": duplicate_key_report,
 }
+"""Report builders by name."""
 

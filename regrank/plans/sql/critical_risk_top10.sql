@@ -1,0 +1,8 @@
+-- Ten CRÍTICO rows with the largest complaint volume.
+WITH r AS ({{complaint_ombudsman_risk}})
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY qtd_reclamacoes DESC NULLS LAST, ano NULLS FIRST, trimestre NULLS FIRST,
+      instituicao_financeira NULLS FIRST) AS INTEGER) AS posicao,
+    ano, trimestre, instituicao_financeira, qtd_reclamacoes, nota_ouvidoria, taxa_reclamacoes_por_milhao
+  FROM r WHERE classificacao_risco = 'CRÍTICO') t
+WHERE posicao <= 10

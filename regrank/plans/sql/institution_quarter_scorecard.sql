@@ -1,0 +1,7 @@
+-- Complaint, ombudsman and irregularity figures per institution and quarter.
+WITH r AS ({{complaint_ombudsman_risk}}), e AS ({{institution_irregularity_evolution}})
+SELECT r.ano, r.trimestre, r.instituicao_financeira, r.qtd_reclamacoes, r.taxa_reclamacoes_por_milhao,
+  r.ranking_reclamacoes, r.nota_ouvidoria, r.classificacao_risco,
+  e.total_procedentes AS total_procedentes_irregularidades, e.qtd_tipos_irregularidade
+FROM r LEFT JOIN e ON r.ano = e.ano AND r.trimestre = e.trimestre
+  AND replace(r.instituicao_financeira, ' (conglomerado)', '') = e.instituicao_financeira

@@ -1,0 +1,6 @@
+-- Share of complaint rows with an ombudsman score.
+WITH r AS ({{complaint_ombudsman_risk}}),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE tem_dado_ouvidoria = 1) AS com_ouvidoria FROM r)
+SELECT total, com_ouvidoria,
+  CASE WHEN total > 0 THEN CAST((2 * CAST(com_ouvidoria AS HUGEINT) * 1000 + total) // (2 * total) AS DECIMAL(38,0)) / 10 END AS pct_cobertura
+FROM a

@@ -1,0 +1,6 @@
+-- Rows, mean volume and mean score per risk tier.
+WITH r AS ({{complaint_ombudsman_risk}})
+SELECT classificacao_risco, count(*) AS qtd,
+  CAST((2 * CAST(sum(qtd_reclamacoes) AS HUGEINT) + count(qtd_reclamacoes)) // (2 * count(qtd_reclamacoes)) AS DOUBLE) AS media_reclamacoes,
+  CAST(CAST((2 * CAST(sum(nota_ouvidoria * 1000000) AS HUGEINT) + 10000 * count(nota_ouvidoria)) // (20000 * count(nota_ouvidoria)) AS DECIMAL(38,0)) / 100 AS DECIMAL(14,2)) AS media_nota_ouvidoria
+FROM r WHERE classificacao_risco IS NOT NULL GROUP BY classificacao_risco
