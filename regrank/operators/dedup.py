@@ -4,19 +4,21 @@ Every reload of a period re-publishes its rows, so typed tables keep, per
 business key, the row with the latest load time and break remaining ties on
 the raw columns ("greatest value wins, NULL lowest").
 
-The operator is an aggregation, not a window: ``max(struct(order..., row))``
-is combinable, so Spark aggregates partially on the map side and a key that
-repeats millions of times (a hot group of copies) ships at most one row per
-map task to the reducer.  A ``row_number()`` window would instead sort every
-copy of the hot key inside one task.
+The operator is a top-1 window: ``row_number() = 1`` over the key, ordered
+by the ordering values and then by every other column.  Spark plans the
+filter as a per-task group limit *before* the shuffle (``WindowGroupLimit``)
+and again after it, so a key repeated millions of times ships one row per
+map task -- the same map-side reduction an aggregate would give, with a
+cheaper sort than comparing wide structs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _as_col(c: str | Column) -> Column:
@@ -27,21 +29,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column],
                    order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row whose ``order`` values are greatest.
 
-    ``keys`` and ``order`` may be column names or expressions over ``df``.
+    ``keys`` and ``order`` are column names or expressions over ``df``.
     Order values are compared left to right, NULL lowest; rows that tie on
-    every order value are resolved on the whole row, so the survivor does not
-    depend on input partitioning.  NULL key parts are equal to each other.
-    The output has exactly the columns of ``df``.
+    every order value are resolved on the remaining columns (greatest
+    first), so the survivor does not depend on input partitioning.  NULL key
+    parts are equal to each other.  The output has exactly the columns of
+    ``df``.
     """
-    cols = df.columns
-    key_cols = [_as_col(k).alias(f"__k{i}") for i, k in enumerate(keys)]
-    order_fields = [_as_col(o).alias(f"__o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_fields, F.struct(*[F.col(f"`{c}`") for c in cols]).alias("__row"))
-    return (df.groupBy(*key_cols)
-              .agg(F.max(packed).alias("__w"))
-              .select(*[F.col("__w.__row").getField(c).alias(c) for c in cols]))
-
-
-def raw_tiebreak(df: DataFrame, exclude: Sequence[str] = ()) -> list[Column]:
-    """The raw columns of ``df`` in table order, minus ``exclude``, as text."""
-    return [F.col(f"`{c}`").cast("string") for c in df.columns if c not in set(exclude)]
+    used = {o for o in order if isinstance(o, str)}
+    rest = [f.name for f in df.schema.fields
+            if f.name not in used and not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    sort = [_as_col(o).desc_nulls_last() for o in order] + [F.col(f"`{c}`").desc_nulls_last() for c in rest]
+    w = Window.partitionBy(*[_as_col(k) for k in keys]).orderBy(*sort)
+    return df.withColumn("__latest", F.row_number().over(w)).where(F.col("__latest") == 1).drop("__latest")
+
+
+def raw_tiebreak(df: DataFrame, exclude: Sequence[str] = ()) -> list[str | Column]:
+    """The columns of ``df`` in table order, minus ``exclude``, compared as text.
+
+    Text columns are returned by name (compared as they are); other columns
+    as their text cast.
+    """
+    skip = set(exclude)
+    out: list[str | Column] = []
+    for f in df.schema.fields:
+        if f.name in skip:
+            continue
+        if f.dataType.simpleString() == "string":
+            out.append(f.name)
+        else:
+            out.append(F.col(f"`{f.name}`").cast("string"))
+    return out

@@ -7,8 +7,8 @@ task; when one institution or one quarter holds a large share of all rows,
 that task becomes the whole job.
 
 :func:`number_rows` therefore measures the largest group first (a partially
-aggregated count, cheap).  Groups that fit the configured bound use the
-ordinary window.  Otherwise rows are range-partitioned on (group, order) --
+aggregated count over the persisted input, which the numbering then
+reuses).  Groups that fit the configured bound use the ordinary window.  Otherwise rows are range-partitioned on (group, order) --
 Spark samples the composite key, so a hot group is split over many tasks --
 sorted inside each partition and checkpointed.  A first pass records, per
 partition, the first and last group and their row counts (at most one small
@@ -25,6 +25,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +60,9 @@ def number_rows_multi(df: DataFrame, partition_by: Sequence[str],
     """Several numberings over the same groups (one shuffle on the window path)."""
     spark = df.sparkSession
     bound = hot_group_rows(spark) if max_window_rows is None else max_window_rows
+    # The size check runs the input once; persisting it lets the numbering
+    # reuse that run instead of recomputing the upstream plan.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if largest_group(df, partition_by) <= bound:
         cols = [F.col(f"`{c}`") for c in df.columns]
         for out, order in orders.items():

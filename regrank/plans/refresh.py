@@ -9,6 +9,8 @@ location: nothing is written over a table the run reads.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from regrank.plans.upsert import work_folder
 from regrank.sources import api, files
 from regrank.sources.tables import read_table
 
-# Typed and analytic tables rebuilt after the raw loads, in dependency order.
-DERIVED_TABLES = (
+# Typed tables rebuilt from the raw tables, in dependency order.
+TYPED_TABLES = (
     ("silver_bank_complaints", silver.silver_bank_complaints),
     ("silver_ombudsman", silver.silver_ombudsman),
     ("silver_consortium_complaints", silver.silver_consortium_complaints),
@@ -28,25 +30,38 @@ DERIVED_TABLES = (
     ("silver_consortium_irregularities", silver.silver_consortium_irregularities),
     ("silver_conglomerate_complaints", silver.silver_conglomerate_complaints),
     ("silver_irregularity_catalog", silver.silver_irregularity_catalog),
-    ("complaint_ranking", gold.complaint_ranking),
-    ("annual_complaint_summary", gold.annual_complaint_summary),
-    ("ombudsman_ranking", gold.ombudsman_ranking),
-    ("ombudsman_annual_summary", gold.ombudsman_annual_summary),
-    ("consortium_ranking", gold.consortium_ranking),
-    ("consortium_annual_summary", gold.consortium_annual_summary),
-    ("complaint_ombudsman_risk", gold.complaint_ombudsman_risk),
-    ("annual_source_comparison", gold.annual_source_comparison),
-    ("bank_irregularity_ranking", gold.bank_irregularity_ranking),
-    ("irregularity_annual_summary", gold.irregularity_annual_summary),
-    ("top_irregularities_per_quarter", gold.top_irregularities_per_quarter),
-    ("consortium_irregularity_ranking", gold.consortium_irregularity_ranking),
-    ("institution_irregularity_evolution", gold.institution_irregularity_evolution),
-    ("consortium_irregularity_annual_summary", gold.consortium_irregularity_annual_summary),
-    ("conglomerate_quarter_totals", gold.conglomerate_quarter_totals),
-    ("irregularity_macro_rollup", reports.irregularity_macro_rollup),
 )
 
 
+def analytic_tables(t: Callable[[str], DataFrame]) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """Analytic tables as builders over already written tables (``t(name)`` reads one)."""
+    return [
+        ("complaint_ranking", lambda: gold.rank_complaints(t("silver_bank_complaints"))),
+        ("annual_complaint_summary", lambda: gold.summarize_complaints_by_year(t("silver_bank_complaints"))),
+        ("ombudsman_ranking", lambda: gold.rank_ombudsman(t("silver_ombudsman"))),
+        ("ombudsman_annual_summary", lambda: gold.summarize_ombudsman_by_year(t("silver_ombudsman"))),
+        ("consortium_ranking", lambda: gold.rank_consortia(t("silver_consortium_complaints"))),
+        ("consortium_annual_summary", lambda: gold.summarize_consortia_by_year(t("silver_consortium_complaints"))),
+        ("complaint_ombudsman_risk", lambda: gold.enrich_with_ombudsman(t("complaint_ranking"), t("silver_ombudsman"))),
+        ("annual_source_comparison", lambda: gold.compare_sources_by_year(t("complaint_ranking"),
+                                                                          t("consortium_ranking"))),
+        ("bank_irregularity_ranking", lambda: gold.rank_bank_irregularities(t("silver_bank_irregularities"))),
+        ("irregularity_annual_summary", lambda: gold.summarize_irregularities_by_year(
+            t("silver_bank_irregularities"))),
+        ("top_irregularities_per_quarter", lambda: gold.top_irregularities(t("silver_bank_irregularities"))),
+        ("consortium_irregularity_ranking", lambda: gold.rank_consortium_irregularities(
+            t("silver_consortium_irregularities"))),
+        ("institution_irregularity_evolution", lambda: gold.irregularity_evolution(t("silver_bank_irregularities"))),
+        ("consortium_irregularity_annual_summary", lambda: gold.summarize_consortium_irregularities_by_year(
+            t("silver_consortium_irregularities"))),
+        ("conglomerate_quarter_totals", lambda: gold.summarize_conglomerates(t("silver_conglomerate_complaints"))),
+        ("irregularity_macro_rollup", lambda: reports.macro_rollup(t("silver_bank_irregularities"))),
+        ("catalog_coverage", lambda: gold.uncatalogued_irregularities(t("silver_bank_irregularities"),
+                                                                      t("silver_irregularity_catalog"))),
+        ("risk_tier_distribution", lambda: reports.tier_distribution(t("complaint_ombudsman_risk"))),
+    ]
+
+
 def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str | None = None,
             force: bool = False) -> DataFrame:
     """Rebuilds all raw, typed and analytic tables; returns their row counts."""
@@ -77,9 +92,11 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
     put("irregularity_catalog_rows", files.catalog_load(listing, stamp))
     # documents
     put("document_fields", documents.extract_fields(read_table(spark, source_root, "methodology_documents")))
-    # typed and analytic layers, read back from the raw tables just written
-    for name, build in DERIVED_TABLES:
+    # typed layer from the raw tables just written; analytic layer from the typed tables
+    for name, build in TYPED_TABLES:
         put(name, build(spark, out_root))
+    for name, build in analytic_tables(lambda n: read_table(spark, out_root, n)):
+        put(name, build())
     return census(spark, out_root, written).select("tabela", "registros")
 
 

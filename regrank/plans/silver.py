@@ -179,7 +179,7 @@ def silver_consortium_complaints(spark: SparkSession, root: str) -> DataFrame:
 def dedup_file_rows(raw: DataFrame, key: list[Column]) -> DataFrame:
     """One row per raw key: latest _data_carga, then greatest _arquivo_origem,
     then greatest remaining columns as text (NULL lowest)."""
-    order = [_ts("_data_carga"), F.col("_arquivo_origem")] + \
+    order = [_ts("_data_carga"), "_arquivo_origem"] + \
         raw_tiebreak(raw, exclude=("_data_carga", "_arquivo_origem"))
     return latest_per_key(raw, key, order)
 

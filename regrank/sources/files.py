@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regrank.functions.text import first_digit_run
-from regrank.operators.dedup import latest_per_key
+from regrank.operators.dedup import latest_per_key, raw_tiebreak
 from regrank.sources.delimited import decoded, explode_delimited, has_header, header_cells, line_count, normalized_name
 
 # Dataset types assigned from header names.
@@ -177,8 +177,7 @@ def load_rows(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
 
 def keep_one_per_key(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
     """One row per raw key: greatest file name, then greatest remaining columns."""
-    rest = [F.col(f"`{c}`").cast("string") for c in rows.columns if c != "_arquivo_origem"]
-    return latest_per_key(rows, key, [F.col("_arquivo_origem")] + rest)
+    return latest_per_key(rows, key, ["_arquivo_origem"] + raw_tiebreak(rows, exclude=("_arquivo_origem",)))
 
 
 def _period_number(col: str, strict: bool) -> Column:
