@@ -19,22 +19,22 @@ def comparable_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(no_marker), " +", " "))
 
 
-def name_links(rows: DataFrame) -> DataFrame:
+def name_links(rows: DataFrame, name_col: str = "instituicao_financeira", tax_col: str = "cnpj_if") -> DataFrame:
     """(node, key) links of one table: its trimmed tax id and its comparable name."""
-    name = F.trim(F.col("instituicao_financeira"))
-    tax = F.nullif(F.trim(F.col("cnpj_if")), F.lit(""))
+    name = F.trim(F.col(name_col))
+    tax = F.nullif(F.trim(F.col(tax_col)), F.lit(""))
     base = rows.select(name.alias("node"), tax.alias("tax")).where(F.col("node").isNotNull()).distinct()
     by_tax = base.select("node", F.concat(F.lit("cnpj:"), F.col("tax")).alias("key"))
     by_name = base.select("node", F.concat(F.lit("nome:"), comparable_name(F.col("node"))).alias("key"))
     return by_tax.unionByName(by_name)
 
 
-def clusters_of(links: DataFrame) -> DataFrame:
+def clusters_of(links: DataFrame, name_col: str = "instituicao_financeira") -> DataFrame:
     """One row per name with its cluster id (smallest name) and cluster size."""
     comp = connected_components(links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
     return comp.join(sizes, "component").select(
-        F.col("node").alias("instituicao_financeira"), F.col("component").alias("cluster_id"), "tamanho")
+        F.col("node").alias(name_col), F.col("component").alias("cluster_id"), "tamanho")
 
 
 def institution_name_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +44,16 @@ def institution_name_clusters(spark: SparkSession, root: str) -> DataFrame:
         part = name_links(read_table(spark, root, t))
         links = part if links is None else links.unionByName(part)
     return clusters_of(links)
+
+
+# Consortium tables whose administrator names are grouped.
+ADMINISTRATOR_SOURCES = ("consortium_complaint_extracts", "consortium_irregularity_rows")
+
+
+def consortium_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Administrator name variants of consortium complaints and irregularities grouped into entities."""
+    links = None
+    for t in ADMINISTRATOR_SOURCES:
+        part = name_links(read_table(spark, root, t), "administradora_de_consorcio", "cnpj_ac")
+        links = part if links is None else links.unionByName(part)
+    return clusters_of(links, "administradora")

@@ -389,15 +389,51 @@ def conglomerate_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
     return summarize_conglomerates(silver.silver_conglomerate_complaints(spark, root))
 
 
+def member_shares(typed: DataFrame) -> DataFrame:
+    """Each conglomerate member's upheld complaints, share of its conglomerate's
+    quarter total (percent, 2 places) and rank within the conglomerate.
+
+    Totals come from an aggregate joined back on the group key rather than a
+    window sum, so a very large conglomerate is summed map-side.
+    """
+    keys = ["conglomerado", "ano", "trimestre"]
+    members = typed.select(*keys, "instituicao_financeira", "cnpj_if", "qtd_procedentes")
+    totals = members.groupBy(*[F.col(k).alias(f"__t_{k}") for k in keys]) \
+        .agg(F.sum("qtd_procedentes").alias("total_conglomerado"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
+        cond = c if cond is None else cond & c
+    joined = members.join(totals, cond, "left") \
+        .select(*keys, "instituicao_financeira", "cnpj_if", "qtd_procedentes", "total_conglomerado")
+    share = F.when(F.col("total_conglomerado") > 0, F.expr(
+        "(2 * CAST(qtd_procedentes AS DECIMAL(38,0)) * 10000 + total_conglomerado) div (2 * total_conglomerado)"))
+    with_share = joined.withColumn("participacao", (share.cast("decimal(38,0)") / F.lit(100)).cast("decimal(7,2)"))
+    ranked = number_rows(with_share, keys, [_desc("qtd_procedentes"), _asc("instituicao_financeira"),
+                                            _asc("cnpj_if")], "ranking_membro")
+    return ranked.select(*keys, "instituicao_financeira", "cnpj_if", "qtd_procedentes", "total_conglomerado",
+                         "participacao", "ranking_membro")
+
+
+def conglomerate_member_share(spark: SparkSession, root: str) -> DataFrame:
+    """Members ranked within their conglomerate's quarter by upheld complaints, with their share."""
+    return member_shares(silver.silver_conglomerate_complaints(spark, root))
+
+
 def uncatalogued_irregularities(typed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Reported irregularities whose year's catalogue lacks them, with their weight."""
+    """Reported irregularities whose year's catalogue lacks them, with their weight.
+
+    The report groups by the same (ano, irregularidade) the anti-join
+    matches on, so rows are aggregated first and the join sees one row per
+    key, however many rows a common irregularity has.
+    """
     known = (catalog.where(F.col("tipo_periodo") == "T")
              .select("ano", "irregularidade").distinct())
-    missing = typed.join(known, ["ano", "irregularidade"], "left_anti")
-    return (missing.groupBy("ano", "irregularidade")
-            .agg(F.count(F.lit(1)).alias("linhas"),
-                 F.count_distinct("instituicao_financeira").alias("qtd_instituicoes"),
-                 F.sum("qtd_procedentes").alias("total_procedentes")))
+    per_key = (typed.groupBy("ano", "irregularidade")
+               .agg(F.count(F.lit(1)).alias("linhas"),
+                    F.count_distinct("instituicao_financeira").alias("qtd_instituicoes"),
+                    F.sum("qtd_procedentes").alias("total_procedentes")))
+    return per_key.join(known, ["ano", "irregularidade"], "left_anti")
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:

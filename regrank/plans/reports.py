@@ -335,6 +335,38 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_keys(read_table(spark, root, "bank_complaint_extracts"))
 
 
+
+
+
+
+# --- trends --------------------------------------------------------------------
+
+
+def rate_changes(ranking: DataFrame) -> DataFrame:
+    """Per institution and quarter: the rate per million and its change since the
+    institution's previous quarter present.
+
+    The window is per institution in quarter order; after deduplication an
+    institution has at most one row per quarter, so a window group is bounded
+    by the number of quarters published, not by data volume.
+    """
+    w = Window.partitionBy("instituicao_financeira").orderBy(_asc("ano"), _asc("trimestre"))
+    prev_rate = F.lag("taxa_reclamacoes_por_milhao").over(w)
+    prev_year = F.lag("ano").over(w)
+    prev_quarter = F.lag("trimestre").over(w)
+    base = ranking.where(F.col("ano").isNotNull() & F.col("trimestre").isNotNull())
+    return base.select(
+        "ano", "trimestre", "instituicao_financeira", "qtd_reclamacoes", "taxa_reclamacoes_por_milhao",
+        prev_year.alias("ano_anterior"), prev_quarter.alias("trimestre_anterior"),
+        prev_rate.alias("taxa_anterior"),
+        (F.col("taxa_reclamacoes_por_milhao") - prev_rate).cast("decimal(28,2)").alias("variacao"))
+
+
+def quarterly_rate_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each institution's complaints per million customers between its quarters."""
+    return rate_changes(gold.complaint_ranking(spark, root))
+
+
 BUILDERS = {
     "ombudsman_match_coverage": ombudsman_match_coverage,
     "risk_tier_distribution": risk_tier_distribution,
@@ -351,6 +383,6 @@ BUILDERS = {
     "null_profile": null_profile,
     "key_uniqueness_check": key_uniqueness_check,
     "duplicate_key_report": duplicate_key_report,
+    "quarterly_rate_change": quarterly_rate_change,
 }
 """Report builders by name."""
-

@@ -93,3 +93,22 @@ def test_ingestion_log_lists_every_csv_once(spark, odd):
     assert len(paths) == len(set(paths)) == listing.where(F.col("path").endswith(".csv")).count()
     statuses = Counter(r.status for r in log.collect())
     assert statuses["erro"] >= 1
+
+
+def test_consortium_clusters_match_union_find(spark, odd):
+    from regrank.plans.entities import consortium_name_clusters
+    from tests.test_operators import _union_find
+    pairs = []
+    for t in ("consortium_complaint_extracts", "consortium_irregularity_rows"):
+        for r in read_table(spark, odd, t).select("administradora_de_consorcio", "cnpj_ac").distinct().collect():
+            if r[0] is None:
+                continue
+            name = r[0].strip(" ")
+            norm = " ".join(x for x in name.replace(" (conglomerado)", "").lower().split(" ") if x != "")
+            pairs.append((name, "nome:" + norm))
+            tax = (r[1] or "").strip(" ")
+            if tax:
+                pairs.append((name, "cnpj:" + tax))
+    want = _union_find(pairs)
+    got = {r.administradora: r.cluster_id for r in consortium_name_clusters(spark, odd).collect()}
+    assert got == want

@@ -35,6 +35,7 @@ BUILDERS = {
     "failed_requests": raw.failed_requests,
     "landed_file_inventory": raw.landed_file_inventory,
     "pdf_inventory": raw.pdf_inventory,
+    "conglomerate_member_share": gold.conglomerate_member_share,
 }
 
 
