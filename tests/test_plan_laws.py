@@ -112,3 +112,29 @@ def test_consortium_clusters_match_union_find(spark, odd):
     want = _union_find(pairs)
     got = {r.administradora: r.cluster_id for r in consortium_name_clusters(spark, odd).collect()}
     assert got == want
+
+
+def test_fetch_records_every_request_and_feeds_the_loader(spark):
+    from regrank.sources.fetch import fetch, period_grid
+
+    # made-up feed: one good CSV period, one empty period, one server error and one timeout
+    good = "Ano;Trimestre;Instituição financeira\r\n2017;1º;A\r\n".encode("latin-1")
+
+    def transport(url, timeout):
+        if "periodo=1" in url and "ano=2017" in url:
+            return 200, good
+        if "periodo=2" in url:
+            return 204, b""
+        if "periodo=3" in url:
+            return 500, b"erro"
+        raise TimeoutError("timed out")
+
+    grid = period_grid(spark, "reclamacoes_bancos", 2017, 2018, 4, "T",
+                       "https://feed.invalid/r?ano={ano}&periodo={periodo}&tipo={tipo}")
+    log = fetch(grid.repartition(3), transport).cache()
+    assert log.count() == 8 and log.select("request_id").distinct().count() == 8
+    statuses = {(r.ano, r.periodo): r.status for r in log.collect()}
+    assert statuses[(2017, 1)] == 200 and statuses[(2018, 1)] is None and statuses[(2017, 3)] == 500
+    assert api.failed_requests_of(log).count() == 5  # 2017 Q3-Q4 and 2018 Q1, Q3, Q4
+    rows = api.bank_complaint_rows(log).collect()
+    assert [(r.ano, r.trimestre, r.instituicao_financeira, r.ano_extracao) for r in rows] == [("2017", "1º", "A", 2017)]
