@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,30 @@ CONSORTIUM_COMPLAINT_FILE_COLUMNS = (
 )
 
 
+def read_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None,
+                glob: str | None = None) -> DataFrame:
+    """The download folder as a listing: ``path, file_name, length, modification_time, content``.
+
+    Spark's binary-file source skips zero-byte and ``_``-prefixed files.
+    When the caller knows which files were saved, ``manifest`` (a frame with
+    a ``path`` column, same path form as the listing) is left-joined, so
+    every expected file appears; files the source skipped get length 0 and
+    empty content, which classification reports as ``erro``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    found = reader.load(folder).select(
+        "path", F.col("length").cast("bigint").alias("length"),
+        F.col("modificationTime").alias("modification_time"), "content")
+    if manifest is not None:
+        found = manifest.select("path").distinct().join(found, "path", "left").select(
+            "path", F.coalesce("length", F.lit(0).cast("bigint")).alias("length"), "modification_time",
+            F.coalesce("content", F.lit(b"")).alias("content"))
+    name, _ = path_parts("path")
+    return found.select("path", name.alias("file_name"), "length", "modification_time", "content")
+
+
 def path_parts(path: str | Column) -> tuple[Column, Column]:
     """(file name, parent folder) of a '/'-separated path."""
     p = F.col(path) if isinstance(path, str) else path

@@ -143,3 +143,23 @@ def test_latest_per_key_prefers_later_load_then_greatest_text(spark):
     out = latest_per_key(df, ["k"], [F.col("ts"), F.col("v")])
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(
         [("A", "2026-02-01", "0"), ("B", "2026-01-01", "x"), (None, "2026-01-01", "n2")], key=repr)
+
+
+def test_read_folder_logs_every_listed_file(spark, tmp_path):
+    # made-up download folder: a name with '+' and spaces, a zero-byte file, a hidden file and a PDF
+    (tmp_path / "2021").mkdir()
+    (tmp_path / "2022").mkdir()
+    (tmp_path / "2021" / "a+b c.csv").write_bytes(
+        "Ano;Trimestre;Instituição financeira\r\n2021;1º;X\r\n2021;2º;Y\r\n".encode("latin-1"))
+    (tmp_path / "2021" / "vazio.csv").write_bytes(b"")
+    (tmp_path / "2022" / "_oculto.csv").write_bytes(b"Ano\r\n1\r\n")
+    (tmp_path / "2022" / "nota.pdf").write_bytes(b"%PDF-1.7")
+    listing = landed.read_folder(spark, str(tmp_path))
+    prefix = listing.where(F.col("file_name") == "a+b c.csv").first().path[: -len("2021/a+b c.csv")]
+    manifest = spark.createDataFrame([(prefix + p,) for p in ["2021/a+b c.csv", "2021/vazio.csv", "2022/_oculto.csv",
+                                                             "2022/nota.pdf"]], "path string")
+    full = landed.read_folder(spark, str(tmp_path), manifest)
+    got = {r.file_name: (r.ano_pasta, r.tipo_detectado, r.linhas) for r in landed.classify(full).collect()}
+    assert got == {"a+b c.csv": ("2021", landed.BANK_COMPLAINTS, 2), "vazio.csv": ("2021", landed.ERROR, 0),
+                   "_oculto.csv": ("2022", landed.ERROR, 0)}
+    assert {r.file_name for r in landed.pdf_inventory_of(full).collect()} == {"nota.pdf"}
