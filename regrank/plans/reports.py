@@ -27,6 +27,11 @@ def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_first()
 
 
+def sorted_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows ordered by ``columns`` ascending (for display; stored tables are not ordered)."""
+    return df.orderBy(*[_asc(c) for c in columns])
+
+
 def ranked_top(df: DataFrame, order: Sequence[Column], k: int, position: str = "posicao") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position."""
     top = df.orderBy(*order).limit(k)

@@ -31,7 +31,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="regrank-tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="regrank-tests", shuffle_partitions=8,
+                      extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="regrank-test-warehouse-")})
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="regrank-test-ckpt-"))
     yield s
     s.stop()

@@ -138,3 +138,16 @@ def test_fetch_records_every_request_and_feeds_the_loader(spark):
     assert api.failed_requests_of(log).count() == 5  # 2017 Q3-Q4 and 2018 Q1, Q3, Q4
     rows = api.bank_complaint_rows(log).collect()
     assert [(r.ano, r.trimestre, r.instituicao_financeira, r.ano_extracao) for r in rows] == [("2017", "1º", "A", 2017)]
+
+
+def test_publish_table_creates_layer_and_replaces_schema(spark, tmp_path):
+    from regrank.plans.sinks import publish_table
+    first = spark.createDataFrame([(1, "a")], "x int, y string")
+    name = publish_table(spark, first, "silver", "sample_table", "made-up table for the test", str(tmp_path / "silver"))
+    assert spark.table(name).count() == 1
+    second = spark.createDataFrame([(2,), (3,)], "z bigint")
+    publish_table(spark, second, "silver", "sample_table", None, str(tmp_path / "silver"))
+    assert spark.table(name).columns == ["z"] and spark.table(name).count() == 2
+    desc = {r.info_name: r.info_value for r in spark.sql("DESCRIBE DATABASE silver").collect()}
+    assert "Typed" in desc.get("Comment", "")
+    spark.sql("DROP TABLE silver.sample_table")
