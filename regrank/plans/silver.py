@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regrank.functions import (
-    BANK_TOP_PREFIXES,
     TOP_PREFIXES,
     blank_to_null,
     bucket_category,
@@ -61,11 +60,6 @@ CONSORTIUM_COMPLAINT_COUNTS = {
     "quantidade_de_clientes_consorciados": "qtd_clientes_consorciados",
 }
 
-# Ombudsman count and score columns (already renamed at load).
-OMBUDSMAN_COUNTS = ("num_respostas_fornecidas", "num_respostas_atrasadas", "qtd_reclamacoes_proc_qualid",
-                    "qtd_reclamacoes_encerradas", "qtd_reclamacoes_proc_ouvidoria")
-
-
 def _ts(col: str) -> Column:
     return F.col(col).cast("timestamp")
 
@@ -303,5 +297,5 @@ __all__ = [
     "irregularity_catalog_typed", "ombudsman_typed", "silver_bank_complaints",
     "silver_bank_irregularities", "silver_conglomerate_complaints", "silver_consortium_complaints",
     "silver_consortium_irregularities", "silver_irregularity_catalog", "silver_ombudsman",
-    "type_bank_complaints", "BANK_TOP_PREFIXES",
+    "type_bank_complaints",
 ]

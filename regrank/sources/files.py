@@ -220,7 +220,11 @@ def load_dataset(files: DataFrame, kind: str, columns: Sequence[str], period: st
 
 
 def bank_irregularity_load(files: DataFrame, load_time: str) -> DataFrame:
-    """Bank irregularity files -> raw table (key: year, quarter number, institution, irregularity)."""
+    """Bank irregularity files -> raw table (key: year, quarter number, institution, irregularity).
+
+    A quarter without digits stops the load: such a file has a layout the
+    key cannot describe.
+    """
     return load_dataset(files, BANK_IRREGULARITIES, BANK_IRREGULARITY_COLUMNS, "trimestre", "trimestre_num",
                         ["ano", "trimestre_num", "instituicao_financeira", "irregularidade"], load_time)
 
@@ -229,13 +233,13 @@ def consortium_irregularity_load(files: DataFrame, load_time: str) -> DataFrame:
     """Consortium irregularity files -> raw table."""
     return load_dataset(files, CONSORTIUM_IRREGULARITIES, CONSORTIUM_IRREGULARITY_COLUMNS, "semestre",
                         "semestre_num", ["ano", "semestre_num", "administradora_de_consorcio", "irregularidade"],
-                        load_time)
+                        load_time, strict=False)
 
 
 def conglomerate_load(files: DataFrame, load_time: str) -> DataFrame:
     """Complaints-by-conglomerate files -> raw table."""
     return load_dataset(files, CONGLOMERATE, CONGLOMERATE_COLUMNS, "trimestre", "trimestre_num",
-                        ["ano", "trimestre_num", "cnpj_if", "instituicao_financeira"], load_time)
+                        ["ano", "trimestre_num", "cnpj_if", "instituicao_financeira"], load_time, strict=False)
 
 
 def catalog_load(files: DataFrame, load_time: str) -> DataFrame:
