@@ -372,6 +372,59 @@ def quarterly_rate_change(spark: SparkSession, root: str) -> DataFrame:
     return rate_changes(gold.complaint_ranking(spark, root))
 
 
+
+
+
+def persistence_runs(typed: DataFrame) -> DataFrame:
+    """Runs of consecutive quarters in which an institution reported the same irregularity.
+
+    Rows are first reduced to one per (institution, irregularity, quarter), so
+    each window group holds at most one row per quarter published.  A run is
+    a gap-free sequence of quarters (year * 4 + quarter), found as the
+    islands of quarter index minus row number.
+    """
+    keys = ["instituicao_financeira", "irregularidade"]
+    per_q = (typed.where(F.col("ano").isNotNull() & F.col("trimestre").isNotNull()
+                         & F.col("instituicao_financeira").isNotNull() & F.col("irregularidade").isNotNull())
+             .groupBy(*keys, "ano", "trimestre").agg(F.sum("qtd_procedentes").alias("procedentes")))
+    idx = F.col("ano") * 4 + F.col("trimestre") - 1
+    w = Window.partitionBy(*keys).orderBy(idx)
+    islands = per_q.withColumn("__idx", idx).withColumn("__run", F.col("__idx") - F.row_number().over(w))
+    runs = islands.groupBy(*keys, "__run").agg(
+        F.min("__idx").alias("__first"), F.max("__idx").alias("__last"),
+        F.count(F.lit(1)).alias("trimestres"), F.sum("procedentes").alias("total_procedentes"))
+
+    def label(c: str) -> Column:
+        return F.concat((F.col(c) / 4).cast("int").cast("string"), F.lit("T"), ((F.col(c) % 4) + 1).cast("string"))
+    return runs.select(*keys, label("__first").alias("inicio"), label("__last").alias("fim"),
+                       "trimestres", "total_procedentes")
+
+
+def irregularity_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive-quarter runs of each institution's irregularity types."""
+    return persistence_runs(silver.silver_bank_irregularities(spark, root))
+
+
+def score_changes(ombudsman: DataFrame) -> DataFrame:
+    """Each institution's final score against its previous period of the same type.
+
+    The window is per (institution, period type) in period order; typed rows
+    are unique per period, so a group is bounded by the periods published.
+    """
+    w = Window.partitionBy("instituicao_financeira", "tipo_periodo").orderBy(_asc("ano"), _asc("periodo"))
+    base = ombudsman.where(F.col("ano").isNotNull() & F.col("periodo").isNotNull())
+    prev = F.lag("nota_final").over(w)
+    return base.select("ano", "periodo", "tipo_periodo", "instituicao_financeira", "nota_final",
+                       F.lag("ano").over(w).alias("ano_anterior"), F.lag("periodo").over(w).alias("periodo_anterior"),
+                       prev.alias("nota_anterior"),
+                       (F.col("nota_final") - prev).cast("decimal(11,6)").alias("variacao"))
+
+
+def ombudsman_score_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each institution's final ombudsman score between its periods."""
+    return score_changes(silver.silver_ombudsman(spark, root))
+
+
 BUILDERS = {
     "ombudsman_match_coverage": ombudsman_match_coverage,
     "risk_tier_distribution": risk_tier_distribution,
@@ -389,5 +442,7 @@ BUILDERS = {
     "key_uniqueness_check": key_uniqueness_check,
     "duplicate_key_report": duplicate_key_report,
     "quarterly_rate_change": quarterly_rate_change,
+    "irregularity_persistence": irregularity_persistence,
+    "ombudsman_score_trend": ombudsman_score_trend,
 }
 """Report builders by name."""
