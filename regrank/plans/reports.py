@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regrank.functions import exact_mean, first_char_int, severity_position, strip_marker, trimmed
+from regrank.functions import exact_mean, first_char_int, first_digit_run, severity_position, strip_marker, trimmed
 from regrank.functions.text import normalize_name_col
 from regrank.plans import gold, silver
 from regrank.sources.tables import read_table
@@ -47,6 +47,23 @@ def latest_period(df: DataFrame, year: str, period: str) -> DataFrame:
                         "left_semi")
 
 
+def rows_of_latest_period(raw: DataFrame, year: Column, period: Column) -> DataFrame:
+    """Raw rows whose (year, period) key values are the greatest present.
+
+    ``year`` and ``period`` are the typed key expressions over raw columns.
+    Because deduplication keys include them, keeping only these raw rows
+    before typing gives exactly the typed rows of the latest period, and the
+    expensive deduplication runs on one period instead of all of them.
+    """
+    keyed = raw.select("*", year.alias("__y"), period.alias("__p"))
+    last = (keyed.select("__y", "__p").where(F.col("__y").isNotNull() & F.col("__p").isNotNull())
+            .agg(F.max(F.struct("__y", "__p")).alias("m"))
+            .select(F.col("m.__y").alias("__ly"), F.col("m.__p").alias("__lp")))
+    picked = keyed.join(F.broadcast(last), (F.col("__y") == F.col("__ly")) & (F.col("__p") == F.col("__lp")),
+                        "left_semi")
+    return picked.drop("__y", "__p")
+
+
 # --- complaints and risk -------------------------------------------------------
 
 
@@ -107,7 +124,9 @@ def latest_ranking(ranking: DataFrame, k: int = 10) -> DataFrame:
 
 def latest_period_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Complaint ranking of the most recent quarter, found from the data."""
-    return latest_ranking(gold.complaint_ranking(spark, root))
+    raw = rows_of_latest_period(read_table(spark, root, "bank_complaint_extracts"),
+                                trimmed("ano").cast("int"), first_char_int("trimestre"))
+    return latest_ranking(gold.rank_complaints(silver.bank_complaints_typed(raw)))
 
 
 def top_by_complaints(ranking: DataFrame, k: int = 15) -> DataFrame:
@@ -150,7 +169,9 @@ def top_by_upheld(evolution: DataFrame, k: int = 15) -> DataFrame:
 
 def top_institutions_by_upheld_irregularities(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 institutions by upheld irregularity complaints in the latest quarter."""
-    return top_by_upheld(gold.institution_irregularity_evolution(spark, root))
+    raw = rows_of_latest_period(read_table(spark, root, "bank_irregularity_rows"),
+                                trimmed("ano").cast("int"), first_digit_run("trimestre", "int"))
+    return top_by_upheld(gold.irregularity_evolution(silver.bank_irregularities_typed(raw)))
 
 
 def latest_top_irregularities(top: DataFrame, k: int = 5) -> DataFrame:
@@ -160,7 +181,9 @@ def latest_top_irregularities(top: DataFrame, k: int = 5) -> DataFrame:
 
 def top_irregularities_latest_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Five irregularities with most upheld complaints in the latest quarter."""
-    return latest_top_irregularities(gold.top_irregularities_per_quarter(spark, root))
+    raw = rows_of_latest_period(read_table(spark, root, "bank_irregularity_rows"),
+                                trimmed("ano").cast("int"), first_digit_run("trimestre", "int"))
+    return latest_top_irregularities(gold.top_irregularities(silver.bank_irregularities_typed(raw)))
 
 
 def scorecard(risk: DataFrame, evolution: DataFrame) -> DataFrame:
