@@ -33,6 +33,12 @@ TYPED_TABLES = (
 )
 
 
+# Typed tables (integer ``ano``) and the largest analytic table are written
+# partitioned by year, so period filters read only their year.
+PARTITIONED_BY_YEAR = ("ano",)
+LARGE_ANALYTIC_TABLES = ("bank_irregularity_ranking",)
+
+
 def analytic_tables(t: Callable[[str], DataFrame]) -> list[tuple[str, Callable[[], DataFrame]]]:
     """Analytic tables as builders over already written tables (``t(name)`` reads one)."""
     return [
@@ -70,8 +76,8 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
     listing = read_table(spark, source_root, "landed_files")
     written = []
 
-    def put(name: str, df: DataFrame) -> None:
-        write_table(df, out_root, name)
+    def put(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        write_table(df, out_root, name, partition_by)
         written.append(name)
 
     # raw layer: fetch log
@@ -94,9 +100,9 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
     put("document_fields", documents.extract_fields(read_table(spark, source_root, "methodology_documents")))
     # typed layer from the raw tables just written; analytic layer from the typed tables
     for name, build in TYPED_TABLES:
-        put(name, build(spark, out_root))
+        put(name, build(spark, out_root), PARTITIONED_BY_YEAR)
     for name, build in analytic_tables(lambda n: read_table(spark, out_root, n)):
-        put(name, build())
+        put(name, build(), PARTITIONED_BY_YEAR if name in LARGE_ANALYTIC_TABLES else ())
     return census(spark, out_root, written).select("tabela", "registros")
 
 
