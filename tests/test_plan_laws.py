@@ -151,3 +151,20 @@ def test_publish_table_creates_layer_and_replaces_schema(spark, tmp_path):
     desc = {r.info_name: r.info_value for r in spark.sql("DESCRIBE DATABASE silver").collect()}
     assert "Typed" in desc.get("Comment", "")
     spark.sql("DROP TABLE silver.sample_table")
+
+
+def test_full_rebuild_matches_direct_computation(spark, sf001, tmp_path):
+    from regrank.plans import gold, refresh, silver
+    from regrank.sources import api as api_mod
+    out = str(tmp_path / "rebuilt")
+    counts = {r.tabela: r.registros for r in refresh.rebuild(spark, sf001, out, "2026-05-01T00:00:00.000000").collect()}
+    assert all(v is not None for v in counts.values()) and len(counts) >= 30
+    responses = read_table(spark, sf001, "api_responses")
+    direct = gold.rank_complaints(silver.bank_complaints_typed(api_mod.bank_complaint_rows(responses)))
+    stored = read_table(spark, out, "complaint_ranking").select(*direct.columns)
+    assert Counter(map(repr, map(tuple, stored.collect()))) == Counter(map(repr, map(tuple, direct.collect())))
+    listing = read_table(spark, sf001, "landed_files")
+    typed = silver.bank_irregularities_typed(files.bank_irregularity_load(listing, "2026-05-01T00:00:00.000000"))
+    ranked = gold.rank_bank_irregularities(typed)
+    stored = read_table(spark, out, "bank_irregularity_ranking").select(*ranked.columns)
+    assert Counter(map(repr, map(tuple, stored.collect()))) == Counter(map(repr, map(tuple, ranked.collect())))
