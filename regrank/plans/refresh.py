@@ -91,7 +91,7 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
             F.col("periodo").cast("int").alias("periodo"), "tipo_periodo",
             F.col("status").cast("int").alias("status"), "error")))
     # raw layer: download folder
-    put("log_ingestao_site", files.ingestion_log_of(files.classify(listing), stamp))
+    put("ingestion_log", files.ingestion_log_of(files.classify(listing), stamp))
     put("bank_irregularity_rows", files.bank_irregularity_load(listing, stamp))
     put("consortium_irregularity_rows", files.consortium_irregularity_load(listing, stamp))
     put("conglomerate_complaint_rows", files.conglomerate_load(listing, stamp))

@@ -15,11 +15,11 @@ from pathlib import Path
 
 import pytest
 
+from regrank.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from regrank.session import build_session  # noqa: E402
-
 RAW_TABLES = ("bank_complaint_extracts", "ombudsman_records", "consortium_complaint_extracts",
               "bank_irregularity_rows", "consortium_irregularity_rows", "conglomerate_complaint_rows",
               "irregularity_catalog_rows", "landed_files", "api_responses", "methodology_documents")

@@ -17,6 +17,7 @@ from regrank.sources.tables import read_table
 
 
 def test_native_name_normalization_matches_unicode_rules(spark):
+    # every Latin-1 character plus made-up header names
     names = [chr(c) for c in range(0x20, 0x100)] + [
         "Instituição financeira", "Quantidade de reclamações reguladas - outras", "Índice", "CNPJ IF",
         "  _data_carga_ ", "NotaFinal", "Clientes – CCS", "1º ½ ¾ ¼", "Aplicação", "Æther ßeta"]
@@ -30,6 +31,7 @@ def _body(text: str) -> bytes:
 
 
 def test_bodies_are_aligned_by_name(spark):
+    # made-up bodies: quoted and reordered headers, a blank header cell, a header-only and an empty body
     bodies = [
         (1, _body('Ano;"Instituição financeira";Índice\r\n2020;" BANCO A ";1.234,56\r\n2020;B;\r\n')),
         (2, _body("Índice;Ano;;Instituição financeira;Extra\n7,5;2021;x;C;zz\n\n2021;;;D\n")),
