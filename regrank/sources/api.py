@@ -224,9 +224,12 @@ def expected_periods(responses: DataFrame, bank_years: tuple[int, int] = (2017,
     """Periods each data feed should have: the bank grid, and the discovered periods."""
     spark = responses.sparkSession
     first, last = bank_years
-    bank = spark.range(first, last + 1).select(F.col("id").cast("int").alias("ano")) \
-        .crossJoin(spark.range(1, 5).select(F.col("id").cast("int").alias("periodo"))) \
-        .select(F.lit(BANK_FEED).alias("feed"), "ano", "periodo", F.lit("T").alias("tipo_periodo"))
+    # One row per (year, quarter) from a single range: row i is year first + i // 4.
+    bank = spark.range((last - first + 1) * 4).select(
+        F.lit(BANK_FEED).alias("feed"),
+        (F.lit(first) + (F.col("id") / 4).cast("int")).cast("int").alias("ano"),
+        ((F.col("id") % 4) + 1).cast("int").alias("periodo"),
+        F.lit("T").alias("tipo_periodo"))
     ombud = ombudsman_periods(responses).select(F.lit(OMBUDSMAN_FEED).alias("feed"), "ano", "periodo",
                                                 "tipo_periodo")
     cons = consortium_periods(responses).select(
