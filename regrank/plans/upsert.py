@@ -1,8 +1,9 @@
 """Merging new raw bank complaint rows into the stored typed table.
 
-The typed table is stored as Parquet partitioned by ``ano``.  A merge
-rewrites only the partitions its batch touches (dynamic partition
-overwrite), keeping per business key the row with the latest load time and,
+The typed table is stored as Parquet partitioned by ``ano`` and
+``trimestre``.  A merge rewrites only the quarters its batch touches
+(dynamic partition overwrite), so a batch for one period rewrites one
+quarter, keeping per business key the row with the latest load time and,
 on ties, the greatest raw values.  Each stored row carries the ordering
 values of its raw source row (``_ordem``), so later merges compare new rows
 with old ones exactly as a full rebuild would.  Merging the same batch again
@@ -25,6 +26,7 @@ from regrank.sources.tables import read_table
 
 ORDER_COL = "_ordem"
 KEY = ("ano", "trimestre", "instituicao_financeira")
+PARTITIONS = ("ano", "trimestre")
 
 
 def typed_with_order(raw: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> None:
     """Upserts a batch of raw bank complaint rows into the typed table at ``table_path``.
 
-    Only the ``ano`` partitions present in the batch are read and rewritten.
+    Only the quarters present in the batch are read and rewritten.
     The merged partitions are checkpointed before the write, so the write
     never reads the files it replaces.
     """
@@ -58,14 +60,15 @@ def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame)
     incoming = typed_with_order(raw_batch)
     current = _read_or_none(spark, table_path)
     if current is not None:
-        touched = incoming.select("ano").distinct()
-        old = current.join(F.broadcast(touched), current["ano"].eqNullSafe(touched["ano"]), "left_semi")
+        touched = incoming.select(F.col("ano").alias("__a"), F.col("trimestre").alias("__t")).distinct()
+        old = current.join(touched, current["ano"].eqNullSafe(touched["__a"])
+                           & current["trimestre"].eqNullSafe(touched["__t"]), "left_semi")
         both = incoming.unionByName(old.select(*incoming.columns))
     else:
         both = incoming
     merged = latest_per_key(both, [F.col(k) for k in KEY], [F.col(ORDER_COL)]).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ano").parquet(table_path))
+     .partitionBy(*PARTITIONS).parquet(table_path))
 
 
 def read_complaints(spark: SparkSession, table_path: str) -> DataFrame:
