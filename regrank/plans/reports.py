@@ -448,6 +448,59 @@ def ombudsman_score_trend(spark: SparkSession, root: str) -> DataFrame:
     return score_changes(silver.silver_ombudsman(spark, root))
 
 
+
+
+
+def consortium_rate_changes(ranking: DataFrame) -> DataFrame:
+    """Per administrator and half-year: complaints per million members and the
+    change since the administrator's previous half-year present.
+
+    After deduplication an administrator has one row per half-year, so each
+    window group is bounded by the half-years published.
+    """
+    w = Window.partitionBy("administradora").orderBy(_asc("ano"), _asc("semestre"))
+    prev = F.lag("taxa_reclamacoes_por_milhao").over(w)
+    base = ranking.where(F.col("ano").isNotNull() & F.col("semestre").isNotNull())
+    return base.select(
+        "ano", "semestre", "administradora", "qtd_total_reclamacoes", "taxa_reclamacoes_por_milhao",
+        F.lag("ano").over(w).alias("ano_anterior"), F.lag("semestre").over(w).alias("semestre_anterior"),
+        prev.alias("taxa_anterior"),
+        (F.col("taxa_reclamacoes_por_milhao") - prev).cast("decimal(28,2)").alias("variacao"))
+
+
+def consortium_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each administrator's complaints per million members between half-years."""
+    return consortium_rate_changes(gold.consortium_ranking(spark, root))
+
+
+def catalogue_changes(catalog: DataFrame) -> DataFrame:
+    """Irregularity types that entered or left the catalogue between consecutive years present.
+
+    Years are reduced to the distinct (year, type) pairs first; the previous
+    year present comes from a window over the distinct years (a handful of
+    rows).  A type is 'incluida' in a year when the previous year present
+    lacked it, 'excluida' when the previous year had it and this year does not.
+    """
+    pairs = catalog.where(F.col("ano").isNotNull() & F.col("irregularidade").isNotNull()) \
+        .select("ano", "irregularidade").distinct()
+    years = pairs.select("ano").distinct()
+    prev_of = years.select("ano", F.lag("ano").over(Window.orderBy("ano")).alias("ano_anterior")) \
+        .where(F.col("ano_anterior").isNotNull())
+    this_year = pairs.join(prev_of, "ano")
+    prev_pairs = pairs.select(F.col("ano").alias("ano_anterior"), "irregularidade")
+    added = this_year.join(prev_pairs, ["ano_anterior", "irregularidade"], "left_anti") \
+        .select("ano", "ano_anterior", "irregularidade", F.lit("incluida").alias("mudanca"))
+    carried = prev_of.join(prev_pairs, "ano_anterior")
+    dropped = carried.join(pairs, ["ano", "irregularidade"], "left_anti") \
+        .select("ano", "ano_anterior", "irregularidade", F.lit("excluida").alias("mudanca"))
+    return added.unionByName(dropped)
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Irregularity types added to or dropped from the catalogue, year against previous year."""
+    return catalogue_changes(silver.silver_irregularity_catalog(spark, root))
+
+
 BUILDERS = {
     "ombudsman_match_coverage": ombudsman_match_coverage,
     "risk_tier_distribution": risk_tier_distribution,
@@ -467,5 +520,7 @@ BUILDERS = {
     "quarterly_rate_change": quarterly_rate_change,
     "irregularity_persistence": irregularity_persistence,
     "ombudsman_score_trend": ombudsman_score_trend,
+    "consortium_rate_trend": consortium_rate_trend,
+    "catalog_changes": catalog_changes,
 }
 """Report builders by name."""
