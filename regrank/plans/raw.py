@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from regrank.functions.text import first_digit_run
 from regrank.sources import api, files
-from regrank.sources.tables import read_table
+from regrank.plans.sinks import write_table
+from regrank.sources.tables import read_table, table_path
 
 
 def now_iso() -> str:
@@ -237,3 +238,16 @@ def append_complement(spark: SparkSession, root: str, load_time: str | None = No
     existing = read_table(spark, root, "bank_complaint_extracts")
     rows = files.bank_complaint_file_rows(_files(spark, root))
     return append_complement_of(existing, rows, load_time or now_iso())
+
+
+def write_append_complement(spark: SparkSession, root: str, out_root: str, load_time: str | None = None) -> str:
+    """Writes the raw bank complaints plus the complementary file rows under ``out_root``.
+
+    The result goes to a new location: writing over the table being read
+    would lose it if the job failed midway, so ``out_root`` must differ from
+    ``root``.
+    """
+    name = "bank_complaint_extracts"
+    if table_path(out_root, name) == table_path(root, name):
+        raise ValueError("append_complement must write to a new location, not over the table it reads")
+    return write_table(append_complement(spark, root, load_time), out_root, name)

@@ -168,3 +168,26 @@ def test_full_rebuild_matches_direct_computation(spark, sf001, tmp_path):
     ranked = gold.rank_bank_irregularities(typed)
     stored = read_table(spark, out, "bank_irregularity_ranking").select(*ranked.columns)
     assert Counter(map(repr, map(tuple, stored.collect()))) == Counter(map(repr, map(tuple, ranked.collect())))
+
+
+def test_raw_load_refuses_to_replace_after_failed_requests(spark, sf001, tmp_path):
+    import pytest
+    from regrank.plans.sinks import FailedFetchError, write_bank_complaints_from_log
+    responses = read_table(spark, sf001, "api_responses")
+    out = str(tmp_path / "raw")
+    write_bank_complaints_from_log(spark, responses, out)  # a new table may be written
+    with pytest.raises(FailedFetchError):
+        write_bank_complaints_from_log(spark, responses, out)
+    write_bank_complaints_from_log(spark, responses, out, force=True)
+    assert read_table(spark, out, "bank_complaint_extracts").count() == api.bank_complaint_rows(responses).count()
+
+
+def test_append_complement_writes_to_a_new_location(spark, sf001, tmp_path):
+    import pytest
+    with pytest.raises(ValueError):
+        raw.write_append_complement(spark, sf001, sf001)
+    out = str(tmp_path / "appended")
+    raw.write_append_complement(spark, sf001, out, "2026-05-01T00:00:00.000000")
+    again = raw.append_complement_of(read_table(spark, out, "bank_complaint_extracts"),
+                                     files.bank_complaint_file_rows(read_table(spark, sf001, "landed_files")), "x")
+    assert again.count() == read_table(spark, out, "bank_complaint_extracts").count()
