@@ -420,6 +420,41 @@ def conglomerate_member_share(spark: SparkSession, root: str) -> DataFrame:
     return member_shares(silver.silver_conglomerate_complaints(spark, root))
 
 
+def reconcile_conglomerates(members: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Member sums of each conglomerate's quarter against the conglomerate's own complaint row.
+
+    Members are aggregated per (conglomerado, ano, trimestre) first and the
+    typed complaints are unique per (ano, trimestre, name), so the left join
+    pairs one row with at most one row.  ``encontrado`` tells whether the
+    complaint table has the conglomerate's row; the differences are member
+    sum minus published figure.
+    """
+    keys = ["conglomerado", "ano", "trimestre"]
+    per = members.groupBy(*keys).agg(
+        F.count_distinct("instituicao_financeira").alias("membros"),
+        F.sum("qtd_procedentes").alias("soma_membros_procedentes"),
+        F.sum("qtd_total_respondidas").alias("soma_membros_respondidas"))
+    own = complaints.select(F.col("ano").alias("__ano"), F.col("trimestre").alias("__tri"),
+                            F.col("instituicao_financeira").alias("__nome"),
+                            F.col("qtd_reclamacoes_procedentes").alias("procedentes_ranking"),
+                            F.col("qtd_total_reclamacoes_respondidas").alias("respondidas_ranking"),
+                            F.lit(True).alias("__hit"))
+    joined = per.join(own, (per["ano"] == own["__ano"]) & (per["trimestre"] == own["__tri"])
+                      & (per["conglomerado"] == own["__nome"]), "left")
+    return joined.select(
+        *keys, "membros", "soma_membros_procedentes", "procedentes_ranking",
+        (F.col("soma_membros_procedentes") - F.col("procedentes_ranking")).alias("diferenca_procedentes"),
+        "soma_membros_respondidas", "respondidas_ranking",
+        (F.col("soma_membros_respondidas") - F.col("respondidas_ranking")).alias("diferenca_respondidas"),
+        F.coalesce(F.col("__hit"), F.lit(False)).alias("encontrado"))
+
+
+def conglomerate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Conglomerate member totals against the conglomerate's published complaint figures."""
+    return reconcile_conglomerates(silver.silver_conglomerate_complaints(spark, root),
+                                   silver.silver_bank_complaints(spark, root))
+
+
 def uncatalogued_irregularities(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reported irregularities whose year's catalogue lacks them, with their weight.
 

@@ -36,6 +36,7 @@ BUILDERS = {
     "landed_file_inventory": raw.landed_file_inventory,
     "pdf_inventory": raw.pdf_inventory,
     "conglomerate_member_share": gold.conglomerate_member_share,
+    "conglomerate_reconciliation": gold.conglomerate_reconciliation,
 }
 
 
