@@ -165,3 +165,37 @@ def test_read_folder_logs_every_listed_file(spark, tmp_path):
     assert got == {"a+b c.csv": ("2021", landed.BANK_COMPLAINTS, 2), "vazio.csv": ("2021", landed.ERROR, 0),
                    "_oculto.csv": ("2022", landed.ERROR, 0)}
     assert {r.file_name for r in landed.pdf_inventory_of(full).collect()} == {"nota.pdf"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_header_names_and_layouts_match_python(spark, request, folder):
+    from regrank.sources import api
+    root = request.getfixturevalue(folder)
+    listing = read_table(spark, root, "landed_files")
+    files_by_name = {}
+    for r in listing.select("path", "content").collect():
+        if not r.path.endswith(".csv") or not r.content:
+            continue
+        first = re.split(r"\r?\n", bytes(r.content).decode("latin-1"))[0]
+        for cell in {landed_cell(c) for c in first.split(";")} - {""}:
+            files_by_name.setdefault(cell, set()).add(r.path)
+    norm = {n: normalize_name(n) for n in files_by_name}
+    want = {n: (norm[n], sum(1 for m in norm if norm[m] == norm[n]) > 1, len(p)) for n, p in files_by_name.items()}
+    got = {r.nome_original: (r.nome_normalizado, r.colisao, r.arquivos) for r in landed.header_names(listing).collect()}
+    assert got == want
+
+    responses = read_table(spark, root, "api_responses")
+    layouts = Counter()
+    years = {}
+    for r in responses.collect():
+        if r.feed in api.CSV_FEEDS and r.status == 200 and r.body:
+            first = re.split(r"\r?\n", bytes(r.body).decode("latin-1"))[0]
+            names = [normalize_name(landed_cell(c)) for c in first.split(";")]
+            layout = ",".join(n for n in names if n)
+            layouts[(r.feed, layout)] += 1
+            years.setdefault((r.feed, layout), []).append(r.ano)
+    got = {(r.feed, r.layout): (r.respostas, r.ano_min, r.ano_max) for r in api.header_layouts(responses).collect()}
+    def span(values):
+        present = [v for v in values if v is not None]
+        return (min(present), max(present)) if present else (None, None)
+    assert got == {k: (n, *span(years[k])) for k, n in layouts.items()}
