@@ -192,7 +192,7 @@ def records_per_response(responses: DataFrame, feeds: Sequence[str] = DATA_FEEDS
     Only status-200 responses yield records.
     """
     data = responses.where(F.col("feed").isin(*feeds))
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
+    ok = F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("body").isNotNull()
     json_n = F.coalesce(F.size(_json("body", _OMBUDSMAN_SCHEMA).getField("value")).cast("bigint"), F.lit(0))
     csv_n = line_count(decoded("body"))
     n = F.when(~ok, F.lit(0)).when(F.col("feed") == OMBUDSMAN_FEED, json_n) \

@@ -199,3 +199,79 @@ def test_header_names_and_layouts_match_python(spark, request, folder):
         present = [v for v in values if v is not None]
         return (min(present), max(present)) if present else (None, None)
     assert got == {k: (n, *span(years[k])) for k, n in layouts.items()}
+
+
+def _json_text(v):
+    import json
+    if v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_json_feeds_and_summary_match_python(spark, request, folder):
+    import json
+    from regrank.sources import api
+    root = request.getfixturevalue(folder)
+    responses = read_table(spark, root, "api_responses")
+    log = responses.collect()
+
+    want_rows = Counter()
+    for r in log:
+        if r.feed == api.OMBUDSMAN_FEED and r.status == 200 and r.body is not None:
+            try:
+                doc = json.loads(bytes(r.body).decode("utf-8"))
+            except ValueError:
+                continue
+            for e in (doc.get("value") or []) if isinstance(doc, dict) else []:
+                if e is None:
+                    continue
+                vals = tuple(_json_text(e.get(k)) for k in api.OMBUDSMAN_FIELDS)
+                want_rows[(int(vals[0]) if vals[0] is not None else None,
+                           int(vals[1]) if vals[1] is not None else None) + vals[2:]] += 1
+    got_rows = Counter(tuple(r)[:-1] for r in api.ombudsman_rows(responses).collect())
+    assert got_rows == want_rows
+
+    want_periods = set()
+    for r in log:
+        if r.feed == api.OMBUDSMAN_PERIODS_FEED and r.status == 200 and r.body is not None:
+            for e in json.loads(bytes(r.body).decode("utf-8")).get("value") or []:
+                if e and all(e.get(k) is not None for k in ("Ano", "Periodo", "TipoPeriodo")):
+                    want_periods.add((int(e["Ano"]), int(e["Periodo"]), e["TipoPeriodo"]))
+    assert {tuple(r) for r in api.ombudsman_periods(responses).collect()} == want_periods
+
+    want_cat = set()
+    for r in log:
+        if r.feed == api.CATALOG_FEED and r.status == 200 and r.body is not None:
+            for a in json.loads(bytes(r.body).decode("utf-8")).get("anos") or []:
+                for p in a.get("periodicidades") or []:
+                    for q in p.get("periodos") or []:
+                        if any(t.get("tipo") == "Consorcios" for t in q.get("tipos") or []):
+                            want_cat.add((_json_text(a.get("ano")), _json_text(p.get("periodicidade")),
+                                          _json_text(q.get("periodo"))))
+    assert {tuple(r) for r in api.consortium_periods(responses).collect()} == want_cat
+
+    per_period = {}
+    for r in log:
+        if r.feed not in api.DATA_FEEDS:
+            continue
+        n = 0
+        if r.status == 200 and r.body is not None:
+            if r.feed == api.OMBUDSMAN_FEED:
+                try:
+                    n = len(json.loads(bytes(r.body).decode("utf-8")).get("value") or [])
+                except ValueError:
+                    n = 0
+            else:
+                lines = re.split(r"\r?\n", bytes(r.body).decode("latin-1"))[1:]
+                n = sum(1 for ln in lines if ln)
+        key = (r.feed, r.ano, r.periodo, r.tipo_periodo)
+        has, total = per_period.get(key, (False, 0))
+        per_period[key] = (has or n > 0, total + n)
+    want = {}
+    for (feed, *_), (has, total) in per_period.items():
+        w, wo, t = want.get(feed, (0, 0, 0))
+        want[feed] = (w + has, wo + (not has), t + total)
+    got = {r.feed: (r.periodos_com_dados, r.periodos_sem_dados, r.total_registros)
+           for r in api.extraction_summary_of(responses).collect()}
+    assert got == want
