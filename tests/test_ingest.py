@@ -275,3 +275,30 @@ def test_json_feeds_and_summary_match_python(spark, request, folder):
     got = {r.feed: (r.periodos_com_dados, r.periodos_sem_dados, r.total_registros)
            for r in api.extraction_summary_of(responses).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_refetch_manifest_matches_python(spark, request, folder):
+    from regrank.sources import api
+    root = request.getfixturevalue(folder)
+    responses = read_table(spark, root, "api_responses")
+    log = responses.collect()
+    expected = {("reclamacoes_bancos", y, p, "T") for y in range(2017, 2027) for p in range(1, 5)}
+    expected |= {("ouvidorias",) + tuple(r) for r in api.ombudsman_periods(responses).collect()}
+    for r in api.consortium_periods(responses).collect():
+        if r.periodicidade.lower().startswith("sem"):
+            expected.add(("consorcios", int(r.ano), int(r.periodo), "S"))
+    reqs = {}
+    for r in log:
+        if r.feed in api.DATA_FEEDS:
+            reqs.setdefault((r.feed, r.ano, r.periodo, r.tipo_periodo), []).append(r)
+    want = {}
+    for key in expected:
+        rs = reqs.get(key, [])
+        if any(r.status in (200, 204) for r in rs):
+            continue
+        last = max(rs, key=lambda r: (r.requested_at, r.request_id)) if rs else None
+        want[key] = (len(rs), last.status if last else None)
+    got = {(r.feed, r.ano, r.periodo, r.tipo_periodo): (r.attempts, r.last_status)
+           for r in api.refetch_manifest_of(responses).collect()}
+    assert got == want
