@@ -302,3 +302,42 @@ def test_refetch_manifest_matches_python(spark, request, folder):
     got = {(r.feed, r.ano, r.periodo, r.tipo_periodo): (r.attempts, r.last_status)
            for r in api.refetch_manifest_of(responses).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_file_api_overlap_matches_python(spark, request, folder):
+    from regrank.plans import raw as raw_plans
+    root = request.getfixturevalue(folder)
+    listing = read_table(spark, root, "landed_files")
+    local = [(p, bytes(c)) for p, c in listing.select("path", "content").collect() if p.endswith(".csv")]
+
+    def digits(v):
+        m = re.search(r"\d+", v) if v is not None else None
+        return int(m.group()) if m else None
+
+    def file_keys(kind, cols, name_col, period_col):
+        keys = []
+        for _, c in local:
+            if _py_kind(c) == kind:
+                for row in _py_rows(c, cols):
+                    d = dict(zip(cols, row))
+                    ano = int(d["ano"]) if d["ano"] not in (None, "") else None
+                    keys.append((ano, digits(d[period_col]), d[name_col]))
+        return keys
+
+    bank = file_keys(landed.BANK_COMPLAINTS, landed.BANK_COMPLAINT_FILE_COLUMNS, "instituicao_financeira", "trimestre")
+    existing = {tuple(r) for r in read_table(spark, root, "bank_complaint_extracts")
+                .select("ano_extracao", "periodo_extracao", "instituicao_financeira").collect()}
+    hits = sum(1 for k in bank if k in existing)
+    got = raw_plans.bank_file_api_overlap(spark, root).first()
+    assert (got.total, got.redundantes, got.complementares) == (len(bank), hits, len(bank) - hits)
+    novos = Counter((k[0], k[1]) for k in bank if k not in existing)
+    assert {(r.ano, r.trimestre): r.novos for r in raw_plans.new_keys_by_period(spark, root).collect()} == dict(novos)
+
+    cons = file_keys(landed.CONSORTIUM_COMPLAINTS, landed.CONSORTIUM_COMPLAINT_FILE_COLUMNS,
+                     "administradora_de_consorcio", "semestre")
+    existing = {tuple(r) for r in read_table(spark, root, "consortium_complaint_extracts")
+                .select("_ano_extracao", "_periodo_extracao", "administradora_de_consorcio").collect()}
+    hits = sum(1 for k in cons if k in existing)
+    got = raw_plans.consortium_file_api_overlap(spark, root).first()
+    assert (got.total, got.redundantes, got.complementares) == (len(cons), hits, len(cons) - hits)
