@@ -191,3 +191,27 @@ def test_append_complement_writes_to_a_new_location(spark, sf001, tmp_path):
     again = raw.append_complement_of(read_table(spark, out, "bank_complaint_extracts"),
                                      files.bank_complaint_file_rows(read_table(spark, sf001, "landed_files")), "x")
     assert again.count() == read_table(spark, out, "bank_complaint_extracts").count()
+
+
+def test_document_fields_match_python_on_sample_tables(spark, sf001, odd):
+    import json
+    import re
+    for root in (sf001, odd):
+        docs = read_table(spark, root, "methodology_documents")
+        got = {r.doc_id: r for r in documents.extract_fields(docs).collect()}
+        for d in docs.collect():
+            g = got[d.doc_id]
+            text = d.text
+            if not text:
+                assert g.tipo_documento is None and g.alteracoes == [] and g.arquivos_descritos == []
+            else:
+                lines = re.split(r"\r?\n", text)
+                assert g.tipo_documento == lines[0].split(" - ")[0]
+                changes = [m.groups() for ln in lines
+                           for m in [re.fullmatch(r"Alteração em (\d{2}/\d{2}/\d{4}): (.*)", ln)] if m]
+                assert [(x.data, x.descricao) for x in g.alteracoes] == changes
+                described = [m.groups() for ln in lines
+                             for m in [re.fullmatch(r"Arquivo (.+?): (.*) \(periodicidade ([^)]*)\)", ln)] if m]
+                assert [(x.nome, x.descricao, x.periodicidade) for x in g.arquivos_descritos] == described
+            meta = json.loads(d.metadata)
+            assert g.parse_ok == ("error_status" in meta and meta["error_status"] is None)
