@@ -110,19 +110,27 @@ def _latin1_folding() -> tuple[str, str, dict[str, str]]:
 _FOLD_FROM, _FOLD_TO, _FOLD_MANY = _latin1_folding()
 
 
-def normalize_name_col(col: str | Column) -> Column:
-    """:func:`normalize_name` as a native expression, exact for Latin-1 text.
+def fold_to_ascii(col: str | Column) -> Column:
+    """NFKD decomposition with non-ASCII characters dropped, as a native expression.
 
-    Header lines are decoded from Latin-1, so every character is below
-    U+0100 and the NFKD step reduces to a fixed character table; anything
-    else that is non-ASCII is dropped, as NFKD followed by the ASCII filter
-    would for combining marks.
+    Exact for Latin-1 text (every character below U+0100 maps through a
+    fixed table); any other non-ASCII character is dropped, as NFKD followed
+    by the ASCII filter would do for combining marks.
     """
     c = _c(col)
     for ch, rep in _FOLD_MANY.items():
         c = F.replace(c, F.lit(ch), F.lit(rep))
     c = F.translate(c, _FOLD_FROM, _FOLD_TO)
-    c = F.regexp_replace(c, r"[^\x00-\x7F]", "")
+    return F.regexp_replace(c, r"[^\x00-\x7F]", "")
+
+
+def normalize_name_col(col: str | Column) -> Column:
+    """:func:`normalize_name` as a native expression, exact for Latin-1 text.
+
+    Header lines are decoded from Latin-1, so :func:`fold_to_ascii` matches
+    the NFKD step exactly.
+    """
+    c = fold_to_ascii(col)
     c = F.regexp_replace(c, r"[^0-9A-Za-z]+", "_")
     return F.lower(F.regexp_replace(c, r"^_+|_+$", ""))
 

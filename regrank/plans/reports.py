@@ -302,7 +302,11 @@ def period_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_labels(raw: DataFrame) -> DataFrame:
-    """Sorted distinct quarter labels such as 2025T4."""
+    """Sorted distinct quarter labels such as 2025T4.
+
+    The position is numbered over the distinct labels only (one per quarter
+    published), so the single ordered window never sees data rows.
+    """
     year = F.nullif(F.trim(F.col("ano")), F.lit(""))
     quarter = F.nullif(F.regexp_extract(F.col("trimestre"), r"(\d+)", 1), F.lit(""))
     labels = raw.select(F.concat(year, F.lit("T"), quarter).alias("periodo")).where(

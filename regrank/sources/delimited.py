@@ -13,8 +13,8 @@ parser therefore never assigns values by position across bodies:
 3. data lines are exploded and split natively with a quote-aware regular
    expression, and each wanted column takes the field at its own position.
 
-Everything is JVM code in one pass; no rows or schemas reach
-the driver, and bodies with new layouts need no new plan.
+Everything is JVM code in one pass; no rows or schemas reach the driver,
+and bodies with new layouts need no new plan.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regrank.functions.text import _FOLD_FROM, _FOLD_MANY, _FOLD_TO, normalize_name_col
+from regrank.functions.text import fold_to_ascii, normalize_name_col
 
 LATIN1 = "ISO-8859-1"
 
@@ -94,11 +94,7 @@ def normalized_header(body: str | Column, charset: str = LATIN1) -> Column:
 
 def normalize_line(line: Column) -> Column:
     """:func:`normalize_name_col` applied to each ';'-separated cell of a line at once."""
-    c = line
-    for ch, rep in _FOLD_MANY.items():
-        c = F.replace(c, F.lit(ch), F.lit(rep))
-    c = F.translate(c, _FOLD_FROM, _FOLD_TO)
-    c = F.regexp_replace(c, r"[^\x00-\x7F]", "")
+    c = fold_to_ascii(line)
     c = F.regexp_replace(c, r"[^0-9A-Za-z;]+", "_")
     c = F.regexp_replace(c, r"_*;_*", ";")
     return F.lower(F.regexp_replace(c, r"^_+|_+$", ""))
