@@ -74,7 +74,10 @@ def fetch(manifest: DataFrame, transport: Transport = http_get, timeout: float =
 
     ``request_id`` is ``first_request_id`` plus a unique id per manifest row.
     Transport exceptions (timeouts, refused connections) become rows with a
-    NULL status and the error text.
+    NULL status and the error text.  Every action on the returned frame
+    sends the requests again, so write it once (see :func:`fetch_into_log`)
+    and read the log afterwards; a retried task's output is discarded by
+    Spark, so a lost executor does not duplicate log rows.
     """
     numbered = manifest.withColumn("request_id", F.monotonically_increasing_id() + F.lit(first_request_id))
 
@@ -95,3 +98,10 @@ def fetch(manifest: DataFrame, transport: Transport = http_get, timeout: float =
 
     return numbered.select("request_id", "feed", "ano", "periodo", "tipo_periodo", "url") \
         .mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def fetch_into_log(manifest: DataFrame, log_path: str, transport: Transport = http_get, timeout: float = 30.0,
+                   first_request_id: int = 0) -> str:
+    """Fetches the manifest and appends the outcomes to the response log at ``log_path``, in one action."""
+    fetch(manifest, transport, timeout, first_request_id).write.mode("append").parquet(log_path)
+    return log_path

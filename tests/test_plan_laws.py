@@ -215,3 +215,19 @@ def test_document_fields_match_python_on_sample_tables(spark, sf001, odd):
                 assert [(x.nome, x.descricao, x.periodicidade) for x in g.arquivos_descritos] == described
             meta = json.loads(d.metadata)
             assert g.parse_ok == ("error_status" in meta and meta["error_status"] is None)
+
+
+def test_fetch_into_log_appends_once(spark, tmp_path):
+    from regrank.sources.fetch import fetch_into_log, manifest_of
+    calls = []
+
+    def transport(url, timeout):
+        calls.append(url)
+        return 204, b""
+    periods = spark.createDataFrame([(2020, 1), (2020, 2)], "ano int, periodo int")
+    log = str(tmp_path / "log")
+    fetch_into_log(manifest_of(periods, "consorcios", "S", "https://feed.invalid/c?ano={ano}&p={periodo}&t={tipo}"),
+                   log, transport)
+    rows = spark.read.parquet(log).collect()
+    assert sorted((r.ano, r.periodo, r.status, r.url) for r in rows) == [
+        (2020, 1, 204, "https://feed.invalid/c?ano=2020&p=1&t=S"), (2020, 2, 204, "https://feed.invalid/c?ano=2020&p=2&t=S")]
