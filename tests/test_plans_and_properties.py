@@ -98,3 +98,23 @@ def test_random_hot_key_dedup_ships_one_row_per_task(spark):
     out = latest_per_key(df, ["k"], ["ts", "v"])
     assert out.where(F.col("k") == "hot").count() == 1
     assert "WindowGroupLimit" in _plan(out)
+
+
+rank_rows = st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.one_of(st.none(), st.integers(0, 5)),
+                               st.text(alphabet="ab", max_size=2)), min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rank_rows, bound=st.sampled_from([0, 1000]))
+def test_number_rows_orders_each_group_like_a_sort(spark, rows, bound):
+    from regrank.operators.ranking import number_rows
+    data = [(g, q, n, i) for i, (g, q, n) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, q int, n string, i int")
+    order = [F.col("q").desc_nulls_last(), F.col("n").asc_nulls_first(), F.col("i").asc()]
+    got = {r.i: r.rk for r in number_rows(df, ["g"], order, "rk", max_window_rows=bound).collect()}
+    groups = {}
+    for g, q, n, i in data:
+        groups.setdefault(g, []).append((g, q, n, i))
+    for members in groups.values():
+        ordered = sorted(members, key=lambda t: (t[1] is None, -(t[1] or 0), t[2], t[3]))
+        assert [got[t[3]] for t in ordered] == list(range(1, len(ordered) + 1))
