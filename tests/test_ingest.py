@@ -341,3 +341,21 @@ def test_file_api_overlap_matches_python(spark, request, folder):
     hits = sum(1 for k in cons if k in existing)
     got = raw_plans.consortium_file_api_overlap(spark, root).first()
     assert (got.total, got.redundantes, got.complementares) == (len(cons), hits, len(cons) - hits)
+
+
+def test_real_folder_gives_the_same_loads_as_the_listing_table(spark, odd, tmp_path):
+    listing = read_table(spark, odd, "landed_files")
+    rows = listing.select("path", "content").collect()
+    for r in rows:
+        target = tmp_path / r.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r.content))
+    found = landed.read_folder(spark, str(tmp_path))
+    prefix = found.first().path.split("downloads/")[0]
+    manifest = spark.createDataFrame([(prefix + r.path,) for r in rows], "path string")
+    folder = landed.read_folder(spark, str(tmp_path), manifest) \
+        .withColumn("path", F.regexp_replace("path", "^" + re.escape(prefix), ""))
+    assert Counter(map(tuple, landed.classify(folder).collect())) == Counter(map(tuple, landed.classify(listing).collect()))
+    a = landed.bank_irregularity_load(folder, "t").collect()
+    b = landed.bank_irregularity_load(listing, "t").collect()
+    assert Counter(map(tuple, a)) == Counter(map(tuple, b))
