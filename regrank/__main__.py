@@ -1,4 +1,4 @@
-"""Command line: ``python -m regrank refresh SOURCE OUT [--load-time T] [--force]``.
+"""Command line: ``python -m regrank refresh SOURCE OUT [--load-time T] [--force] [--publish]``.
 
 Rebuilds every raw, typed and analytic table from the Parquet tables in
 SOURCE into the new folder OUT and prints the row count of each table.
@@ -24,13 +24,15 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--load-time", help="load time stamped on file loads (ISO text; default now)")
     refresh.add_argument("--force", action="store_true",
                          help="replace the raw complaint table even when requests failed")
+    refresh.add_argument("--publish", action="store_true",
+                         help="also register the tables in the catalog as bronze/silver/gold.<name>")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName("regrank-refresh")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    counts = rebuild(spark, args.source, args.out, args.load_time, args.force)
+    counts = rebuild(spark, args.source, args.out, args.load_time, args.force, args.publish)
     for row in counts.collect():
         print(f"{row.tabela}\t{row.registros}")
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from regrank.plans import documents, gold, raw, reports, silver
 from regrank.plans.census import census
-from regrank.plans.sinks import write_bank_complaints_from_log, write_table
+from regrank.plans.sinks import register_table, write_bank_complaints_from_log, write_table
 from regrank.plans.upsert import work_folder
 from regrank.sources import api, files
-from regrank.sources.tables import read_table
+from regrank.sources.tables import read_table, table_path
 
 # Typed tables rebuilt from the raw tables, in dependency order.
 TYPED_TABLES = (
@@ -68,9 +68,26 @@ def analytic_tables(t: Callable[[str], DataFrame]) -> list[tuple[str, Callable[[
     ]
 
 
+def layer_of(name: str) -> str:
+    """Catalog layer of a rebuilt table: raw loads, typed tables, or analytic tables."""
+    if name in RAW_OUTPUTS:
+        return "bronze"
+    return "silver" if name.startswith("silver_") else "gold"
+
+
+# Tables the rebuild writes straight from the fetch log, the folder and the documents.
+RAW_OUTPUTS = ("bank_complaint_extracts", "ombudsman_records", "consortium_complaint_extracts", "fetch_status",
+               "ingestion_log", "bank_irregularity_rows", "consortium_irregularity_rows",
+               "conglomerate_complaint_rows", "irregularity_catalog_rows", "document_fields")
+
+
 def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str | None = None,
-            force: bool = False) -> DataFrame:
-    """Rebuilds all raw, typed and analytic tables; returns their row counts."""
+            force: bool = False, publish: bool = False) -> DataFrame:
+    """Rebuilds all raw, typed and analytic tables; returns their row counts.
+
+    With ``publish``, every written table is also registered in the catalog
+    as ``bronze.<name>``, ``silver.<name>`` or ``gold.<name>`` over its files.
+    """
     stamp = load_time or raw.now_iso()
     responses = read_table(spark, source_root, "api_responses")
     listing = read_table(spark, source_root, "landed_files")
@@ -103,6 +120,9 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
         put(name, build(spark, out_root), PARTITIONED_BY_YEAR)
     for name, build in analytic_tables(lambda n: read_table(spark, out_root, n)):
         put(name, build(), PARTITIONED_BY_YEAR if name in LARGE_ANALYTIC_TABLES else ())
+    if publish:
+        for name in written:
+            register_table(spark, layer_of(name), name, table_path(out_root, name))
     return census(spark, out_root, written).select("tabela", "registros")
 
 

@@ -231,3 +231,12 @@ def test_fetch_into_log_appends_once(spark, tmp_path):
     rows = spark.read.parquet(log).collect()
     assert sorted((r.ano, r.periodo, r.status, r.url) for r in rows) == [
         (2020, 1, 204, "https://feed.invalid/c?ano=2020&p=1&t=S"), (2020, 2, 204, "https://feed.invalid/c?ano=2020&p=2&t=S")]
+
+
+def test_rebuild_can_publish_layers(spark, sf0001, tmp_path):
+    from regrank.plans import refresh
+    counts = {r.tabela: r.registros for r in
+              refresh.rebuild(spark, sf0001, str(tmp_path / "pub"), "2026-05-01T00:00:00", publish=True).collect()}
+    assert spark.table("bronze.bank_complaint_extracts").count() == counts["bank_complaint_extracts"]
+    assert spark.table("silver.silver_bank_irregularities").count() == counts["silver_bank_irregularities"]
+    assert spark.table("gold.complaint_ranking").count() == counts["complaint_ranking"]
