@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regrank.functions import exact_mean, first_char_int, first_digit_run, severity_position, strip_marker, trimmed
-from regrank.functions.text import normalize_name_col
+from regrank.functions.text import fold_to_ascii
 from regrank.plans import gold, silver
 from regrank.sources.tables import read_table
 
@@ -242,18 +242,18 @@ def approx_irregularity_distincts(spark: SparkSession, root: str) -> DataFrame:
     return approx_distincts(silver.silver_bank_irregularities(spark, root))
 
 
-# Default macro categories: keywords (accent-folded, '_' between words, as
-# produced by the header-name normalization) checked in order against the
-# normalized irregularity text.  Texts matching none fall in the last one.
+# Default macro categories: keywords (lower case, accents removed) checked in
+# order against the irregularity text folded the same way.  Texts matching
+# none fall in the last category.
 DEFAULT_MACRO_CATEGORIES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("Crédito", ("cheque_especial", "credito_consignado", "financiamento", "renegociacao_de_divida",
+    ("Crédito", ("cheque especial", "credito consignado", "financiamento", "renegociacao de divida",
                  "emprestimo")),
     ("Cartões", ("cartao",)),
-    ("Contas e salário", ("conta_de_pagamento", "encerramento_de_conta", "portabilidade_de_salario",
-                          "conta_corrente")),
+    ("Contas e salário", ("conta de pagamento", "encerramento de conta", "portabilidade de salario",
+                          "conta corrente")),
     ("Pagamentos e câmbio", ("pix", "transferencia", "cambio")),
     ("Tarifas e cobranças", ("tarifa",)),
-    ("Seguros e ofertas", ("seguro", "oferta_nao_solicitada")),
+    ("Seguros e ofertas", ("seguro", "oferta nao solicitada")),
     ("Cadastro e atendimento", ("cadastro", "atendimento")),
 )
 DEFAULT_MACRO_OTHER = "Investimentos e outros"
@@ -261,12 +261,12 @@ DEFAULT_MACRO_OTHER = "Investimentos e outros"
 
 def macro_category(text: Column, categories=DEFAULT_MACRO_CATEGORIES, other: str = DEFAULT_MACRO_OTHER) -> Column:
     """Macro category of an irregularity text, by the first matching keyword."""
-    norm = normalize_name_col(text)
+    folded = F.lower(fold_to_ascii(text))
     expr = None
     for name, keywords in categories:
         cond = F.lit(False)
         for kw in keywords:
-            cond = cond | F.coalesce(norm.contains(kw), F.lit(False))
+            cond = cond | F.coalesce(folded.contains(kw), F.lit(False))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit(other)) if expr is not None else F.lit(other)
 
