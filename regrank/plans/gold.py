@@ -22,6 +22,7 @@ from regrank.functions import (
     risk_tier,
     strip_marker,
 )
+from regrank.functions.text import CONGLOMERATE_MARKER
 from regrank.operators.ranking import number_rows, number_rows_multi, top_n_per_group
 from regrank.plans import silver
 from regrank.sources.tables import read_table
@@ -455,6 +456,36 @@ def conglomerate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                    silver.silver_bank_complaints(spark, root))
 
 
+def member_coverage(members: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Gaps between the conglomerate member files and the bank complaint table, per quarter.
+
+    'membro_sem_ranking': a member institution with no complaint row of its
+    own in that quarter.  'conglomerado_sem_membros': a conglomerate row of
+    the complaint table (name with the conglomerate marker) in a quarter the
+    member files cover, with no member rows.  Both sides are reduced to
+    distinct keys before the anti-joins.
+    """
+    ranked = complaints.select("ano", "trimestre", "instituicao_financeira").distinct()
+    member_keys = members.select("conglomerado", "ano", "trimestre", "instituicao_financeira").distinct()
+    missing_members = member_keys.join(ranked, ["ano", "trimestre", "instituicao_financeira"], "left_anti") \
+        .select(F.lit("membro_sem_ranking").alias("situacao"), "conglomerado", "ano", "trimestre",
+                "instituicao_financeira")
+    covered = members.select("ano", "trimestre").distinct()
+    groups = members.select(F.col("conglomerado").alias("instituicao_financeira"), "ano", "trimestre").distinct()
+    conglomerates = ranked.where(F.col("instituicao_financeira").contains(CONGLOMERATE_MARKER)) \
+        .join(covered, ["ano", "trimestre"], "left_semi")
+    lonely = conglomerates.join(groups, ["ano", "trimestre", "instituicao_financeira"], "left_anti") \
+        .select(F.lit("conglomerado_sem_membros").alias("situacao"),
+                F.col("instituicao_financeira").alias("conglomerado"), "ano", "trimestre",
+                F.lit(None).cast("string").alias("instituicao_financeira"))
+    return missing_members.unionByName(lonely)
+
+
+def conglomerate_member_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Member institutions without complaint rows, and conglomerates without member rows, per quarter."""
+    return member_coverage(silver.silver_conglomerate_complaints(spark, root), silver.silver_bank_complaints(spark, root))
+
+
 def uncatalogued_irregularities(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reported irregularities whose year's catalogue lacks them, with their weight.
 

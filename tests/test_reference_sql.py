@@ -37,6 +37,7 @@ BUILDERS = {
     "pdf_inventory": raw.pdf_inventory,
     "conglomerate_member_share": gold.conglomerate_member_share,
     "conglomerate_reconciliation": gold.conglomerate_reconciliation,
+    "conglomerate_member_coverage": gold.conglomerate_member_coverage,
 }
 
 
