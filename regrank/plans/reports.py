@@ -402,34 +402,45 @@ def quarterly_rate_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def persistence_runs(typed: DataFrame) -> DataFrame:
-    """Runs of consecutive quarters in which an institution reported the same irregularity.
-
-    Rows are first reduced to one per (institution, irregularity, quarter), so
-    each window group holds at most one row per quarter published.  A run is
-    a gap-free sequence of quarters (year * 4 + quarter), found as the
-    islands of quarter index minus row number.
+def persistence_runs(typed: DataFrame, entity: str = "instituicao_financeira", period: str = "trimestre",
+                     per_year: int = 4) -> DataFrame:
+    """Runs of consecutive periods in which an entity reported the same irregularity.
+
+    Rows are first reduced to one per (entity, irregularity, period), so each
+    window group holds at most one row per period published.  A run is a
+    gap-free sequence of period indexes (year * per_year + period), found as
+    the islands of index minus row number.  Labels read like 2024T3 (or
+    2024S1 for half-years).
     """
-    keys = ["instituicao_financeira", "irregularidade"]
-    per_q = (typed.where(F.col("ano").isNotNull() & F.col("trimestre").isNotNull()
-                         & F.col("instituicao_financeira").isNotNull() & F.col("irregularidade").isNotNull())
-             .groupBy(*keys, "ano", "trimestre").agg(F.sum("qtd_procedentes").alias("procedentes")))
-    idx = F.col("ano") * 4 + F.col("trimestre") - 1
+    keys = [entity, "irregularidade"]
+    per_q = (typed.where(F.col("ano").isNotNull() & F.col(period).isNotNull()
+                         & F.col(entity).isNotNull() & F.col("irregularidade").isNotNull())
+             .groupBy(*keys, "ano", period).agg(F.sum("qtd_procedentes").alias("procedentes")))
+    idx = F.col("ano") * per_year + F.col(period) - 1
     w = Window.partitionBy(*keys).orderBy(idx)
     islands = per_q.withColumn("__idx", idx).withColumn("__run", F.col("__idx") - F.row_number().over(w))
     runs = islands.groupBy(*keys, "__run").agg(
         F.min("__idx").alias("__first"), F.max("__idx").alias("__last"),
-        F.count(F.lit(1)).alias("trimestres"), F.sum("procedentes").alias("total_procedentes"))
+        F.count(F.lit(1)).alias("periodos"), F.sum("procedentes").alias("total_procedentes"))
+    tag = "T" if per_year == 4 else "S"
 
     def label(c: str) -> Column:
-        return F.concat((F.col(c) / 4).cast("int").cast("string"), F.lit("T"), ((F.col(c) % 4) + 1).cast("string"))
+        return F.concat((F.col(c) / per_year).cast("int").cast("string"), F.lit(tag),
+                        ((F.col(c) % per_year) + 1).cast("string"))
     return runs.select(*keys, label("__first").alias("inicio"), label("__last").alias("fim"),
-                       "trimestres", "total_procedentes")
+                       "periodos", "total_procedentes")
 
 
 def irregularity_persistence(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive-quarter runs of each institution's irregularity types."""
-    return persistence_runs(silver.silver_bank_irregularities(spark, root))
+    return persistence_runs(silver.silver_bank_irregularities(spark, root)) \
+        .withColumnRenamed("periodos", "trimestres")
+
+
+def consortium_irregularity_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive half-year runs of each administrator's irregularity types."""
+    return persistence_runs(silver.silver_consortium_irregularities(spark, root), "administradora", "semestre", 2) \
+        .withColumnRenamed("periodos", "semestres")
 
 
 def score_changes(ombudsman: DataFrame) -> DataFrame:
@@ -523,6 +534,7 @@ BUILDERS = {
     "duplicate_key_report": duplicate_key_report,
     "quarterly_rate_change": quarterly_rate_change,
     "irregularity_persistence": irregularity_persistence,
+    "consortium_irregularity_persistence": consortium_irregularity_persistence,
     "ombudsman_score_trend": ombudsman_score_trend,
     "consortium_rate_trend": consortium_rate_trend,
     "catalog_changes": catalog_changes,
