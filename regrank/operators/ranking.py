@@ -1,4 +1,4 @@
-"""Row numbering within groups, safe for hot groups.
+"""Row numbering within groups, balanced however large a group is.
 
 Rankings in this domain are ``1..n`` positions inside a period (or inside an
 institution's period) by a measure, with explicit tie-breakers so the order
@@ -6,74 +6,77 @@ is total.  A plain ``row_number()`` window sends every row of a group to one
 task; when one institution or one quarter holds a large share of all rows,
 that task becomes the whole job.
 
-:func:`number_rows` therefore measures the largest group first (a partially
-aggregated count over the persisted input, which the numbering then
-reuses).  Groups that fit the configured bound use the ordinary window.  Otherwise rows are range-partitioned on (group, order) --
-Spark samples the composite key, so a hot group is split over many tasks --
-sorted inside each partition and checkpointed.  A first pass records, per
-partition, the first and last group and their row counts (at most one small
-row per partition); the driver turns those into the number of rows each
-partition's leading group already has in earlier partitions; a second pass
-numbers rows locally and adds that offset.  Nothing proportional to the data
-or to the number of groups reaches the driver.
+:func:`global_positions` therefore range-partitions the rows on the complete
+sort key, so that a large group spreads over many tasks, and numbers them
+across partitions: each row's place in its partition plus the row counts of
+the partitions before it.  :func:`number_rows` subtracts the first position of
+the row's group.  Everything is a DataFrame operation; the only broadcast is
+one row of counts per partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from regrank.session import ensure_checkpoint_dir, hot_group_rows
+from regrank.session import ensure_checkpoint_dir
 
-_GK = "__group_key"
 _PID = "__partition"
+_AT = "__place"
+_POS = "__position"
+_FIRST = "__first"
 
 
-def largest_group(df: DataFrame, partition_by: Sequence[str]) -> int:
-    """Row count of the largest group (0 for an empty frame)."""
-    if not partition_by:
-        return df.count()
-    row = df.groupBy(*partition_by).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+def global_positions(df: DataFrame, order_by: Sequence[Column], out: str) -> DataFrame:
+    """Adds ``out`` = 0..n-1 over the whole frame, in ``order_by`` order.
+
+    The sorted rows are checkpointed, so the numbering survives lost
+    executors and repeats exactly.  Rows equal in every sort column get
+    adjacent positions in an arbitrary order.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # monotonically_increasing_id is the partition number above 33 bits of place
+    placed = (df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+              .checkpoint(eager=True)
+              .withColumn(_AT, F.monotonically_increasing_id())
+              .withColumn(_PID, F.shiftright(_AT, 33)))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"))
+              .select(_PID, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(_FIRST)))
+    place = F.col(_AT).bitwiseAND((1 << 33) - 1)
+    return (placed.join(F.broadcast(starts), _PID)
+            .select(*[F.col(f"`{c}`") for c in df.columns], (place + F.col(_FIRST)).alias(out)))
 
 
 def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                out: str, *, max_window_rows: int | None = None) -> DataFrame:
+                out: str) -> DataFrame:
     """Adds ``out`` = 1..n within each ``partition_by`` group, in ``order_by`` order.
 
     ``order_by`` should make the order total (add tie-breakers); rows that
     still tie are identical in every sort column.
     """
-    return number_rows_multi(df, partition_by, {out: order_by}, max_window_rows=max_window_rows)
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in partition_by] + list(order_by)
+    placed = global_positions(df, order, _POS)
+    keys = [F.col(f"`{c}`") for c in partition_by]
+    first = placed.groupBy(*[k.alias(f"__k{i}") for i, k in enumerate(keys)]).agg(F.min(_POS).alias(_FIRST))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & k.eqNullSafe(F.col(f"__k{i}"))
+    joined = placed.join(first, same) if keys else placed.withColumn(_FIRST, F.lit(0))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (F.col(_POS) - F.col(_FIRST) + 1).cast("int").alias(out))
 
 
 def number_rows_multi(df: DataFrame, partition_by: Sequence[str],
-                      orders: Mapping[str, Sequence[Column]], *,
-                      max_window_rows: int | None = None) -> DataFrame:
-    """Several numberings over the same groups (one shuffle on the window path)."""
-    spark = df.sparkSession
-    bound = hot_group_rows(spark) if max_window_rows is None else max_window_rows
-    # The size check runs the input once; persisting it lets the numbering
-    # reuse that run instead of recomputing the upstream plan.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if largest_group(df, partition_by) <= bound:
-        cols = [F.col(f"`{c}`") for c in df.columns]
-        for out, order in orders.items():
-            w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by \
-                else Window.orderBy(*order)
-            cols.append(F.row_number().over(w).alias(out))
-        return df.select(*cols)
-    result = df
+                      orders: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Several numberings over the same groups."""
     for out, order in orders.items():
-        result = _number_rows_ranged(result, partition_by, order, out)
-    return result
+        df = number_rows(df, partition_by, order, out)
+    return df
 
 
 def top_n_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
@@ -86,102 +89,3 @@ def top_n_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequen
     w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by \
         else Window.orderBy(*order_by)
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= n)
-
-
-# --- range-partitioned numbering -------------------------------------------------
-
-
-_STATS_ARROW = pa.schema([("pid", pa.int64()), ("first_key", pa.string()), ("first_n", pa.int64()),
-                          ("last_key", pa.string()), ("last_n", pa.int64()), ("total", pa.int64())])
-_STATS_SCHEMA = "pid long, first_key string, first_n long, last_key string, last_n long, total long"
-
-
-def _edge_stats(batches):
-    pid = None
-    first_key = last_key = None
-    first_n = last_n = total = 0
-    for b in batches:
-        n = b.num_rows
-        if n == 0:
-            continue
-        gk = b.column(1)
-        if pid is None:
-            pid = b.column(0)[0].as_py()
-            first_key = gk[0].as_py()
-        total += n
-        first_n += pc.sum(pc.equal(gk, first_key)).as_py() or 0
-        k_last = gk[n - 1].as_py()
-        eq_last = pc.sum(pc.equal(gk, k_last)).as_py() or 0
-        last_n = last_n + eq_last if k_last == last_key else eq_last
-        last_key = k_last
-    if pid is not None:
-        yield pa.RecordBatch.from_pylist([{
-            "pid": pid, "first_key": first_key, "first_n": first_n,
-            "last_key": last_key, "last_n": last_n, "total": total}], schema=_STATS_ARROW)
-
-
-def _offsets(stats: list) -> dict[int, tuple[str, int]]:
-    """Rows that each partition's first group has in earlier partitions."""
-    offsets: dict[int, tuple[str, int]] = {}
-    carry_key, carry_n = None, 0
-    for s in sorted(stats, key=lambda r: r["pid"]):
-        off = carry_n if s["first_key"] == carry_key else 0
-        if off:
-            offsets[s["pid"]] = (s["first_key"], off)
-        if s["first_key"] == s["last_key"] and s["first_n"] == s["total"]:
-            carry_key, carry_n = s["first_key"], off + s["total"]
-        else:
-            carry_key, carry_n = s["last_key"], s["last_n"]
-    return offsets
-
-
-def _numberer(columns: list[str], out: str, offsets: dict[int, tuple[str, int]]):
-    def fn(batches):
-        prev_key, prev_n = None, 0
-        first_key, first_off = None, 0
-        started = False
-        for b in batches:
-            n = b.num_rows
-            if n == 0:
-                continue
-            gk = b.column(_GK)
-            if not started:
-                started = True
-                pid = b.column(_PID)[0].as_py()
-                first_key, first_off = offsets.get(pid, (None, 0))
-            is_start = np.empty(n, dtype=bool)
-            is_start[0] = gk[0].as_py() != prev_key
-            if n > 1:
-                is_start[1:] = pc.not_equal(gk.slice(1), gk.slice(0, n - 1)).to_numpy(
-                    zero_copy_only=False)
-            idx = np.arange(n, dtype=np.int64)
-            start_pos = np.maximum.accumulate(np.where(is_start, idx, -1))
-            local = np.where(start_pos >= 0, idx - start_pos + 1, idx + 1 + prev_n)
-            if first_off:
-                mask = pc.equal(gk, first_key).to_numpy(zero_copy_only=False)
-                local = local + np.where(mask, first_off, 0)
-            prev_key, prev_n = gk[n - 1].as_py(), int(local[-1])
-            if first_off and prev_key == first_key:
-                prev_n -= first_off
-            arrays = [b.column(c) for c in columns] + [pa.array(local.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(arrays, names=columns + [out])
-    return fn
-
-
-def _number_rows_ranged(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                        out: str) -> DataFrame:
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    columns = df.columns
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_exprs = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    key = F.to_json(F.struct(*[F.col(c) for c in partition_by])) if partition_by else F.lit("")
-    ranged = (df.withColumn(_GK, key)
-                .repartitionByRange(n_parts, *sort_exprs)
-                .sortWithinPartitions(*sort_exprs)
-                .checkpoint(eager=True)
-                .withColumn(_PID, F.spark_partition_id()))
-    stats = [r.asDict() for r in ranged.select(_PID, _GK).mapInArrow(_edge_stats, _STATS_SCHEMA).collect()]
-    offsets = _offsets(stats)
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.IntegerType(), False)])
-    return ranged.mapInArrow(_numberer(columns, out, offsets), out_schema)

@@ -19,11 +19,6 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Groups up to this many rows are ranked with an ordinary window (one task
-# per group); larger groups go through the range-partitioned numbering.
-HOT_GROUP_ROWS_CONF = "regrank.ranking.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 5_000_000
-
 
 def build_session(master: str = "local[*]", app_name: str = "regrank",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -62,7 +57,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or path
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
-
-def hot_group_rows(spark: SparkSession) -> int:
-    """Largest group size ranked with a plain window."""
-    return int(spark.conf.get(HOT_GROUP_ROWS_CONF, str(DEFAULT_HOT_GROUP_ROWS)))

@@ -28,7 +28,7 @@ def _hot_frame(spark, n=6000, seed=7):
 def test_hot_group_numbering_matches_window(spark):
     df = _hot_frame(spark)
     order = [F.col("q").desc_nulls_last(), F.col("name").asc_nulls_first(), F.col("id").asc()]
-    ranged = number_rows(df, ["g", "y"], order, "rk", max_window_rows=0)
+    ranged = number_rows(df, ["g", "y"], order, "rk")
     plain = df.withColumn("rk", F.row_number().over(Window.partitionBy("g", "y").orderBy(*order)))
     assert _rows(ranged) == _rows(plain)
 
@@ -37,11 +37,11 @@ def test_numbering_without_groups_and_two_orders(spark):
     df = _hot_frame(spark, n=1500, seed=3)
     order_a = [F.col("q").desc_nulls_last(), F.col("id").asc()]
     order_b = [F.col("name").asc_nulls_first(), F.col("id").asc()]
-    got = number_rows_multi(df, ["y"], {"a": order_a, "b": order_b}, max_window_rows=0)
+    got = number_rows_multi(df, ["y"], {"a": order_a, "b": order_b})
     want = df.withColumn("a", F.row_number().over(Window.partitionBy("y").orderBy(*order_a))) \
              .withColumn("b", F.row_number().over(Window.partitionBy("y").orderBy(*order_b)))
     assert _rows(got) == _rows(want)
-    whole = number_rows(df, [], order_a, "r", max_window_rows=0)
+    whole = number_rows(df, [], order_a, "r")
     assert sorted(r.r for r in whole.collect()) == list(range(1, 1501))
 
 
@@ -83,5 +83,5 @@ def test_components_match_union_find(spark):
     pairs = [(f"n{i:03d}", f"k{i // 2}") for i in range(120)] + [(f"n{i:03d}", f"k{(i + 1) // 2}") for i in range(0, 120, 7)]
     pairs += [(f"m{rnd.randint(0, 40)}", f"x{rnd.randint(0, 25)}") for _ in range(80)] + [("lonely", None)]
     df = spark.createDataFrame(pairs, "node string, key string")
-    got = {r.node: r.component for r in connected_components(df, checkpoint_every=2).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == _union_find(pairs)

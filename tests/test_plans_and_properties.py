@@ -105,13 +105,13 @@ rank_rows = st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.one_of(st
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rank_rows, bound=st.sampled_from([0, 1000]))
-def test_number_rows_orders_each_group_like_a_sort(spark, rows, bound):
+@given(rows=rank_rows)
+def test_number_rows_orders_each_group_like_a_sort(spark, rows):
     from regrank.operators.ranking import number_rows
     data = [(g, q, n, i) for i, (g, q, n) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, q int, n string, i int")
     order = [F.col("q").desc_nulls_last(), F.col("n").asc_nulls_first(), F.col("i").asc()]
-    got = {r.i: r.rk for r in number_rows(df, ["g"], order, "rk", max_window_rows=bound).collect()}
+    got = {r.i: r.rk for r in number_rows(df, ["g"], order, "rk").collect()}
     groups = {}
     for g, q, n, i in data:
         groups.setdefault(g, []).append((g, q, n, i))

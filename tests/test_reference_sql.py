@@ -58,16 +58,3 @@ def test_matches_reference(spark, request, name, folder):
     df = builder(spark, root)
     expected = rows_of_duck(duck(root), reference_sql(name), df.columns)
     assert_same_rows(rows_of_spark(df), expected)
-
-
-@pytest.mark.parametrize("name", ["complaint_ranking", "ombudsman_ranking", "consortium_ranking",
-                                  "bank_irregularity_ranking", "conglomerate_member_share"])
-def test_rankings_match_reference_on_the_hot_group_path(spark, odd, name):
-    from regrank.session import HOT_GROUP_ROWS_CONF
-    spark.conf.set(HOT_GROUP_ROWS_CONF, "0")
-    try:
-        df = BUILDERS[name](spark, odd)
-        expected = rows_of_duck(duck(odd), reference_sql(name), df.columns)
-        assert_same_rows(rows_of_spark(df), expected)
-    finally:
-        spark.conf.unset(HOT_GROUP_ROWS_CONF)
