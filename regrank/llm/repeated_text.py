@@ -40,7 +40,7 @@ from regrank.sources.tables import read_table
 LENGTH = 400
 ANCHOR = 64
 # Bytes of text hashed at a time; a document is never divided.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 # Bytes of contexts that a task gathers before it writes a run.
 RUN_BYTES = 32 << 20
 
