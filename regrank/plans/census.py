@@ -27,8 +27,7 @@ def census(spark: SparkSession, root: str, tables: Sequence[str] = RAW_TABLES) -
         try:
             rows.append((name, read_table(spark, root, name).count(), None))
         except Exception as exc:  # a missing or unreadable table is reported, not fatal
-            first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((name, None, f"{type(exc).__name__}: {first[:300]}"))
+            rows.append((name, None, f"{type(exc).__name__}: {exc}".strip()))
     return spark.createDataFrame(rows, CENSUS_SCHEMA)
 
 

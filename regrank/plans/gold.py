@@ -51,9 +51,9 @@ def complaint_volume(df: DataFrame) -> Column:
     return F.coalesce(F.col("qtd_total_reclamacoes"), F.col("qtd_total_reclamacoes_respondidas"))
 
 
-def rank_complaints(typed: DataFrame) -> DataFrame:
-    """Quarterly complaint ranking with complaints per million customers."""
-    base = typed.select(
+def complaint_measures(typed: DataFrame) -> DataFrame:
+    """Quarterly complaint volume and complaints per million customers, without ranks."""
+    return typed.select(
         "ano", "trimestre",
         bucket_category("categoria", BANK_TOP_PREFIXES).alias("categoria"),
         "tipo", "cnpj_if", "instituicao_financeira", "indice",
@@ -64,7 +64,11 @@ def rank_complaints(typed: DataFrame) -> DataFrame:
         "tipo_instituicao", "data_carga",
     ).withColumn("taxa_reclamacoes_por_milhao",
                  rate_per_million("qtd_reclamacoes", "qtd_total_clientes_ccs_scr"))
-    ranked = number_rows(base, ["ano", "trimestre"],
+
+
+def rank_complaints(typed: DataFrame) -> DataFrame:
+    """Quarterly complaint ranking with complaints per million customers."""
+    ranked = number_rows(complaint_measures(typed), ["ano", "trimestre"],
                          [_desc("qtd_reclamacoes"), _asc("instituicao_financeira")], "ranking_periodo")
     return ranked.select(*COMPLAINT_RANKING_COLUMNS)
 
@@ -147,11 +151,15 @@ CONSORTIUM_RANKING_COLUMNS = (
 )
 
 
+def consortium_measures(typed: DataFrame) -> DataFrame:
+    """Half-yearly consortium complaints with their rate per million members, without ranks."""
+    return typed.drop("ano_extracao", "periodo_extracao").withColumn(
+        "taxa_reclamacoes_por_milhao", rate_per_million("qtd_total_reclamacoes", "qtd_clientes_consorciados"))
+
+
 def rank_consortia(typed: DataFrame) -> DataFrame:
     """Ranks administrators per half-year by volume and by index."""
-    base = typed.drop("ano_extracao", "periodo_extracao").withColumn(
-        "taxa_reclamacoes_por_milhao", rate_per_million("qtd_total_reclamacoes", "qtd_clientes_consorciados"))
-    ranked = number_rows_multi(base, ["ano", "semestre"], {
+    ranked = number_rows_multi(consortium_measures(typed), ["ano", "semestre"], {
         "ranking_volume": [_desc("qtd_total_reclamacoes"), _asc("administradora")],
         "ranking_indice": [_desc("indice"), _asc("administradora")],
     })
@@ -238,6 +246,13 @@ def complaint_ombudsman_risk(spark: SparkSession, root: str) -> DataFrame:
     return enrich_with_ombudsman(complaint_ranking(spark, root), quarterly_ombudsman(spark, root))
 
 
+def complaints_with_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows for reports that use no rank: ``ranking_reclamacoes`` is NULL and nothing is numbered."""
+    measures = complaint_measures(silver.silver_bank_complaints(spark, root))
+    return enrich_with_ombudsman(measures.withColumn("ranking_periodo", F.lit(None).cast("int")),
+                                 quarterly_ombudsman(spark, root))
+
+
 def compare_sources_by_year(bank_ranking: DataFrame, consortium_rank: DataFrame) -> DataFrame:
     """Banks and consortia side by side per year, with complaints per million customer-periods."""
     def summary(df, fonte, periodicidade, entity, volume, customers):
@@ -258,7 +273,8 @@ def compare_sources_by_year(bank_ranking: DataFrame, consortium_rank: DataFrame)
 
 def annual_source_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Banks versus consortia per year."""
-    return compare_sources_by_year(complaint_ranking(spark, root), consortium_ranking(spark, root))
+    return compare_sources_by_year(complaint_measures(silver.silver_bank_complaints(spark, root)),
+                                   consortium_measures(silver.silver_consortium_complaints(spark, root)))
 
 
 # --- irregularities ------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regrank.plans import documents, gold, raw, reports, silver
 from regrank.plans.census import census
-from regrank.plans.sinks import register_table, write_bank_complaints_from_log, write_table
+from regrank.plans.sinks import refuse_unfetched, register_table, write_bank_complaints_from_log, write_table
 from regrank.plans.upsert import work_folder
 from regrank.sources import api, files
 from regrank.sources.tables import read_table, table_path
@@ -100,8 +100,11 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
     # raw layer: fetch log
     write_bank_complaints_from_log(spark, responses, out_root, force=force)
     written.append("bank_complaint_extracts")
+    refuse_unfetched(spark, responses, api.OMBUDSMAN_FEED, out_root, "ombudsman_records", force)
     put("ombudsman_records", api.ombudsman_rows(responses))
-    put("consortium_complaint_extracts", api.consortium_complaint_rows(responses, api.consortium_periods(responses)))
+    refuse_unfetched(spark, responses, api.CONSORTIUM_FEED, out_root, "consortium_complaint_extracts", force)
+    put("consortium_complaint_extracts", api.consortium_complaint_rows(
+        responses, api.consortium_periods(responses), every_column=True))
     put("fetch_status", api.failed_requests_of(responses).unionByName(
         responses.where(~api.failed(responses)).select(
             "request_id", "feed", F.col("ano").cast("int").alias("ano"),
@@ -109,10 +112,10 @@ def rebuild(spark: SparkSession, source_root: str, out_root: str, load_time: str
             F.col("status").cast("int").alias("status"), "error")))
     # raw layer: download folder
     put("ingestion_log", files.ingestion_log_of(files.classify(listing), stamp))
-    put("bank_irregularity_rows", files.bank_irregularity_load(listing, stamp))
-    put("consortium_irregularity_rows", files.consortium_irregularity_load(listing, stamp))
-    put("conglomerate_complaint_rows", files.conglomerate_load(listing, stamp))
-    put("irregularity_catalog_rows", files.catalog_load(listing, stamp))
+    put("bank_irregularity_rows", files.bank_irregularity_load(listing, stamp, every_column=True))
+    put("consortium_irregularity_rows", files.consortium_irregularity_load(listing, stamp, every_column=True))
+    put("conglomerate_complaint_rows", files.conglomerate_load(listing, stamp, every_column=True))
+    put("irregularity_catalog_rows", files.catalog_load(listing, stamp, every_column=True))
     # documents
     put("document_fields", documents.extract_fields(read_table(spark, source_root, "methodology_documents")))
     # typed layer from the raw tables just written; analytic layer from the typed tables

@@ -79,7 +79,7 @@ def match_coverage(risk: DataFrame) -> DataFrame:
 
 def ombudsman_match_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many complaint rows found an ombudsman score."""
-    return match_coverage(gold.complaint_ombudsman_risk(spark, root))
+    return match_coverage(gold.complaints_with_risk(spark, root))
 
 
 def tier_distribution(risk: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def tier_distribution(risk: DataFrame) -> DataFrame:
 
 def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of combined risk tiers, in severity order."""
-    return tier_distribution(gold.complaint_ombudsman_risk(spark, root))
+    return tier_distribution(gold.complaints_with_risk(spark, root))
 
 
 def critical_top(risk: DataFrame, k: int = 10) -> DataFrame:
@@ -111,7 +111,7 @@ def critical_top(risk: DataFrame, k: int = 10) -> DataFrame:
 
 def critical_risk_top10(spark: SparkSession, root: str) -> DataFrame:
     """Top ten CRÍTICO complaint rows by volume."""
-    return critical_top(gold.complaint_ombudsman_risk(spark, root))
+    return critical_top(gold.complaints_with_risk(spark, root))
 
 
 def latest_ranking(ranking: DataFrame, k: int = 10) -> DataFrame:
@@ -140,7 +140,7 @@ def top_by_complaints(ranking: DataFrame, k: int = 15) -> DataFrame:
 
 def top_institutions_by_complaints(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 institutions by complaints."""
-    return top_by_complaints(gold.complaint_ranking(spark, root))
+    return top_by_complaints(gold.complaint_measures(silver.silver_bank_complaints(spark, root)))
 
 
 def top_by_score(ombudsman: DataFrame, k: int = 15) -> DataFrame:
@@ -396,7 +396,7 @@ def rate_changes(ranking: DataFrame) -> DataFrame:
 
 def quarterly_rate_change(spark: SparkSession, root: str) -> DataFrame:
     """Change of each institution's complaints per million customers between its quarters."""
-    return rate_changes(gold.complaint_ranking(spark, root))
+    return rate_changes(gold.complaint_measures(silver.silver_bank_complaints(spark, root)))
 
 
 
@@ -485,7 +485,7 @@ def consortium_rate_changes(ranking: DataFrame) -> DataFrame:
 
 def consortium_rate_trend(spark: SparkSession, root: str) -> DataFrame:
     """Change of each administrator's complaints per million members between half-years."""
-    return consortium_rate_changes(gold.consortium_ranking(spark, root))
+    return consortium_rate_changes(gold.consortium_measures(silver.silver_consortium_complaints(spark, root)))
 
 
 def catalogue_changes(catalog: DataFrame) -> DataFrame:

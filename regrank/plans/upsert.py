@@ -13,8 +13,9 @@ changes nothing.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -60,9 +61,10 @@ def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame)
     incoming = typed_with_order(raw_batch)
     current = _read_or_none(spark, table_path)
     if current is not None:
-        touched = incoming.select(F.col("ano").alias("__a"), F.col("trimestre").alias("__t")).distinct()
-        old = current.join(touched, current["ano"].eqNullSafe(touched["__a"])
-                           & current["trimestre"].eqNullSafe(touched["__t"]), "left_semi")
+        # a list of quarters (a few per year of data) prunes the folders that are read
+        touched = [F.col("ano").eqNullSafe(F.lit(r.ano)) & F.col("trimestre").eqNullSafe(F.lit(r.trimestre))
+                   for r in incoming.select("ano", "trimestre").distinct().collect()]
+        old = current.where(reduce(Column.__or__, touched, F.lit(False)))
         both = incoming.unionByName(old.select(*incoming.columns))
     else:
         both = incoming

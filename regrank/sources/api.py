@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regrank.sources.delimited import decoded, explode_delimited, layout_of, line_count
+from regrank.sources.delimited import decoded, explode_delimited, layout_of, line_count, other_columns
 
 # Feed names in the fetch log.
 BANK_FEED = "reclamacoes_bancos"
@@ -74,19 +74,24 @@ def failed(responses: DataFrame) -> Column:
 # --- CSV feeds -----------------------------------------------------------------
 
 
-def bank_complaint_rows(responses: DataFrame) -> DataFrame:
-    """Raw bank complaint rows: one per data line of every good response."""
-    rows = explode_delimited(ok_bodies(responses, BANK_FEED), "body", BANK_RAW_COLUMNS,
+def bank_complaint_rows(responses: DataFrame, every_column: bool = False) -> DataFrame:
+    """Raw bank complaint rows: one per data line of every good response.
+
+    ``every_column`` also keeps the columns that later layouts added.
+    """
+    bodies = ok_bodies(responses, BANK_FEED)
+    columns = [*BANK_RAW_COLUMNS, *(other_columns(bodies, "body", BANK_RAW_COLUMNS) if every_column else ())]
+    rows = explode_delimited(bodies, "body", columns,
                              keep=[F.col("ano").alias("__ano"), F.col("periodo").alias("__periodo"),
                                    F.col("requested_at").alias("__at")])
-    return rows.select(*BANK_RAW_COLUMNS,
+    return rows.select(*columns,
                        F.col("__ano").cast("int").alias("ano_extracao"),
                        F.col("__periodo").cast("int").alias("periodo_extracao"),
                        F.lit(BANK_INSTITUTION_TYPE).alias("tipo_instituicao"),
                        F.col("__at").cast("timestamp").alias("data_carga"))
 
 
-def consortium_complaint_rows(responses: DataFrame, periods: DataFrame) -> DataFrame:
+def consortium_complaint_rows(responses: DataFrame, periods: DataFrame, every_column: bool = False) -> DataFrame:
     """Raw consortium rows for the periods the catalogue offers to consortia.
 
     ``periods`` is :func:`consortium_periods` (text ``ano`` and ``periodo``).
@@ -96,10 +101,11 @@ def consortium_complaint_rows(responses: DataFrame, periods: DataFrame) -> DataF
     bodies = ok_bodies(responses, CONSORTIUM_FEED)
     bodies = bodies.join(wanted, (bodies["ano"] == wanted["__c_ano"])
                          & (bodies["periodo"] == wanted["__c_periodo"]), "left_semi")
-    rows = explode_delimited(bodies, "body", CONSORTIUM_RAW_COLUMNS,
+    columns = [*CONSORTIUM_RAW_COLUMNS, *(other_columns(bodies, "body", CONSORTIUM_RAW_COLUMNS) if every_column else ())]
+    rows = explode_delimited(bodies, "body", columns,
                              keep=[F.col("ano").alias("__ano"), F.col("periodo").alias("__periodo"),
                                    F.col("requested_at").alias("__at")])
-    return rows.select(*CONSORTIUM_RAW_COLUMNS,
+    return rows.select(*columns,
                        F.col("__ano").cast("int").alias("_ano_extracao"),
                        F.col("__periodo").cast("int").alias("_periodo_extracao"),
                        F.col("__at").cast("timestamp").alias("_data_carga"))

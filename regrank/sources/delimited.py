@@ -28,18 +28,14 @@ from regrank.functions.text import fold_to_ascii, normalize_name_col
 
 LATIN1 = "ISO-8859-1"
 
-# A field is either a double-quoted string (quotes doubled inside) or a run
-# of characters without ';' and '"'; each field follows the line start or ';'.
-FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"|[^;"]*)'
+# With ';' put in front of a line, every field is a ';' and then either a
+# double-quoted string (quotes doubled inside) that ends the field, or whatever
+# stands before the next ';'.  Possessive repeats keep long fields off the stack.
+FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*+)'
 
-
-# Bytes decoded to find the header line; a longer first line falls back to
-# decoding the whole body.
-HEADER_PREFIX_BYTES = 65536
-
-# One header cell: optional spaces, then either a double-quoted name (spaces
-# inside the quotes trimmed) or a bare name, then optional spaces.
-CELL_PATTERN = r'(^|;) *(?:" *([^;"]*?) *"|([^;]*?)) *(?=;|$)'
+# One header cell, after the same ';': optional spaces, then either a
+# double-quoted name (spaces inside the quotes trimmed) or a bare name.
+CELL_PATTERN = r'; *(?:" *([^;"]*?) *"|([^;]*?)) *(?=;|$)'
 
 
 def decoded(body: str | Column, charset: str = LATIN1) -> Column:
@@ -54,12 +50,8 @@ def first_line(text: Column) -> Column:
 
 
 def header_line(body: str | Column, charset: str = LATIN1) -> Column:
-    """The header line of a body, decoding only a bounded prefix when it suffices."""
-    b = F.col(body) if isinstance(body, str) else body
-    prefix = F.decode(F.substring(b, 1, HEADER_PREFIX_BYTES), charset)
-    line = F.when(F.instr(prefix, "\n") > 0, F.substring_index(prefix, "\n", 1)) \
-        .otherwise(F.substring_index(F.decode(b, charset), "\n", 1))
-    return F.regexp_replace(line, "\r$", "")
+    """The header line of a body: all text before the first line break."""
+    return first_line(decoded(body, charset))
 
 
 def clean_header(line: Column) -> Column:
@@ -68,7 +60,8 @@ def clean_header(line: Column) -> Column:
     Built from plain string functions (no lambdas), so repeated uses are
     identical expressions that Spark evaluates once.
     """
-    return F.regexp_replace(line, CELL_PATTERN, "$1$2$3")
+    framed = F.regexp_replace(F.concat(F.lit(";"), line), CELL_PATTERN, ";$1$2")
+    return F.regexp_replace(framed, "^;", "")
 
 
 def header_cells_at(body: str | Column, charset: str = LATIN1) -> Column:
@@ -117,6 +110,12 @@ def normalized_name(name: Column) -> Column:
     return normalize_name_col(name)
 
 
+def other_columns(df: DataFrame, body: str, known: Sequence[str], charset: str = LATIN1) -> list[str]:
+    """Normalized header names that the bodies have beside the ``known`` ones, in name order."""
+    names = df.select(F.explode(F.array_distinct(normalized_header(body, charset))).alias("name")).distinct()
+    return sorted(r.name for r in names.where((F.col("name") != "") & ~F.col("name").isin(*known)).collect())
+
+
 def explode_delimited(df: DataFrame, body: str, columns: Sequence[str],
                       keep: Sequence[str | Column] = (), charset: str = LATIN1) -> DataFrame:
     """One row per non-empty data line of every body.
@@ -136,7 +135,7 @@ def explode_delimited(df: DataFrame, body: str, columns: Sequence[str],
                           F.explode(data_lines(F.col("__text"))).alias("__line"))
     fields = lines.select(*[F.col(f"`{k}`") for k in keep_names],
                           *[F.col(f"__p{i}") for i in range(len(columns))],
-                          F.regexp_extract_all("__line", F.lit(FIELD_PATTERN), 1).alias("__fields"))
+                          F.regexp_extract_all(F.concat(F.lit(";"), "__line"), F.lit(FIELD_PATTERN), F.lit(1)).alias("__fields"))
     values = []
     for i, c in enumerate(columns):
         raw = F.try_element_at(F.col("__fields"), F.col(f"__p{i}"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -59,31 +60,39 @@ def period_grid(spark: SparkSession, feed: str, first_year: int, last_year: int,
     return manifest_of(grid, feed, period_type, url_template)
 
 
-def manifest_of(periods: DataFrame, feed: str, period_type: str, url_template: str) -> DataFrame:
-    """Manifest rows for the (ano, periodo) pairs of ``periods`` (for example a period list)."""
+def manifest_of(periods: DataFrame, feed: str, period_type: str | None, url_template: str) -> DataFrame:
+    """Manifest rows for the (ano, periodo) pairs of ``periods`` (for example a period list).
+
+    Without a ``period_type``, each row's own ``tipo_periodo`` counts, as in the
+    ombudsman's list, which mixes quarters and half-years.
+    """
+    kind = F.col("tipo_periodo") if period_type is None else F.lit(period_type)
     url = F.format_string(url_template.replace("{ano}", "%1$s").replace("{periodo}", "%2$s")
-                          .replace("{tipo}", "%3$s"), F.col("ano"), F.col("periodo"), F.lit(period_type))
+                          .replace("{tipo}", "%3$s"), F.col("ano"), F.col("periodo"), kind)
     return periods.select(F.lit(feed).alias("feed"), F.col("ano").cast("int").alias("ano"),
-                          F.col("periodo").cast("int").alias("periodo"), F.lit(period_type).alias("tipo_periodo"),
+                          F.col("periodo").cast("int").alias("periodo"), kind.alias("tipo_periodo"),
                           url.alias("url"))
 
 
 def fetch(manifest: DataFrame, transport: Transport = http_get, timeout: float = 30.0,
-          first_request_id: int = 0) -> DataFrame:
+          first_request_id: int | None = None) -> DataFrame:
     """Performs every request of the manifest on the executors; one log row each.
 
-    ``request_id`` is ``first_request_id`` plus a unique id per manifest row.
+    ``request_id`` is ``first_request_id`` plus a unique id per manifest row; by
+    default it is a hash of that id and of the run, so it differs between runs.
     Transport exceptions (timeouts, refused connections) become rows with a
     NULL status and the error text.  Every action on the returned frame
     sends the requests again, so write it once (see :func:`fetch_into_log`)
     and read the log afterwards; a retried task's output is discarded by
     Spark, so a lost executor does not duplicate log rows.
     """
-    numbered = manifest.withColumn("request_id", F.monotonically_increasing_id() + F.lit(first_request_id))
+    row = F.monotonically_increasing_id()
+    request = (F.xxhash64(F.lit(uuid.uuid4().hex), row).bitwiseAND((1 << 63) - 1) if first_request_id is None
+               else row + F.lit(first_request_id))
+    numbered = manifest.withColumn("request_id", request)
 
     def run(batches):
         for pdf in batches:
-            rows = []
             for rec in pdf.itertuples(index=False):
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
@@ -91,17 +100,18 @@ def fetch(manifest: DataFrame, transport: Transport = http_get, timeout: float =
                     error = None if status in (200, 204) else f"HTTP {status}"
                 except Exception as exc:  # a failed request is recorded, not raised
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                rows.append({"request_id": rec.request_id, "feed": rec.feed, "ano": rec.ano,
+                row = {"request_id": rec.request_id, "feed": rec.feed, "ano": rec.ano,
                              "periodo": rec.periodo, "tipo_periodo": rec.tipo_periodo, "url": rec.url,
-                             "status": status, "error": error, "body": body, "requested_at": at})
-            yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+                             "status": status, "error": error, "body": body, "requested_at": at}
+                # one response at a time, so that bodies don't pile up
+                yield pd.DataFrame([row], columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     return numbered.select("request_id", "feed", "ano", "periodo", "tipo_periodo", "url") \
         .mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def fetch_into_log(manifest: DataFrame, log_path: str, transport: Transport = http_get, timeout: float = 30.0,
-                   first_request_id: int = 0) -> str:
+                   first_request_id: int | None = None) -> str:
     """Fetches the manifest and appends the outcomes to the response log at ``log_path``, in one action."""
     fetch(manifest, transport, timeout, first_request_id).write.mode("append").parquet(log_path)
     return log_path

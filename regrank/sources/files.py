@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from regrank.functions.text import first_digit_run
 from regrank.operators.dedup import latest_per_key, raw_tiebreak
-from regrank.sources.delimited import decoded, explode_delimited, has_header, header_cells, line_count, normalized_name
+from regrank.sources.delimited import (decoded, explode_delimited, has_header, header_cells, line_count, normalized_name,
+                                       other_columns)
 
 # Dataset types assigned from header names.
 CATALOG = "tabela_irregularidades_bancos"
@@ -212,40 +213,46 @@ def _period_number(col: str, strict: bool) -> Column:
 
 
 def load_dataset(files: DataFrame, kind: str, columns: Sequence[str], period: str, period_num: str,
-                 key: Sequence[str], load_time: str, strict: bool = True) -> DataFrame:
-    """Raw table of one file dataset: period number derived, one row per raw key."""
+                 key: Sequence[str], load_time: str, strict: bool = True, every_column: bool = False) -> DataFrame:
+    """Raw table of one file dataset: period number derived, one row per raw key.
+
+    ``every_column`` also keeps columns that only some of the files have.
+    """
+    if every_column:
+        columns = [*columns, *other_columns(files_of_type(files, kind), "content", columns)]
     rows = load_rows(files, kind, columns).withColumn(period_num, _period_number(period, strict))
     kept = keep_one_per_key(rows, [F.col(k) for k in key])
     return kept.select(*columns, period_num, "_arquivo_origem", F.lit(load_time).alias("_data_carga"))
 
 
-def bank_irregularity_load(files: DataFrame, load_time: str) -> DataFrame:
+def bank_irregularity_load(files: DataFrame, load_time: str, every_column: bool = False) -> DataFrame:
     """Bank irregularity files -> raw table (key: year, quarter number, institution, irregularity).
 
     A quarter without digits stops the load: such a file has a layout the
     key cannot describe.
     """
     return load_dataset(files, BANK_IRREGULARITIES, BANK_IRREGULARITY_COLUMNS, "trimestre", "trimestre_num",
-                        ["ano", "trimestre_num", "instituicao_financeira", "irregularidade"], load_time)
+                        ["ano", "trimestre_num", "instituicao_financeira", "irregularidade"], load_time,
+                        every_column=every_column)
 
 
-def consortium_irregularity_load(files: DataFrame, load_time: str) -> DataFrame:
+def consortium_irregularity_load(files: DataFrame, load_time: str, every_column: bool = False) -> DataFrame:
     """Consortium irregularity files -> raw table."""
     return load_dataset(files, CONSORTIUM_IRREGULARITIES, CONSORTIUM_IRREGULARITY_COLUMNS, "semestre",
                         "semestre_num", ["ano", "semestre_num", "administradora_de_consorcio", "irregularidade"],
-                        load_time, strict=False)
+                        load_time, strict=False, every_column=every_column)
 
 
-def conglomerate_load(files: DataFrame, load_time: str) -> DataFrame:
+def conglomerate_load(files: DataFrame, load_time: str, every_column: bool = False) -> DataFrame:
     """Complaints-by-conglomerate files -> raw table."""
     return load_dataset(files, CONGLOMERATE, CONGLOMERATE_COLUMNS, "trimestre", "trimestre_num",
-                        ["ano", "trimestre_num", "cnpj_if", "instituicao_financeira"], load_time, strict=False)
+                        ["ano", "trimestre_num", "cnpj_if", "instituicao_financeira"], load_time, strict=False, every_column=every_column)
 
 
-def catalog_load(files: DataFrame, load_time: str) -> DataFrame:
+def catalog_load(files: DataFrame, load_time: str, every_column: bool = False) -> DataFrame:
     """Irregularity reference tables -> raw catalogue (quarter number NULL without digits)."""
     return load_dataset(files, CATALOG, CATALOG_COLUMNS, "trimestre", "trimestre_num",
-                        ["ano", "trimestre_num", "tipo", "irregularidade"], load_time, strict=False)
+                        ["ano", "trimestre_num", "tipo", "irregularidade"], load_time, strict=False, every_column=every_column)
 
 
 def bank_complaint_file_rows(files: DataFrame) -> DataFrame:

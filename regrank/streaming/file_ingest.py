@@ -41,6 +41,7 @@ def start_file_log_stream(listing: DataFrame, log_path: str, checkpoint_path: st
 def folder_listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of the files landing in ``folder`` (recursively), oldest first."""
     return (spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
             .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .load(folder)
