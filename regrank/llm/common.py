@@ -20,6 +20,19 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def number_rows(df: DataFrame, out: str = "row") -> DataFrame:
+    """``df`` with a number per row that a stored table repeats whenever it is read again.
+
+    The numbers follow how Spark splits the files, which it derives from the
+    cores present at each read unless ``spark.sql.files.minPartitionNum`` is
+    set.  It is set here where it is not, so that executors may come and go.
+    """
+    conf, least = df.sparkSession.conf, "spark.sql.files.minPartitionNum"
+    if conf.get(least, None) is None:
+        conf.set(least, str(df.sparkSession.sparkContext.defaultParallelism))
+    return df.withColumn(out, F.monotonically_increasing_id())
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regrank.llm.common import broadcast_if_small, let, whole_text
+from regrank.llm.common import broadcast_if_small, let, number_rows, whole_text
 from regrank.session import ensure_checkpoint_dir
 from regrank.sources.tables import read_table
 
@@ -84,7 +84,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
                radius: int = RADIUS) -> DataFrame:
     """(row, item_id, similarity, word) for each item that a document contains.
 
-    ``row`` numbers the rows of ``docs`` as ``monotonically_increasing_id`` does;
+    ``row`` numbers the rows of ``docs`` as :func:`number_rows` does;
     ``docs`` is read twice and must keep its order, as a stored table does.  A
     document contains an item if a window of the item's length, or what the
     document's end leaves of it, has the wanted weighted Jaccard similarity;
@@ -95,7 +95,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = benchmark.select("item_id", shingle_hashes(whole_text()).alias("hashes")).where(F.size("hashes") > 0)
     items = hashed.select("item_id", "hashes", F.size("hashes").alias("size")).checkpoint()
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    numbered = number_rows(docs.select(whole_text().alias("text")))
 
     # shingles that occur in items, with those items' sizes
     known = items.select("size", F.explode("hashes").alias("hash")).distinct()
@@ -135,7 +135,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
     found = find_items(docs, benchmark).select("row").distinct().withColumnRenamed("row", "__row").checkpoint()
-    return (docs.withColumn("__row", F.monotonically_increasing_id())
+    return (number_rows(docs, "__row")
             .join(broadcast_if_small(found), "__row", "left_anti").drop("__row"))
 
 
@@ -143,5 +143,5 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, with its similarity and the word where it starts."""
     docs = read_table(spark, root, "documents")
     found = find_items(docs.select("text"), read_table(spark, root, "benchmark")).checkpoint()
-    return (docs.select("doc_id", F.monotonically_increasing_id().alias("row")).join(broadcast_if_small(found), "row")
+    return (number_rows(docs.select("doc_id")).join(broadcast_if_small(found), "row")
             .select("doc_id", "item_id", "similarity", "word"))

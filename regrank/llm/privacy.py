@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regrank.llm.common import let, whole_text
+from regrank.llm.common import let, number_rows, whole_text
 from regrank.session import ensure_checkpoint_dir
 from regrank.sources.tables import read_table
 
@@ -130,11 +130,10 @@ def find_private(docs: DataFrame) -> DataFrame:
     ``base`` holds the personal data as in :func:`personal_data`, ``terms``
     the revealing words beside it, as (start, kind, end, value) with the
     measure to take, ``generalise`` or ``remove``, as value.  Null and empty
-    texts have neither.  ``row`` numbers the rows as
-    ``monotonically_increasing_id`` does.
+    texts have neither.  ``row`` numbers the rows as :func:`number_rows` does.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    texts = number_rows(docs.select("doc_id", whole_text().alias("text")))
     found = texts.withColumn("base", personal_data(F.col("text")))
     base = found.select("doc_id", "row", "base", F.when(F.size("base") > 0, _words_beside(F.col("text"), F.col("base")))
                         .alias("near")).checkpoint()
@@ -178,7 +177,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
                         F.greatest(done["at"], s["end"]).alias("at"))
     clean = F.aggregate("__spans", start, step, lambda d: F.concat(d["text"], F.substring(
         F.col("text"), d["at"] + 1, F.length("text"))))
-    joined = docs.withColumn("__row", F.monotonically_increasing_id()).join(spans, "__row")
+    joined = number_rows(docs, "__row").join(spans, "__row")
     return joined.withColumn("text", F.when(F.size("__spans") > 0, clean).otherwise(F.col("text"))).drop("__row", "__spans")
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regrank.llm.common import whole_text
+from regrank.llm.common import number_rows, whole_text
 from regrank.session import ensure_checkpoint_dir
 from regrank.sources.tables import read_table
 
@@ -350,7 +350,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, k: int = ANCHOR) -> Da
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
+    numbered = number_rows(docs.select("doc_id", whole_text().alias("text")))
     found = numbered.mapInArrow(_anchor_rows(length, k), "hash long, row long, at int, first int, last int").checkpoint()
     twice = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     marks = (found.join(twice, "hash").groupBy("row")

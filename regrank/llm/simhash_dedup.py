@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regrank.llm.common import number_rows
 from regrank.operators.components import star_components
 from regrank.session import ensure_checkpoint_dir
 from regrank.sources.tables import read_table
@@ -175,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: in
     Of rows that repeat that doc_id one is kept; a group without any doc_id keeps one row.
     """
     at = "__row"
-    numbered = docs.withColumn(at, F.monotonically_increasing_id())
+    numbered = number_rows(docs, at)
     keyed = numbered.select(F.struct("doc_id", at).alias("doc_id"), "text")
     # the id is null-last and unique per row, so each group names exactly one row
     ordered = keyed.select(F.struct(F.col("doc_id.doc_id").isNull().alias("unnamed"), F.col("doc_id.doc_id").alias("id"),
