@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regrank.functions.text import CONGLOMERATE_MARKER
 from regrank.operators.components import connected_components
+from regrank.plans import gold, silver
 from regrank.sources.tables import read_table
 
 # Tables whose institution names are grouped.
@@ -46,6 +47,35 @@ def institution_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters_of(links)
 
 
+def yearly_totals(clusters: DataFrame, complaints: DataFrame, scores: DataFrame, irregularities: DataFrame) -> DataFrame:
+    """Complaints, mean score and upheld irregularities per entity and year, over all its names.
+
+    Each source is summed per name and year before names are joined to their
+    entity, so a name with very many rows costs one row.
+    """
+    key = ["instituicao_financeira", "ano"]
+
+    def measured(df: DataFrame, **columns: str) -> DataFrame:
+        values = {"reclamacoes": F.lit(None).cast("bigint"), "nota": F.lit(None).cast("decimal(10,6)"),
+                  "procedentes": F.lit(None).cast("bigint")} | {k: F.col(c) for k, c in columns.items()}
+        return df.select(*key, *[v.alias(k) for k, v in values.items()])
+    rows = (measured(complaints, reclamacoes="qtd_reclamacoes").unionByName(measured(scores, nota="nota_final"))
+            .unionByName(measured(irregularities, procedentes="qtd_procedentes")).where("instituicao_financeira IS NOT NULL"))
+    by_name = rows.groupBy(*key).agg(F.sum("reclamacoes").alias("reclamacoes"), F.sum("nota").alias("nota"),
+                                     F.count("nota").alias("notas"), F.sum("procedentes").alias("procedentes"))
+    return (by_name.join(clusters, "instituicao_financeira").groupBy("cluster_id", "ano")
+            .agg(F.count(F.lit(1)).alias("nomes"), F.sum("reclamacoes").alias("total_reclamacoes"),
+                 F.round(F.sum("nota") / F.nullif(F.sum("notas"), F.lit(0)), 2).cast("decimal(7,2)").alias("nota_final_media"),
+                 F.sum("procedentes").alias("total_procedentes_irregularidades")))
+
+
+def institution_entity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each institution over the years as one entity, whatever names the sources use for it."""
+    return yearly_totals(institution_name_clusters(spark, root),
+                         gold.complaint_measures(silver.silver_bank_complaints(spark, root)),
+                         silver.silver_ombudsman(spark, root), silver.silver_bank_irregularities(spark, root))
+
+
 # Consortium tables whose administrator names are grouped.
 ADMINISTRATOR_SOURCES = ("consortium_complaint_extracts", "consortium_irregularity_rows")
 

@@ -198,13 +198,14 @@ RISK_COLUMNS = (
 )
 
 
-def enrich_with_ombudsman(ranking: DataFrame, ombudsman: DataFrame) -> DataFrame:
+def enrich_with_ombudsman(ranking: DataFrame, ombudsman: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Left join of ranked complaints to the same quarter's ombudsman scores.
 
     The conglomerate marker is removed from the complaint name before
     matching.  Only quarterly scores join; unmatched rows keep NULL scores.
     No broadcast hint: both sides grow with the data, and adaptive execution
     switches to a broadcast join only when the measured side is small.
+    ``carry`` names further complaint columns to keep.
     """
     left = ranking.alias("l").withColumn("__match_name", strip_marker("instituicao_financeira"))
     right = (ombudsman.where(F.col("tipo_periodo") == "T")
@@ -227,7 +228,7 @@ def enrich_with_ombudsman(ranking: DataFrame, ombudsman: DataFrame) -> DataFrame
         "adesao_consumidor_gov",
         F.when(F.col("nota_ouvidoria").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("tem_dado_ouvidoria"),
         risk_tier("qtd_reclamacoes", "nota_ouvidoria").alias("classificacao_risco"),
-        "data_carga",
+        "data_carga", *carry,
     )
 
 
@@ -246,11 +247,11 @@ def complaint_ombudsman_risk(spark: SparkSession, root: str) -> DataFrame:
     return enrich_with_ombudsman(complaint_ranking(spark, root), quarterly_ombudsman(spark, root))
 
 
-def complaints_with_risk(spark: SparkSession, root: str) -> DataFrame:
+def complaints_with_risk(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """The same rows for reports that use no rank: ``ranking_reclamacoes`` is NULL and nothing is numbered."""
     measures = complaint_measures(silver.silver_bank_complaints(spark, root))
     return enrich_with_ombudsman(measures.withColumn("ranking_periodo", F.lit(None).cast("int")),
-                                 quarterly_ombudsman(spark, root))
+                                 quarterly_ombudsman(spark, root), carry)
 
 
 def compare_sources_by_year(bank_ranking: DataFrame, consortium_rank: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def tier_distribution(risk: DataFrame) -> DataFrame:
     agg = classified.groupBy("classificacao_risco").agg(
         F.count(F.lit(1)).alias("qtd"),
         F.sum("qtd_reclamacoes").alias("__s"), F.count("qtd_reclamacoes").alias("__n"),
-        exact_mean("nota_ouvidoria", 2, "decimal(14,2)").alias("media_nota_ouvidoria"))
+        exact_mean("nota_ouvidoria", 2, "decimal(7,2)").alias("media_nota_ouvidoria"))
     mean0 = F.when(F.col("__n") > 0, F.expr("(2 * CAST(__s AS DECIMAL(38,0)) + __n) div (2 * __n)"))
     return (agg.select("classificacao_risco", "qtd", mean0.cast("double").alias("media_reclamacoes"),
                        "media_nota_ouvidoria")

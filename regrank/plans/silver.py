@@ -178,14 +178,29 @@ def dedup_file_rows(raw: DataFrame, key: list[Column]) -> DataFrame:
     return latest_per_key(raw, key, order)
 
 
+# What identifies a row in each table of downloaded files, beside ``ano``: the
+# column whose first number is the period, then columns compared as written.
+FILE_KEYS = {
+    "bank_irregularity_rows": ("trimestre", "instituicao_financeira", "irregularidade"),
+    "consortium_irregularity_rows": ("semestre", "administradora_de_consorcio", "irregularidade"),
+    "conglomerate_complaint_rows": ("trimestre", "cnpj_if", "instituicao_financeira"),
+    "irregularity_catalog_rows": ("trimestre", "tipo", "irregularidade"),
+}
+
+
+def file_key(raw: DataFrame, table: str) -> list[Column]:
+    """Raw key of the rows of ``table``."""
+    period, *rest = FILE_KEYS[table]
+    return [F.col("ano"), first_digit_run(col_or_null(raw, period)), *map(F.col, rest)]
+
+
 def bank_irregularities_typed(raw: DataFrame) -> DataFrame:
     """Bank irregularity rows deduplicated on the raw key, then typed.
 
     ``qtd_procedentes`` merges the two published layouts (new name first);
     the other counts stay NULL where a layout lacks them.
     """
-    d = dedup_file_rows(raw, [F.col("ano"), first_digit_run("trimestre"), F.col("instituicao_financeira"),
-                              F.col("irregularidade")])
+    d = dedup_file_rows(raw, file_key(raw, "bank_irregularity_rows"))
     return d.select(
         trimmed("ano").cast("int").alias("ano"),
         first_digit_run("trimestre", "int").alias("trimestre"),
@@ -214,8 +229,7 @@ def silver_bank_irregularities(spark: SparkSession, root: str) -> DataFrame:
 
 def consortium_irregularities_typed(raw: DataFrame) -> DataFrame:
     """Consortium irregularity rows deduplicated on the raw key, then typed."""
-    d = dedup_file_rows(raw, [F.col("ano"), first_digit_run("semestre"),
-                              F.col("administradora_de_consorcio"), F.col("irregularidade")])
+    d = dedup_file_rows(raw, file_key(raw, "consortium_irregularity_rows"))
     return d.select(
         trimmed("ano").cast("int").alias("ano"),
         first_digit_run("semestre", "int").alias("semestre"),
@@ -238,8 +252,7 @@ def silver_consortium_irregularities(spark: SparkSession, root: str) -> DataFram
 
 def conglomerate_complaints_typed(raw: DataFrame) -> DataFrame:
     """Complaints by conglomerate member, deduplicated on the raw key, then typed."""
-    d = dedup_file_rows(raw, [F.col("ano"), first_digit_run("trimestre"), F.col("cnpj_if"),
-                              F.col("instituicao_financeira")])
+    d = dedup_file_rows(raw, file_key(raw, "conglomerate_complaint_rows"))
     return d.select(
         trimmed("ano").cast("int").alias("ano"),
         first_digit_run("trimestre", "int").alias("trimestre"),
@@ -270,8 +283,7 @@ def irregularity_catalog_typed(raw: DataFrame) -> DataFrame:
     The deduplication key is (ano, quarter number, tipo, irregularidade), as
     published: the half-year is not part of it.
     """
-    d = dedup_file_rows(raw, [F.col("ano"), first_digit_run(col_or_null(raw, "trimestre")),
-                              F.col("tipo"), F.col("irregularidade")])
+    d = dedup_file_rows(raw, file_key(raw, "irregularity_catalog_rows"))
     q = first_digit_run(col_or_null(d, "trimestre"), "int")
     h = first_digit_run(col_or_null(d, "semestre"), "int")
     out = d.select(

@@ -25,13 +25,15 @@ CATALOG_FEED = "catalogo_periodos"
 DATA_FEEDS = (BANK_FEED, OMBUDSMAN_FEED, CONSORTIUM_FEED)
 CSV_FEEDS = (BANK_FEED, CONSORTIUM_FEED)
 
-# Raw columns of the bank complaint feed (original layout).
+# Raw columns of the bank complaint feed; the last five are published from 2024 on.
 BANK_RAW_COLUMNS = (
     "ano", "trimestre", "categoria", "tipo", "cnpj_if", "instituicao_financeira", "indice",
     "quantidade_de_reclamacoes_reguladas_procedentes", "quantidade_de_reclamacoes_reguladas_outras",
     "quantidade_de_reclamacoes_nao_reguladas", "quantidade_total_de_reclamacoes",
     "quantidade_total_de_clientes_ccs_e_scr", "quantidade_de_clientes_ccs", "quantidade_de_clientes_scr",
-    "quantidade_de_clientes_fgc",
+    "quantidade_de_clientes_fgc", "quantidade_total_de_reclamacoes_respondidas",
+    "quantidade_de_reclamacoes_reguladas_procedentes_extrapoladas", "quantidade_de_reclamacoes_procedentes",
+    "quantidade_de_reclamacoes_procedentes_extrapoladas", "quantidade_total_de_reclamacoes_analisadas",
 )
 
 # Raw columns of the consortium complaint feed.
@@ -91,16 +93,21 @@ def bank_complaint_rows(responses: DataFrame, every_column: bool = False) -> Dat
                        F.col("__at").cast("timestamp").alias("data_carga"))
 
 
-def consortium_complaint_rows(responses: DataFrame, periods: DataFrame, every_column: bool = False) -> DataFrame:
-    """Raw consortium rows for the periods the catalogue offers to consortia.
+def consortium_bodies(responses: DataFrame, periods: DataFrame) -> DataFrame:
+    """Good consortium responses for the periods the catalogue offers to consortia.
 
     ``periods`` is :func:`consortium_periods` (text ``ano`` and ``periodo``).
     """
     wanted = periods.select(F.col("ano").cast("int").alias("__c_ano"),
                             F.col("periodo").cast("int").alias("__c_periodo")).distinct()
     bodies = ok_bodies(responses, CONSORTIUM_FEED)
-    bodies = bodies.join(wanted, (bodies["ano"] == wanted["__c_ano"])
-                         & (bodies["periodo"] == wanted["__c_periodo"]), "left_semi")
+    return bodies.join(wanted, (bodies["ano"] == wanted["__c_ano"])
+                       & (bodies["periodo"] == wanted["__c_periodo"]), "left_semi")
+
+
+def consortium_complaint_rows(responses: DataFrame, periods: DataFrame, every_column: bool = False) -> DataFrame:
+    """Raw rows of :func:`consortium_bodies`."""
+    bodies = consortium_bodies(responses, periods)
     columns = [*CONSORTIUM_RAW_COLUMNS, *(other_columns(bodies, "body", CONSORTIUM_RAW_COLUMNS) if every_column else ())]
     rows = explode_delimited(bodies, "body", columns,
                              keep=[F.col("ano").alias("__ano"), F.col("periodo").alias("__periodo"),

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from regrank.functions.text import first_digit_run
 from regrank.operators.dedup import latest_per_key, raw_tiebreak
+from regrank.sources.api import BANK_RAW_COLUMNS
 from regrank.sources.delimited import (decoded, explode_delimited, has_header, header_cells, line_count, normalized_name,
                                        other_columns)
 
@@ -49,6 +50,7 @@ BANK_IRREGULARITY_COLUMNS = (
     "ano", "trimestre", "categoria", "tipo", "cnpj_if", "instituicao_financeira", "irregularidade",
     "quantidade_de_reclamacoes_reguladas_procedentes", "quantidade_de_reclamacoes_reguladas_outras",
     "quantidade_de_reclamacoes_nao_reguladas", "quantidade_total_de_reclamacoes",
+    "quantidade_de_reclamacoes_procedentes", "quantidade_de_reclamacoes_reguladas_procedentes_extrapoladas",
 )
 CONSORTIUM_IRREGULARITY_COLUMNS = (
     "ano", "semestre", "cnpj_ac", "administradora_de_consorcio", "irregularidade",
@@ -61,15 +63,7 @@ CONGLOMERATE_COLUMNS = (
     "quantidade_de_reclamacoes_procedentes_extrapoladas", "quantidade_total_de_reclamacoes_analisadas",
 )
 CATALOG_COLUMNS = ("ano", "trimestre", "tipo", "irregularidade", "aplicacao")
-BANK_COMPLAINT_FILE_COLUMNS = (
-    "ano", "trimestre", "categoria", "tipo", "cnpj_if", "instituicao_financeira", "indice",
-    "quantidade_de_reclamacoes_reguladas_procedentes", "quantidade_de_reclamacoes_reguladas_outras",
-    "quantidade_de_reclamacoes_nao_reguladas", "quantidade_total_de_reclamacoes",
-    "quantidade_total_de_clientes_ccs_e_scr", "quantidade_de_clientes_ccs", "quantidade_de_clientes_scr",
-    "quantidade_de_clientes_fgc", "quantidade_total_de_reclamacoes_respondidas",
-    "quantidade_de_reclamacoes_reguladas_procedentes_extrapoladas", "quantidade_de_reclamacoes_procedentes",
-    "quantidade_de_reclamacoes_procedentes_extrapoladas", "quantidade_total_de_reclamacoes_analisadas",
-)
+BANK_COMPLAINT_FILE_COLUMNS = BANK_RAW_COLUMNS
 CONSORTIUM_COMPLAINT_FILE_COLUMNS = (
     "ano", "semestre", "cnpj_ac", "administradora_de_consorcio", "indice",
     "quantidade_de_reclamacoes_reguladas_procedentes", "quantidade_de_reclamacoes_reguladas_outras",
