@@ -1,13 +1,18 @@
 """Merging new raw bank complaint rows into the stored typed table.
 
-The typed table is stored as Parquet partitioned by ``ano`` and
-``trimestre``.  A merge rewrites only the quarters its batch touches
-(dynamic partition overwrite), so a batch for one period rewrites one
-quarter, keeping per business key the row with the latest load time and,
-on ties, the greatest raw values.  Each stored row carries the ordering
-values of its raw source row (``_ordem``), so later merges compare new rows
-with old ones exactly as a full rebuild would.  Merging the same batch again
-changes nothing.
+The typed table is a folder of Parquet rows partitioned by ``ano``,
+``trimestre`` and version, beside a list of each quarter's current version.
+A merge reads the quarters its batch touches, writes new versions of them,
+keeping per business key the row with the latest load time and, on ties, the
+greatest raw values, and then adds one file to the list.  That file switches
+all its quarters at once: a merge that stops before leaves the table as it
+was, and what it wrote is never read.  Replaced versions stay on disk; a folder
+whose version the list no longer names as current can be removed when no query
+reads it.
+
+Each stored row carries the ordering values of its raw source row
+(``_ordem``), so later merges compare new rows with old ones exactly as a full
+rebuild would.  Merging the same batch again changes no row.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from regrank.sources.tables import read_table
 ORDER_COL = "_ordem"
 KEY = ("ano", "trimestre", "instituicao_financeira")
 PARTITIONS = ("ano", "trimestre")
+# Folders of a stored table: its rows, and the list of current versions.
+ROWS, VERSIONS = "linhas", "versoes"
 
 
 def typed_with_order(raw: DataFrame) -> DataFrame:
@@ -50,32 +57,48 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _current_versions(spark: SparkSession, table_path: str) -> dict[tuple, tuple[int, str]]:
+    """(number of the merge, version) by quarter; there are four quarters a year, however large the table."""
+    log = _read_or_none(spark, f"{table_path}/{VERSIONS}")
+    if log is None:
+        return {}
+    latest = log.groupBy(*PARTITIONS).agg(F.max(F.struct("numero", "versao")).alias("m"))
+    return {(r.ano, r.trimestre): (r.m.numero, r.m.versao) for r in latest.collect()}
+
+
+def _rows_at(spark: SparkSession, table_path: str, versions: dict[tuple, tuple[int, str]]) -> DataFrame:
+    """Stored rows of the given quarter versions; only their folders are read."""
+    wanted = [F.col("ano").eqNullSafe(F.lit(year)) & F.col("trimestre").eqNullSafe(F.lit(quarter)) & (F.col("versao") == version)
+              for (year, quarter), (_, version) in versions.items()]
+    return spark.read.parquet(f"{table_path}/{ROWS}").where(reduce(Column.__or__, wanted, F.lit(False))).drop("versao")
+
+
 def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> None:
     """Upserts a batch of raw bank complaint rows into the typed table at ``table_path``.
 
-    Only the quarters present in the batch are read and rewritten.
-    The merged partitions are checkpointed before the write, so the write
-    never reads the files it replaces.
+    Only the quarters present in the batch are read and written anew.  One
+    merge runs at a time.
     """
     ensure_checkpoint_dir(spark)
-    incoming = typed_with_order(raw_batch)
-    current = _read_or_none(spark, table_path)
-    if current is not None:
-        # a list of quarters (a few per year of data) prunes the folders that are read
-        touched = [F.col("ano").eqNullSafe(F.lit(r.ano)) & F.col("trimestre").eqNullSafe(F.lit(r.trimestre))
-                   for r in incoming.select("ano", "trimestre").distinct().collect()]
-        old = current.where(reduce(Column.__or__, touched, F.lit(False)))
-        both = incoming.unionByName(old.select(*incoming.columns))
-    else:
-        both = incoming
-    merged = latest_per_key(both, [F.col(k) for k in KEY], [F.col(ORDER_COL)]).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(table_path))
+    incoming = typed_with_order(raw_batch).checkpoint()
+    touched = [(r.ano, r.trimestre) for r in incoming.select(*PARTITIONS).distinct().collect()]
+    current = _current_versions(spark, table_path)
+    known = {q: current[q] for q in touched if q in current}
+    both = incoming
+    if known:
+        both = incoming.unionByName(_rows_at(spark, table_path, known).select(*incoming.columns))
+    merged = latest_per_key(both, [F.col(k) for k in KEY], [F.col(ORDER_COL)])
+    version = f"v{uuid.uuid4().hex}"
+    (merged.withColumn("versao", F.lit(version)).write.mode("append")
+     .partitionBy(*PARTITIONS, "versao").parquet(f"{table_path}/{ROWS}"))
+    number = max((n for n, _ in current.values()), default=0) + 1
+    switch = spark.createDataFrame([(*q, number, version) for q in touched], "ano int, trimestre int, numero long, versao string")
+    switch.coalesce(1).write.mode("append").parquet(f"{table_path}/{VERSIONS}")
 
 
 def read_complaints(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored typed table in its usual column order (ordering values dropped)."""
-    df = spark.read.parquet(table_path)
+    df = _rows_at(spark, table_path, _current_versions(spark, table_path))
     cols = [c for c in type_bank_complaints_columns() if c in df.columns]
     return df.select(*cols)
 

@@ -109,6 +109,22 @@ def test_merged_loads_equal_the_table_built_at_once(spark, odd, cutoff):
     assert _rows(upsert.silver_complaints_upsert(spark, odd, cutoff).select(*whole.columns)) == _rows(whole)
 
 
+def test_an_interrupted_merge_changes_nothing(spark, odd, tmp_path, monkeypatch):
+    raw, table = read_table(spark, odd, "bank_complaint_extracts"), str(tmp_path)
+    upsert.merge_complaints(spark, table, raw.where("trimestre LIKE '1%'"))
+    before = _rows(upsert.read_complaints(spark, table))
+    with monkeypatch.context() as m:
+        (tmp_path / "blocked").write_text("")
+        m.setattr(upsert, "VERSIONS", "blocked/x")  # below a file nothing can be written, so the merge stops before its switch
+        with pytest.raises(Exception):
+            upsert.merge_complaints(spark, table, raw)
+    assert len({f.name for f in (tmp_path / upsert.ROWS).rglob("versao=*")}) == 2
+    assert before and _rows(upsert.read_complaints(spark, table)) == before
+    upsert.merge_complaints(spark, table, raw)
+    whole = silver.silver_bank_complaints(spark, odd)
+    assert _rows(upsert.read_complaints(spark, table).select(*whole.columns)) == _rows(whole)
+
+
 # --- risk reports -------------------------------------------------------------
 
 
