@@ -199,19 +199,20 @@ def consortium_periods(responses: DataFrame, kind: str = CONSORTIUM_CATALOG_TYPE
 # --- fetch diagnostics ---------------------------------------------------------
 
 
-def records_per_response(responses: DataFrame, feeds: Sequence[str] = DATA_FEEDS) -> DataFrame:
-    """Records each data-feed response yielded: data lines (CSV) or value elements (JSON).
-
-    Only status-200 responses yield records.
-    """
-    data = responses.where(F.col("feed").isin(*feeds))
+def record_count() -> Column:
+    """Records in a response row: data lines (CSV) or value elements (JSON); 0 unless its status is 200."""
     ok = F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("body").isNotNull()
     json_n = F.coalesce(F.size(_json("body", _OMBUDSMAN_SCHEMA).getField("value")).cast("bigint"), F.lit(0))
     csv_n = line_count(decoded("body"))
     n = F.when(~ok, F.lit(0)).when(F.col("feed") == OMBUDSMAN_FEED, json_n) \
          .otherwise(F.coalesce(csv_n, F.lit(0)))
-    return data.select("request_id", "feed", "ano", "periodo", "tipo_periodo", "status",
-                       F.greatest(n, F.lit(0)).cast("bigint").alias("registros"))
+    return F.greatest(n, F.lit(0)).cast("bigint")
+
+
+def records_per_response(responses: DataFrame, feeds: Sequence[str] = DATA_FEEDS) -> DataFrame:
+    """Records that each data-feed response yielded, as :func:`record_count` counts them."""
+    return responses.where(F.col("feed").isin(*feeds)).select(
+        "request_id", "feed", "ano", "periodo", "tipo_periodo", "status", record_count().alias("registros"))
 
 
 def extraction_summary_of(responses: DataFrame) -> DataFrame:

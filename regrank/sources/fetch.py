@@ -75,11 +75,12 @@ def manifest_of(periods: DataFrame, feed: str, period_type: str | None, url_temp
 
 
 def fetch(manifest: DataFrame, transport: Transport = http_get, timeout: float = 30.0,
-          first_request_id: int | None = None) -> DataFrame:
-    """Performs every request of the manifest on the executors; one log row each.
+          first_request_id: int | None = None, tries: int = 1) -> DataFrame:
+    """Performs every request of the manifest on the executors, up to ``tries`` times until it succeeds.
 
-    ``request_id`` is ``first_request_id`` plus a unique id per manifest row; by
-    default it is a hash of that id and of the run, so it differs between runs.
+    Each try is one log row.  ``request_id`` is ``first_request_id`` plus a
+    unique id per try; by default it is a hash of the manifest row and of the
+    run, plus the number of the try, so it differs between runs.
     Transport exceptions (timeouts, refused connections) become rows with a
     NULL status and the error text.  Every action on the returned frame
     sends the requests again, so write it once (see :func:`fetch_into_log`)
@@ -87,22 +88,24 @@ def fetch(manifest: DataFrame, transport: Transport = http_get, timeout: float =
     Spark, so a lost executor does not duplicate log rows.
     """
     row = F.monotonically_increasing_id()
-    request = (F.xxhash64(F.lit(uuid.uuid4().hex), row).bitwiseAND((1 << 63) - 1) if first_request_id is None
-               else row + F.lit(first_request_id))
+    request = (F.xxhash64(F.lit(uuid.uuid4().hex), row).bitwiseAND((1 << 62) - 1) if first_request_id is None
+               else row * tries + F.lit(first_request_id))
     numbered = manifest.withColumn("request_id", request)
 
     def run(batches):
         for pdf in batches:
-            for rec in pdf.itertuples(index=False):
+            for rec, n in ((rec, n) for rec in pdf.itertuples(index=False) for n in range(tries)):
+                if n and status in (200, 204):
+                    continue
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, body = transport(rec.url, timeout)
                     error = None if status in (200, 204) else f"HTTP {status}"
                 except Exception as exc:  # a failed request is recorded, not raised
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                row = {"request_id": rec.request_id, "feed": rec.feed, "ano": rec.ano,
-                             "periodo": rec.periodo, "tipo_periodo": rec.tipo_periodo, "url": rec.url,
-                             "status": status, "error": error, "body": body, "requested_at": at}
+                row = {"request_id": rec.request_id + n, "feed": rec.feed, "ano": rec.ano,
+                       "periodo": rec.periodo, "tipo_periodo": rec.tipo_periodo, "url": rec.url,
+                       "status": status, "error": error, "body": body, "requested_at": at}
                 # one response at a time, so that bodies don't pile up
                 yield pd.DataFrame([row], columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
