@@ -338,6 +338,19 @@ def _cut_rows(length: int):
     return run
 
 
+def _repeated_anchors(found: DataFrame) -> DataFrame:
+    """The rows whose hash occurs more than once.
+
+    A hash that holds over a thousandth of all rows needs no join to be
+    known as repeated, and would put all its rows into one task.  There are
+    fewer than a thousand such hashes, so they are listed; the rest are joined.
+    """
+    counts = found.groupBy("hash").agg(F.count("*").alias("n"))
+    often = F.col("hash").isin([r.hash for r in counts.where(
+        (F.col("n") > 1) & (F.col("n") > found.count() / 1000)).select("hash").collect()])
+    return found.where(often).unionByName(found.where(~often).join(counts.where("n > 1").select("hash"), "hash"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, k: int = ANCHOR) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) per row of ``docs`` (doc_id, text).
 
@@ -352,8 +365,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, k: int = ANCHOR) -> Da
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = number_rows(docs.select("doc_id", whole_text().alias("text")))
     found = numbered.mapInArrow(_anchor_rows(length, k), "hash long, row long, at int, first int, last int").checkpoint()
-    twice = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    marks = (found.join(twice, "hash").groupBy("row")
+    marks = (_repeated_anchors(found).groupBy("row")
              .agg(F.collect_list(F.struct("hash", "at", "first", "last")).alias("marks")))
     # all columns are kept up to each reader, so that one exchange of the texts serves the three of them
     rows = numbered.repartition(parts, "row")
