@@ -9,6 +9,7 @@ sentences, so a complete licence wins over the single sentences it is made of.
 from __future__ import annotations
 
 import re
+from string import digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from regrank.sources.tables import read_table
 
 # Known sentences: identifier, and a pattern of the whole normalised sentence
-# (small letters and digits, single blanks).  {v} captures a version.
+# (small letters and digits, single blanks).  {under} stands for "licensed under
+# the terms of the" and its shorter forms, {v} captures a version, {kind} the
+# conditions of a Creative Commons licence.
 SENTENCES = {
-    "gpl": r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the )?gnu general public license( gpl)?( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
-    "lgpl": r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the )?gnu (lesser|library) general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
-    "agpl": r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the )?gnu affero general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
+    "gpl": r"{under}gnu general public license( gpl)?( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
+    "lgpl": r"{under}gnu (lesser|library) general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
+    "agpl": r"{under}gnu affero general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
     "gpl_free": r"(this .* is|you can) (free software )?(you can )?redistribute (it )?and or modify it under the terms of the gnu general public license as published by the free software foundation either version {v} of the license or at your option any later version",
-    "apache": r"(this .* )?(licensed|distributed|released|available) under the apache license( version {v})?( the license)?",
+    "apache": r"{under}apache license( version {v})?( the license)?",
     "apache_limit": r"you may not use this file except in compliance with the license",
     "mozilla": r"this source code form is subject to the terms of the mozilla public license v ?{v}",
-    "mit_name": r"(this .* )?(licensed|distributed|released|available) under the (terms of the )?mit license",
+    "mit_name": r"{under}mit license",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*",
     "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "isc_grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
@@ -34,7 +37,9 @@ SENTENCES = {
     "bsd_binary": r"(\d )?redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer .*",
     "bsd_names": r"(\d )?neither the name .* may be used to endorse or promote products derived from this software without specific prior written permission",
     "as_is": r"(the|this) software is provided .*as is.* warranty .*",
-    "cc": r"(this .* )?(licensed|distributed|released|available) under (a |the )?creative commons attribution( {kind})?( {v})?( international| unported)?( license)?",
+    "cc": r"{under}(creative commons|(creative commons )?cc) (attribution|by)( {kind})?( international| public| license)*( (version |v ?)?{v})?"
+          r"( international| unported| generic| public| license)*( cc by( {kind})?( {v})?)?( international| license)*"
+          r"( https? creativecommons org licenses .*)?( (which|that) permits .*)?",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "rights": r"(copyright .*)?all rights reserved( copyright)?",
 }
@@ -58,16 +63,20 @@ RULES = (
 # Every known sentence has one of these; a text without any is not cut up.
 STEMS = ("licen", "permi", "redistrib", "warrant", "unencumbered", "rights reserved")
 
-_KINDS = {"noncommercial": "-NC", "sharealike": "-SA", "noderivatives": "-ND",
-          "noncommercial sharealike": "-NC-SA", "noncommercial noderivatives": "-NC-ND"}
+_UNDER = r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the |an? )?"
+_KINDS = {"-NC": "nc|non ?commercial", "-SA": "sa|share ?alike", "-ND": "nd|no ?deriv(?:ative)?s"}
 _ENDS = re.compile(r"(?:[.;:!?](?=\s|$)|\n\s*(?:\n|(?=\d[.)] )))\s*")
 _SEPARATORS = re.compile(r"[^a-z0-9.]+|\.(?!\d)|(?<!\d)\.")
 
 
 def _known() -> list[tuple[str, re.Pattern]]:
-    kinds = "|".join(sorted(_KINDS, key=len, reverse=True))
-    return [(name, re.compile(p.replace("{v}", r"(?P<v>\d+(?:\.\d+)*)").replace("{kind}", f"(?P<kind>{kinds})")))
-            for name, p in SENTENCES.items()]
+    kind = f"(?:{'|'.join(_KINDS.values())})"
+    parts = {"v": r"\d+(?:\.\d+)*", "kind": f"{kind}(?: {kind})*"}
+
+    def group(m: re.Match) -> str:
+        # a pattern may capture the same thing at several places, so names carry the place
+        return f"(?P<{m[1]}{m.start()}>{parts[m[1]]})"
+    return [(name, re.compile(re.sub(r"\{(v|kind)\}", group, p.replace("{under}", _UNDER)))) for name, p in SENTENCES.items()]
 
 
 def sentence_ids(text: str, known=None) -> list[tuple[str, dict]]:
@@ -83,7 +92,7 @@ def sentence_ids(text: str, known=None) -> list[tuple[str, dict]]:
         plain = _SEPARATORS.sub(" ", sentence.lower()).strip()
         for name, pattern in known:
             if m := pattern.fullmatch(plain):
-                found.append((name, {k: v for k, v in m.groupdict().items() if v}))
+                found.append((name, {k.rstrip(digits): v for k, v in m.groupdict().items() if v}))
                 return True
         return False
 
@@ -108,7 +117,8 @@ def match_rules(ids: list[tuple[str, dict]]) -> list[str]:
                     break
             else:
                 caught = {k: v for _, c in ids[at:end] for k, v in c.items()}
-                name = licence.replace("{kind}", _KINDS.get(caught.get("kind"), ""))
+                kind = "".join(k for k, p in _KINDS.items() if re.search(rf"\b(?:{p})\b", caught.get("kind", "")))
+                name = licence.replace("{kind}", kind)
                 found.append(name.replace("{v}", caught["v"]) if "v" in caught else name.replace("-{v}", ""))
                 at = end
                 break
