@@ -60,13 +60,17 @@ RULES = (
     ("CC-BY{kind}-{v}", "cc"),
     ("Unlicense", "unlicense"),
 )
-# Every known sentence has one of these; a text without any is not cut up.
-STEMS = ("licen", "permi", "redistrib", "warrant", "unencumbered", "rights reserved")
+# Every known sentence has one of these or the short Creative Commons name; a text
+# without any is not cut up.  They are parts of single words, as any blanks and
+# signs may stand between words.
+STEMS = ("licen", "permi", "redistrib", "warrant", "unencumbered", "reserved", "commons")
+_SHORT_NAME = re.compile(r"cc[^a-z0-9]+(?:by|attribution)")
 
 _UNDER = r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the |an? )?"
 _KINDS = {"-NC": "nc|non ?commercial", "-SA": "sa|share ?alike", "-ND": "nd|no ?deriv(?:ative)?s"}
-_ENDS = re.compile(r"(?:[.;:!?](?=\s|$)|\n\s*(?:\n|(?=\d[.)] )))\s*")
-_SEPARATORS = re.compile(r"[^a-z0-9.]+|\.(?!\d)|(?<!\d)\.")
+# The full stop of "v. 2.0" ends no sentence.
+_ENDS = re.compile(r"(?:(?<!\b[vV])[.;:!?](?=\s|$)|\n\s*(?:\n|(?=\d[.)] )))\s*")
+_SEPARATORS = re.compile(r"(?:[^a-z0-9.]|\.(?!\d)|(?<!\d)\.)+")
 
 
 def _known() -> list[tuple[str, re.Pattern]]:
@@ -79,6 +83,12 @@ def _known() -> list[tuple[str, re.Pattern]]:
     return [(name, re.compile(re.sub(r"\{(v|kind)\}", group, p.replace("{under}", _UNDER)))) for name, p in SENTENCES.items()]
 
 
+def may_hold_licence(text: str) -> bool:
+    """False only where no known sentence can be in the text."""
+    small = text.lower()
+    return any(s in small for s in STEMS) or _SHORT_NAME.search(small) is not None
+
+
 def sentence_ids(text: str, known=None) -> list[tuple[str, dict]]:
     """Known licence sentences of the text, in order, with what they captured.
 
@@ -97,8 +107,7 @@ def sentence_ids(text: str, known=None) -> list[tuple[str, dict]]:
         return False
 
     for sentence in _ENDS.split(text):
-        small = sentence.lower()
-        if any(s in small for s in STEMS) and not look_up(sentence) and "\n" in sentence:
+        if may_hold_licence(sentence) and not look_up(sentence) and "\n" in sentence:
             for line in sentence.split("\n"):
                 look_up(line)
     return found
@@ -129,8 +138,7 @@ def match_rules(ids: list[tuple[str, dict]]) -> list[str]:
 
 def licences_of(text: str | None, known=None) -> tuple[list[str], list[str]]:
     """(licences, identifiers of known sentences) of a text; a null text has neither."""
-    small = (text or "").lower()
-    if not any(s in small for s in STEMS):
+    if not text or not may_hold_licence(text):
         return [], []
     ids = sentence_ids(text, known)
     return match_rules(ids), [name for name, _ in ids]
