@@ -18,13 +18,17 @@ from regrank.sources.tables import read_table
 
 # Known sentences: identifier, and a pattern of the whole normalised sentence
 # (small letters and digits, single blanks).  {under} stands for "licensed under
-# the terms of the" and its shorter forms, {v} captures a version, {kind} the
+# the terms of the" and its shorter forms, {free} and {published} for the two ends
+# of the notice that GNU programs carry in their files, {v} captures a version, {kind} the
 # conditions of a Creative Commons licence.
 SENTENCES = {
     "gpl": r"{under}gnu general public license( gpl)?( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
     "lgpl": r"{under}gnu (lesser|library) general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
     "agpl": r"{under}gnu affero general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
-    "gpl_free": r"(this .* is|you can) (free software )?(you can )?redistribute (it )?and or modify it under the terms of the gnu general public license as published by the free software foundation either version {v} of the license or at your option any later version",
+    "gpl_free": r"{free}gnu general public license{published}",
+    "lgpl_free": r"{free}gnu (lesser|library) general public license{published}",
+    "agpl_free": r"{free}gnu affero general public license{published}",
+    "gnu_version": r"(either )?version {v} of the license( only)?( or at your option any later version)?",
     "apache": r"{under}apache license( version {v})?( the license)?",
     "apache_limit": r"you may not use this file except in compliance with the license",
     "mozilla": r"this source code form is subject to the terms of the mozilla public license v ?{v}",
@@ -53,7 +57,9 @@ RULES = (
     ("ISC", "isc_grant as_is?"),
     ("Apache-{v}", "apache apache_limit?"),
     ("MPL-{v}", "mozilla"),
-    ("GPL-{v}", "gpl_free"),
+    ("AGPL-{v}", "agpl_free gnu_version?"),
+    ("LGPL-{v}", "lgpl_free gnu_version?"),
+    ("GPL-{v}", "gpl_free gnu_version?"),
     ("AGPL-{v}", "agpl"),
     ("LGPL-{v}", "lgpl"),
     ("GPL-{v}", "gpl"),
@@ -66,7 +72,12 @@ RULES = (
 STEMS = ("licen", "permi", "redistrib", "warrant", "unencumbered", "reserved", "commons")
 _SHORT_NAME = re.compile(r"cc[^a-z0-9]+(?:by|attribution)")
 
-_UNDER = r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the |an? )?"
+_PHRASES = {
+    "{under}": r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the |an? )?",
+    "{free}": r"(.* is free software )?(you (can|may) )?redistribute (it )?and or modify (it )?under the terms of (version {v} of )?the ",
+    "{published}": r"( (version |v ?)?{v})?( only)? as published by the free software foundation( inc)?"
+                   r"( (either )?version {v}( of the license)?( only)?( or at your option any later version)?)?",
+}
 _KINDS = {"-NC": "nc|non ?commercial", "-SA": "sa|share ?alike", "-ND": "nd|no ?deriv(?:ative)?s"}
 # The full stop of "v. 2.0" ends no sentence.
 _ENDS = re.compile(r"(?:(?<!\b[vV])[.;:!?](?=\s|$)|\n\s*(?:\n|(?=\d[.)] )))\s*")
@@ -80,7 +91,12 @@ def _known() -> list[tuple[str, re.Pattern]]:
     def group(m: re.Match) -> str:
         # a pattern may capture the same thing at several places, so names carry the place
         return f"(?P<{m[1]}{m.start()}>{parts[m[1]]})"
-    return [(name, re.compile(re.sub(r"\{(v|kind)\}", group, p.replace("{under}", _UNDER)))) for name, p in SENTENCES.items()]
+
+    def whole(pattern: str) -> str:
+        for sign, phrase in _PHRASES.items():
+            pattern = pattern.replace(sign, phrase)
+        return re.sub(r"\{(v|kind)\}", group, pattern)
+    return [(name, re.compile(whole(p))) for name, p in SENTENCES.items()]
 
 
 def may_hold_licence(text: str) -> bool:
