@@ -1,16 +1,20 @@
 """Personal data, and the words around it that give it away.
 
 Addresses and numbers are found by their form.  Each one is then an entity to
-protect, and a word that keeps turning up beside it tells a reader who or what
-it was, even when the entity itself is gone.  How much a word reveals is
+protect, and a word that keeps turning up in its texts tells a reader who or
+what it was, even when the entity itself is gone.  How much a word reveals is
 measured over the corpus: the pointwise mutual information of word and entity
 as a share of the entity's own information.  1 means that the word occurs only
-there.  Words above one threshold are to be generalised, above the next removed.
+in texts with the entity.  The share is weighed by the evidence: the chance
+that no word of the corpus would keep to the entity's texts as well by accident.
+Words above one threshold are to be generalised, above the next removed.
 Everything is an expression on DataFrames.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +31,12 @@ CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-TERM = r"\p{L}{4,}"
-# Characters on either side of an entity in which words count as beside it.
+# Words of three letters or more, shorter ones with a capital (Li, Ng) or in a script without capitals.
+TERM = r"\p{L}{3,}|\p{Lu}\p{L}|\p{Lo}+"
+# Characters on either side of an entity, and words on either side of a word,
+# that tell different texts from edited copies of one.
 REACH = 48
-# Different surroundings in which a word must stand beside an entity before its
-# share is believed; copies of a text count once.
-SUPPORT = 3
+WORDS_AROUND = 4
 GENERALISE_AT = 0.9
 REMOVE_AT = 0.97
 
@@ -86,70 +90,90 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(emails, numbers))
 
 
-def _words_beside(text: Column, spans: Column) -> Column:
-    """Array of (entity, term, around, start, end): whole words within reach of each span, outside all spans."""
-    def beside(s: Column) -> Column:
-        entity = F.xxhash64(s["kind"], F.when(s["kind"] == 0, F.lower(s["value"]))
-                            .otherwise(F.regexp_replace(s["value"], r"[^0-9.]|\.$", "")))
+def _words(text: Column) -> Column:
+    """The words of a text in small letters, without those inside e-mail addresses."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " @ ")).otherwise(text)
+    return F.transform(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)), F.lower)
+
+
+def _entities(text: Column, spans: Column) -> Column:
+    """Array of (entity, name, beside): each span's entity, the name in an e-mail address, and a hash of the text beside it."""
+    def entity(s: Column) -> Column:
+        value = F.when(s["kind"] == 0, F.lower(s["value"])).otherwise(F.regexp_replace(s["value"], r"[^0-9.]|\.$", ""))
         first = F.greatest(s["start"] - REACH, F.lit(0))
-        around = F.substring(text, first + 1, s["end"] + REACH - first)
-        # a word that touches the window's edge may be cut off
-        whole = let(around, lambda a: F.filter(match_places(a, TERM), lambda t: (
-            ((t["start"] > 0) | (first == 0)) & ((t["end"] < F.length(a)) | (F.length(a) < s["end"] + REACH - first)))))
-        outside = F.filter(whole, lambda t: ~F.exists(
-            spans, lambda o: (o["start"] < t["end"] + first) & (t["start"] + first < o["end"])))
-        return F.transform(outside, lambda t: F.struct(
-            entity.alias("entity"), F.lower(t["value"]).alias("term"), F.xxhash64(around).alias("around"),
-            (t["start"] + first).alias("start"), (t["end"] + first).alias("end")))
-    return F.flatten(F.transform(spans, beside))
+        return F.struct(F.xxhash64(s["kind"], value).alias("entity"),
+                        F.when(s["kind"] == 0, F.substring_index(value, "@", 1)).otherwise("").alias("name"),
+                        F.xxhash64(F.substring(text, first + 1, s["end"] + REACH - first)).alias("beside"))
+    return F.transform(spans, entity)
 
 
-def revealing_words(near: DataFrame, entities: DataFrame, words: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) for words that reveal an entity by ``GENERALISE_AT`` or more.
+def revealing_words(held: DataFrame, counts: DataFrame, n_rows: int) -> DataFrame:
+    """(row, term, disclosure) for the words of each text that reveal one of its entities by ``GENERALISE_AT`` or more.
 
-    ``near`` has one row (entity, term, around) per word beside an entity,
-    ``entities`` one row (entity) per occurrence, ``words`` one row (term) per
-    word of the corpus.
+    ``held`` has the texts with entities (row, text, base), ``counts`` the number
+    of texts with each word of the corpus (term, n_term), ``n_rows`` that of all texts.
     """
-    counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    pairs = (near.groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("surroundings"))
-             .where(F.col("surroundings") >= SUPPORT))
-    held = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    known = pairs.join(held, "entity").join(counts, "term").checkpoint()
-    total = F.lit(float(words.count()))
-    both = F.least("n_both", "n_entity")
-    shared = F.log(both * total / (F.col("n_entity") * F.col("n_term")))
-    return (known.withColumn("disclosure", F.least(shared / F.log(total / F.col("n_entity")), F.lit(1.0)))
-            .where(F.col("disclosure") >= GENERALISE_AT).select("entity", "term", "disclosure"))
+    n_terms, n_words = counts.agg(F.count("*"), F.coalesce(F.sum("n_term"), F.lit(1))).first()
+    total = F.lit(n_rows + 1.0)
+    found = (held.select("row", F.size(F.array_distinct(_words(F.col("text")))).alias("size"),
+                         F.explode(_entities(F.col("text"), F.col("base"))).alias("e"))
+             .groupBy("row", "e.entity").agg(F.min("e.name").alias("name"), F.min("e.beside").alias("beside"), F.max("size").alias("size")))
+    # share: how much of all words the entity's texts hold, so how likely a word is there by accident
+    entities = found.groupBy("entity").agg(F.count("*").alias("n_entity"), (F.sum("size") / n_words).alias("share"))
+    around = held.select("row", _words(F.col("text")).alias("w")).select("row", F.explode(F.transform("w", lambda t, i: F.struct(
+        t.alias("term"), F.xxhash64(F.slice("w", F.greatest(i + 1 - WORDS_AROUND, F.lit(1)), F.lit(2 * WORDS_AROUND + 1))).alias("around")))).alias("t"))
+    terms = around.groupBy("row", "t.term").agg(F.min("t.around").alias("around")).join(counts, "term")
+    named = F.array_contains(F.split("name", r"[^\p{L}]+"), F.col("term")) | ((F.length("term") > 3) & F.contains("name", "term"))
+    # pairs that cannot reach the threshold, however often they meet, are left out early
+    able = ((F.col("n_term") <= F.col("n_entity") * F.pow(total / F.col("n_entity"), F.lit(1 - GENERALISE_AT)) + 1e-6)
+            & (named | (n_terms * F.pow("share", F.least("n_term", "n_entity")) <= -math.log(GENERALISE_AT))))
+    pairs = (found.join(entities, "entity").join(terms, "row").where(able)
+             .select("row", "entity", "term", "beside", "around", "n_entity", "n_term", "share", named.alias("named")).checkpoint())
+    # copies of a text, even edited ones, are one piece of evidence: texts count by how evenly they spread over surroundings
+    met = (pairs.groupBy("entity", "term", "around", "beside").agg(
+               F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("n_entity", "n_term", "share", "named")])
+           .groupBy("entity", "term", "around").agg(
+               F.sum("n").alias("n"), F.min("beside").alias("beside"), *[F.first(c).alias(c) for c in ("n_entity", "n_term", "share", "named")])
+           .groupBy("entity", "term").agg(
+               F.sum("n").alias("n_both"), (F.pow(F.sum("n"), F.lit(2)) / F.sum(F.col("n") * F.col("n"))).alias("spread"),
+               F.count_distinct("beside").alias("places"), *[F.first(c).alias(c) for c in ("n_entity", "n_term", "share", "named")]))
+    kept = F.col("n_both") / F.col("n_term")
+    evidence = F.least("spread", "places")
+    accidents = (n_terms * F.pow(F.col("share") / kept, evidence)
+                 * F.pow((1 - F.least("share", F.lit(1.0))) / F.greatest(1 - kept, F.lit(1e-9)), evidence * (1 - kept) / kept))
+    told = F.log(kept * total / F.col("n_entity")) / F.log(total / F.col("n_entity"))
+    revealing = (met.withColumn("disclosure", told * F.when(F.col("named"), 1.0).otherwise(F.exp(-accidents)))
+                 .where(F.col("disclosure") >= GENERALISE_AT).select("entity", "term", "disclosure"))
+    return pairs.select("row", "entity", "term").join(revealing, ["entity", "term"]).groupBy("row", "term").agg(
+        F.max("disclosure").alias("disclosure"))
 
 
 def find_private(docs: DataFrame) -> DataFrame:
     """(doc_id, row, base, terms) per row of ``docs`` (doc_id, text).
 
     ``base`` holds the personal data as in :func:`personal_data`, ``terms``
-    the revealing words beside it, as (start, kind, end, value) with the
+    the words that reveal it, as (start, kind, end, value) with the
     measure to take, ``generalise`` or ``remove``, as value.  Null and empty
     texts have neither.  ``row`` numbers the rows as :func:`number_rows` does.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = number_rows(docs.select("doc_id", whole_text().alias("text")))
     found = texts.withColumn("base", personal_data(F.col("text")))
-    base = found.select("doc_id", "row", "base", F.when(F.size("base") > 0, _words_beside(F.col("text"), F.col("base")))
-                        .alias("near")).checkpoint()
-    near = base.select("row", F.explode("near").alias("w")).select("row", "w.*")
-    entity = F.xxhash64("s.kind", F.when(F.col("s.kind") == 0, F.lower("s.value"))
-                        .otherwise(F.regexp_replace("s.value", r"[^0-9.]|\.$", "")))
-    entities = base.select(F.explode("base").alias("s")).select(entity.alias("entity"))
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    revealing = revealing_words(near, entities, words)
-    measure = F.when(F.col("disclosure") >= REMOVE_AT, "remove").otherwise("generalise")
-    terms = (near.join(revealing, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-                 "start", F.lit(4).alias("kind"), "end", measure.alias("value")))).alias("terms")))
-    return base.join(terms, "row", "left").select(
-        "doc_id", "row", "base",
-        F.coalesce("terms", F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")).alias("terms"))
+    base = found.select("doc_id", "row", "base", F.when(F.size("base") > 0, F.col("text")).alias("text")).checkpoint()
+    counts = (texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n_term")).checkpoint())
+    revealing = (revealing_words(base.where("text IS NOT NULL"), counts, base.count())
+                 .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("told")))
+
+    def places(told: Column) -> Column:
+        hits = F.filter(match_places(F.col("text"), TERM), lambda t: F.map_contains_key(told, F.lower(t["value"])))
+        outside = F.filter(hits, lambda t: ~F.exists("base", lambda o: (o["start"] < t["end"]) & (t["start"] < o["end"])))
+        return F.transform(outside, lambda t: F.struct(
+            t["start"].alias("start"), F.lit(4).alias("kind"), t["end"].alias("end"),
+            F.when(told[F.lower(t["value"])] >= REMOVE_AT, "remove").otherwise("generalise").alias("value")))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    return base.join(revealing, "row", "left").select(
+        "doc_id", "row", "base", F.when(F.col("told").isNotNull(), places(F.col("told"))).otherwise(none).alias("terms"))
 
 
 def span_text(spans: Column) -> Column:
