@@ -93,8 +93,24 @@ def findings_of(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     return docs.select("doc_id", blob_id().alias("blob")).join(present, "blob")
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Passwords, access keys and long hexadecimal strings in every document, with their places."""
+def scan_with_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """The findings of every row of ``docs``; texts new to the ledger stored at ``path`` are scanned and added to it.
+
+    The ledger is a Parquet table that the first run starts.  One run at a time may add to it.
+    """
+    spark = docs.sparkSession
+    # an append of no rows makes the table readable before its first run
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(path)
+    scan_unseen(docs, spark.read.schema(LEDGER).parquet(path)).write.mode("append").parquet(path)
+    return findings_of(docs, spark.read.schema(LEDGER).parquet(path))
+
+
+def document_secrets(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Passwords, access keys and long hexadecimal strings in every document, with their places.
+
+    With the path of a ledger, only texts that it lacks are scanned; without one, all are.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return findings_of(docs, scan_unseen(docs)).select(
+    found = scan_with_ledger(docs, ledger) if ledger else findings_of(docs, scan_unseen(docs))
+    return found.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")
