@@ -108,6 +108,15 @@ def shard_rows(df: DataFrame, size: str, names: tuple[str, ...] = ("source", "la
             .select(*[F.col(f"`{c}`") for c in kept], "shard", "slot"))
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Stores each shard of :func:`shard_rows` in a Parquet folder of its own, ``shard=N``, in curve order.
+
+    A reader that asks for one shard opens only that folder.
+    """
+    (sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(path))
+
+
 def document_size(text: str = "text") -> Column:
     """UTF-8 bytes of the text (null: none) plus 8 for its record."""
     return F.octet_length(whole_text(text)).cast("long") + 8
