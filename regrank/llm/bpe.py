@@ -69,8 +69,8 @@ class WordTokenizer:
         keys = first * self.size + second
         order = np.argsort(keys)
         self.keys, self.key_ranks = np.append(keys[order], NEVER), np.append(order, NEVER)
-        plain = (parsed["normalizer"] and parsed["pre_tokenizer"] and not parsed.get("truncation") and not parsed.get("padding") and not model.get("byte_fallback")
-                 and not model.get("continuing_subword_prefix") and not model.get("dropout")
+        plain = (parsed["normalizer"] and parsed["pre_tokenizer"] and not parsed.get("truncation")
+                 and not parsed.get("padding") and not model.get("byte_fallback") and not model.get("continuing_subword_prefix") and not model.get("dropout")
                  and not any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] or " " in t["content"]
                              for t in parsed["added_tokens"]))
         parts_first = (self.rank[first] < np.arange(len(merges))) & (self.rank[second] < np.arange(len(merges)))
