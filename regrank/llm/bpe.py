@@ -33,8 +33,10 @@ from regrank.sources.tables import read_table
 FILE = "word_bpe_49k.json"
 # Bytes of text encoded at a time; a document is never divided.
 CHUNK = 8 << 20
-# Merged words that a worker remembers.
-MERGED = 1 << 18
+# Words up to this many characters are merged together, longer ones alone.
+SHORT = 48
+# Pieces cut into words in one call.
+TOGETHER = 1 << 16
 NEVER = np.iinfo(np.int64).max
 # Stands behind each word while tokens are guessed; no word holds it.
 END = "\n"
@@ -45,6 +47,14 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], FILE)
 
 
+def picked(owner: np.ndarray, values: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each owner in ``which``, one after the other, and how many each has; ``owner`` is sorted."""
+    sizes = np.bincount(owner, minlength=int(which.max(initial=-1)) + 1)
+    starts, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)], sizes
+
+
 class WordTokenizer:
     """A byte-pair tokenizer whose tokens never cross white space, from its JSON settings.
 
@@ -70,12 +80,16 @@ class WordTokenizer:
         order = np.argsort(keys)
         self.keys, self.key_ranks = np.append(keys[order], NEVER), np.append(order, NEVER)
         plain = (parsed["normalizer"] and parsed["pre_tokenizer"] and not parsed.get("truncation")
-                 and not parsed.get("padding") and not model.get("byte_fallback") and not model.get("continuing_subword_prefix") and not model.get("dropout")
+                 and not parsed.get("padding") and not model.get("byte_fallback")
+                 and not model.get("continuing_subword_prefix") and not model.get("dropout")
                  and not any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] or " " in t["content"]
                              for t in parsed["added_tokens"]))
         parts_first = (self.rank[first] < np.arange(len(merges))) & (self.rank[second] < np.arange(len(merges)))
         if not plain or len(np.unique(made)) < len(made) or not parts_first.all() or self.words(" a\t b ") != ["a", "b"]:
             raise ValueError("only byte-pair tokenizers that drop white space and make each token by one merge are supported")
+        self.made = made
+        single = [[self.vocabulary.get(chr(c) + end, -1) for c in range(0x180)] for end in ("", self.suffix)]
+        self.letters = np.array(single, np.int64)  # tokens of single characters, inside a word and at its end
         # tokens that merging makes of their own characters: only these may be guessed
         whole = np.ones(self.size, bool)
         whole[made] = self.compatible(first, second, np.arange(len(merges)))
@@ -99,10 +113,8 @@ class WordTokenizer:
     @cached_property
     def merge_of(self) -> dict[int, tuple[int, int]]:
         """Pair key -> (rank, token made)."""
-        made = np.zeros(len(self.keys), np.int64)
-        made[self.rank[self.rank >= 0]] = np.flatnonzero(self.rank >= 0)
-        return {k: (r, t) for k, r, t in zip(self.keys[:-1].tolist(), self.key_ranks[:-1].tolist(),
-                                             made[self.key_ranks[:-1]].tolist())}
+        ranks = self.key_ranks[:-1]
+        return dict(zip(self.keys[:-1].tolist(), zip(ranks.tolist(), self.made[ranks].tolist())))
 
     @cached_property
     def texts(self) -> pa.Array:
@@ -149,7 +161,34 @@ class WordTokenizer:
         ends = np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(END)
         return (np.cumsum(ends) - ends)[found[:, 0]], found[:, 1]
 
-    @lru_cache(maxsize=MERGED)
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(word number, token) of each word's tokens by merging; every round merges one pair of each word."""
+        text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        sizes = np.array([len(w) for w in words], np.int64)
+        owner, tokens = np.repeat(np.arange(len(words)), sizes), self.letters[0][text]
+        last = np.cumsum(sizes) - 1
+        tokens[last] = self.letters[1][text[last]]
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(owner):
+            place = np.arange(len(owner))
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            key = np.append(tokens[:-1] * self.size + tokens[1:], -1)
+            found = np.searchsorted(self.keys, key)
+            fits = (self.keys[found] == key) & np.append(owner[1:] == owner[:-1], False)
+            # the lowest rank of each word, leftmost among equals
+            best = np.minimum.reduceat(np.where(fits, self.key_ranks[found] * len(owner) + place, NEVER), first)
+            whole = np.repeat(best == NEVER, np.diff(np.append(first, len(owner))))
+            done.append((owner[whole], tokens[whole]))
+            best = best[best != NEVER]
+            at = best % len(owner)
+            tokens[at] = self.made[best // len(owner)]
+            stays = ~whole
+            stays[at + 1] = False
+            owner, tokens = owner[stays], tokens[stays]
+        owner, tokens = (np.concatenate(c) for c in zip(*done)) if done else (owner, tokens)
+        order = np.argsort(owner, kind="stable")
+        return owner[order], tokens[order]
+
     def merge(self, word: str) -> list[int]:
         """The word's tokens by merging, lowest rank first and leftmost among equals."""
         tokens = [self.vocabulary[c] for c in word[:-1]] + [self.vocabulary[word[-1] + self.suffix]]
@@ -174,62 +213,71 @@ class WordTokenizer:
                     heapq.heappush(waiting, (rank, p, made, k))
         return [t for t in tokens if t >= 0]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Tokens of each word: guessed, verified, and merged where the guess fails."""
-        owner, flat = self.guess(words)
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(word number, token): guessed, verified, and merged where the guess fails."""
+        owner, tokens = self.guess(words)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
-        pairs, which = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
+        pairs, which = np.unique(tokens[inside] * self.size + tokens[inside + 1], return_inverse=True)
         fine = self.compatible(pairs // self.size, pairs % self.size)[which]
-        failed = np.union1d(owner[inside[~fine]], owner[flat < 0])
-        borders, tokens = np.searchsorted(owner, np.arange(len(words) + 1)).tolist(), flat.tolist()
-        out = [tokens[a:b] for a, b in zip(borders[:-1], borders[1:])]
-        for i in failed.tolist():
-            out[i] = self.merge(words[i])
-        return out
-
-    def cut(self, pieces: list[str]) -> list[list[str | int]]:
-        """Words of each text without blanks; special tokens in it appear as their ids."""
+        failed = np.zeros(len(words), bool)
+        failed[owner[inside[~fine]]] = failed[owner[tokens < 0]] = True
+        long = {i: self.merge(words[i]) for i in np.flatnonzero(failed).tolist() if len(words[i]) > SHORT}
+        short = np.array([i for i in np.flatnonzero(failed).tolist() if 0 < len(words[i]) <= SHORT], np.int64)
+        merged, theirs = self.merge_all([words[i] for i in short.tolist()])
+        right = ~failed[owner]
+        owner = np.concatenate([owner[right], short[merged], *[np.full(len(t), i) for i, t in long.items()]])
+        tokens = np.concatenate([tokens[right], theirs, *long.values()]).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        return owner[order], tokens[order]
+
+    def cut(self, pieces: list[str]) -> tuple[np.ndarray, list[str]]:
+        """(piece number, word) of texts without ASCII blanks; special tokens in them stand behind an END."""
         special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        out: list[list[str | int]] = [[] for _ in pieces]
-        plain = []
+        plain, owner, words = [], [], []
         for i, piece in enumerate(pieces):
             if piece.split() == [piece] and not special.search(piece):
                 plain.append(i)
                 continue
             at = 0
             for m in special.finditer(piece):
-                out[i] += [*self.words(piece[at:m.start()]), self.special[m.group()]]
+                words += [*self.words(piece[at:m.start()]), END + m.group()]
                 at = m.end()
-            out[i] += self.words(piece[at:])
+            words += self.words(piece[at:])
+            owner += [i] * (len(words) - len(owner))
+        owners = [np.array(owner, np.int64)]
         # pieces without any kind of blank share one call, and are told apart again by the blanks between them
-        together = self.library.normalizer.normalize_str(" ".join([pieces[i] for i in plain]))
-        begins = np.cumsum([0] + [len(p) + 1 for p in together.split(" ")])
-        found = self.library.pre_tokenizer.pre_tokenize_str(together)
-        places = np.fromiter((span[0] for _, span in found), np.int64, len(found))
-        for (word, _), owner in zip(found, (np.searchsorted(begins, places, side="right") - 1).tolist()):
-            out[plain[owner]].append(word)
-        return out
-
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Tokens of each text without blanks."""
-        cut = self.cut(pieces)
-        places = {w: n for n, w in enumerate(dict.fromkeys(w for words in cut for w in words if isinstance(w, str)))}
-        tokens = self.encode_words(list(places))
-        return [[t for w in words for t in (tokens[places[w]] if isinstance(w, str) else (w,))] for words in cut]
+        for k in range(0, len(plain), TOGETHER):
+            some = plain[k:k + TOGETHER]
+            together = self.library.normalizer.normalize_str(" ".join([pieces[i] for i in some]))
+            begins = np.cumsum([0] + [len(p) + 1 for p in together.split(" ")])
+            found = self.library.pre_tokenizer.pre_tokenize_str(together)
+            places = np.fromiter((span[0] for _, span in found), np.int64, len(found))
+            words += [w for w, _ in found]
+            owners.append(np.array(some)[np.searchsorted(begins, places, side="right") - 1])
+        return np.concatenate(owners), words
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(piece number, token) of texts without ASCII blanks."""
+        piece, words = self.cut(pieces)
+        order = np.argsort(piece, kind="stable")
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        owner, tokens = self.encode_words(["" if w.startswith(END) else w for w in distinct])
+        for i, w in enumerate(distinct):
+            if w.startswith(END):
+                at = np.searchsorted(owner, i)
+                owner, tokens = np.insert(owner, at, i), np.insert(tokens, at, self.special[w[1:]])
+        tokens, sizes = picked(owner, tokens, coded.indices.to_numpy()[order])
+        return np.repeat(piece[order], sizes), tokens
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text as little-endian 32-bit numbers."""
         pieces = pc.ascii_split_whitespace(texts)
         coded = pieces.flatten().dictionary_encode()
-        tokens = self.encode_pieces(coded.dictionary.to_pylist())
-        sizes = np.array([len(t) for t in tokens], np.int64)
-        flat = np.fromiter((t for ids in tokens for t in ids), "<u4", int(sizes.sum()))
-        which = coded.indices.to_numpy()
-        ends = np.append(0, np.cumsum(sizes[which]))
-        starts = (np.cumsum(sizes) - sizes)[which]
-        spread = flat[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes[which])]
+        tokens, sizes = picked(*self.encode_pieces(coded.dictionary.to_pylist()), coded.indices.to_numpy())
+        tokens, ends = tokens.astype("<u4"), np.append(0, np.cumsum(sizes))
         borders = ends[np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy()))]
-        return [spread[a:b] for a, b in zip(borders[:-1], borders[1:])]
+        return [tokens[a:b] for a, b in zip(borders[:-1], borders[1:])]
 
     def decode(self, ids: list[np.ndarray]) -> pa.Array:
         """Each sequence's tokens, joined by a space."""
@@ -249,12 +297,13 @@ def _settings(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str | None = None, decode: bool = False) -> DataFrame:
     """(doc_id, tokens) per row of ``docs`` (doc_id, text), tokens being packed little-endian 32-bit ids.
 
     ``path`` is a JSON file of the tokenizers library.  No special tokens are
     added; those written in a text are encoded as such.  A null text counts as
     empty, and an empty one has no tokens.  Repeated rows are encoded each.
+    With ``decode`` comes what :func:`decode_tokens` makes of the tokens.
     """
     settings = _settings(docs, path)
 
@@ -262,10 +311,14 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
         tokenizer = _tokenizer(settings.value)
         for batch in batches:
             for part in by_size(batch, "text", CHUNK):
-                tokens = [t.tobytes() for t in tokenizer.encode(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
-
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("tokens", T.BinaryType())])
+                ids = tokenizer.encode(part.column("text"))
+                columns = [part.column("doc_id"), pa.array([t.tobytes() for t in ids], pa.binary())]
+                if decode:
+                    columns.append(tokenizer.decode(ids))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tokens", "decoded"][:len(columns)])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("tokens", T.BinaryType()),
+                           *[T.StructField("decoded", T.StringType())] * decode])
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, schema)
 
 
@@ -290,7 +343,7 @@ def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its number of tokens and the checksums of its ids and of the text they decode to."""
-    coded = decode_tokens(encode_texts(read_table(spark, root, "documents")))
+    coded = encode_texts(read_table(spark, root, "documents"), decode=True)
     return coded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                         F.sha2("tokens", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
