@@ -67,8 +67,8 @@ def run_fetch(spark: SparkSession, service: Service, log_path: str, urls: Mappin
     calls come first, each time, because new periods may have been published;
     their answers decide which periods of the other feeds are expected.  The
     answers of each step are appended in one write, so an interrupted run
-    leaves whole steps.  Raw tables are replaced from the log by the writers in
-    :mod:`regrank.plans.sinks`, which refuse while a period is not concluded.
+    leaves whole steps.  Raw tables are replaced from the log by
+    :mod:`regrank.plans.raw_guard`, which refuses while a period is not concluded.
     """
     def ask(manifest: DataFrame) -> None:
         service(manifest).write.mode("append").parquet(log_path)

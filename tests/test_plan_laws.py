@@ -172,7 +172,7 @@ def test_full_rebuild_matches_direct_computation(spark, sf001, tmp_path):
 
 def test_raw_load_refuses_to_replace_after_failed_requests(spark, sf001, tmp_path):
     import pytest
-    from regrank.plans.sinks import FailedFetchError, write_bank_complaints_from_log
+    from regrank.plans.raw_guard import FailedFetchError, write_bank_complaints_from_log
     responses = read_table(spark, sf001, "api_responses")
     out = str(tmp_path / "raw")
     write_bank_complaints_from_log(spark, responses, out)  # a new table may be written

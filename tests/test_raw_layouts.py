@@ -7,9 +7,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from regrank.plans import gold, reports, silver
-from regrank.plans.sinks import FailedFetchError, refuse_unfetched
+from regrank.plans.raw_guard import FailedFetchError, refuse_unfetched
 from regrank.sources import api, fetch, files
 from regrank.sources.delimited import explode_delimited, header_cells_at
 from regrank.streaming.file_ingest import folder_listing_stream
@@ -52,11 +53,15 @@ def test_columns_of_the_2024_layout_reach_the_typed_tables(spark):
 
 
 def test_a_retried_period_no_longer_blocks_the_table(spark, tmp_path):
+    def quarters(rows):
+        return _responses(spark, rows).withColumn("periodo", F.explode(F.array(*map(F.lit, (1, 2, 3, 4)))))
+
     failed = [(api.BANK_FEED, 2023, 503, "")]
     spark.range(1).write.parquet(str(tmp_path / "t.parquet"))
     with pytest.raises(FailedFetchError):
-        refuse_unfetched(spark, _responses(spark, failed), api.BANK_FEED, str(tmp_path), "t")
-    refuse_unfetched(spark, _responses(spark, failed + [(api.BANK_FEED, 2023, 200, "a")]), api.BANK_FEED, str(tmp_path), "t")
+        refuse_unfetched(spark, quarters(failed), api.BANK_FEED, str(tmp_path), "t", bank_years=(2023, 2023))
+    refuse_unfetched(spark, quarters(failed + [(api.BANK_FEED, 2023, 200, "a")]), api.BANK_FEED, str(tmp_path), "t",
+                     bank_years=(2023, 2023))
 
 
 def test_request_ids_differ_between_runs(spark):
