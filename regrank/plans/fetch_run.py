@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from regrank.operators.ranking import number_rows
-from regrank.plans.upsert import work_folder
+from regrank.session import work_folder
 from regrank.sources import api
 from regrank.sources.fetch import RESPONSE_SCHEMA, manifest_of
 from regrank.sources.tables import read_table

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from regrank.plans import silver
 from regrank.plans.gold import complaint_volume
+from regrank.plans.sinks import write_table
+from regrank.session import work_folder
 from regrank.sources.tables import read_table
 
 
@@ -31,8 +33,11 @@ def versions_of(typed: DataFrame) -> DataFrame:
 
 
 def complaint_version_history(spark: SparkSession, root: str) -> DataFrame:
-    """Published versions of each institution's quarterly complaint figures."""
-    return versions_of(silver.type_bank_complaints(read_table(spark, root, "bank_complaint_extracts")))
+    """Writes the published versions of each institution's quarterly complaint figures in a fresh folder and returns them."""
+    out = work_folder(spark, "history")
+    typed = silver.type_bank_complaints(read_table(spark, root, "bank_complaint_extracts"))
+    write_table(versions_of(typed), out, "complaint_version_history")
+    return read_table(spark, out, "complaint_version_history")
 
 
 def balance_of(raw: DataFrame, key: list[Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regrank.plans.raw import now_iso
 from regrank.plans.sinks import write_table
-from regrank.plans.upsert import work_folder
+from regrank.session import work_folder
 from regrank.sources import api, files
 from regrank.sources.delimited import explode_delimited, other_columns
 from regrank.sources.tables import read_table

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regrank.functions.text import first_digit_run
-from regrank.sources import api, files
 from regrank.plans.sinks import write_table
+from regrank.session import work_folder
+from regrank.sources import api, files, records
 from regrank.sources.tables import read_table, table_path
 
 
@@ -139,6 +140,20 @@ def irregularity_catalog_file_load(spark: SparkSession, root: str, load_time: st
     return files.catalog_load(_files(spark, root), load_time or now_iso())
 
 
+def load_records(listing: DataFrame, out_root: str) -> None:
+    """Writes the sound records as table ``csv_records`` and the others, with their reason, as ``csv_quarantine``."""
+    found = records.read_records(listing).checkpoint()
+    write_table(found.where(F.col("situacao") == records.SOUND), out_root, "csv_records")
+    write_table(found.where(F.col("situacao") != records.SOUND), out_root, "csv_quarantine")
+
+
+def csv_record_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the downloaded CSV files, sound or quarantined, as written."""
+    out = work_folder(spark, "csv-records")
+    load_records(_files(spark, root).where(F.col("path").endswith(".csv")), out)
+    return read_table(spark, out, "csv_records").unionByName(read_table(spark, out, "csv_quarantine"))
+
+
 # --- files against the API -----------------------------------------------------
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regrank.plans.sinks import table_exists, write_table
-from regrank.plans.upsert import work_folder
+from regrank.session import work_folder
 from regrank.sources import api
 from regrank.sources.tables import read_table, table_path
 

@@ -18,7 +18,7 @@ from regrank.plans import documents, gold, raw, reports, silver
 from regrank.plans.census import census
 from regrank.plans.raw_guard import refuse_unfetched, write_bank_complaints_from_log
 from regrank.plans.sinks import register_table, write_table
-from regrank.plans.upsert import work_folder
+from regrank.session import work_folder
 from regrank.sources import api, files
 from regrank.sources.tables import read_table, table_path
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regrank.operators.ranking import global_positions
 from regrank.plans import gold, silver
 from regrank.plans.sinks import write_table
-from regrank.plans.upsert import work_folder
+from regrank.session import work_folder
 from regrank.sources.tables import read_table
 
 # Dimension tables: their id and the columns that make a member.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from regrank.functions.text import fold_to_ascii
 from regrank.plans import silver
 from regrank.plans.sinks import write_table
-from regrank.plans.upsert import work_folder
+from regrank.session import work_folder
 from regrank.sources.tables import read_table
 
 GROUPS = 8
@@ -19,6 +19,8 @@ COMMON_SHARE = 0.25
 # Clusterings tried; the tightest one is kept.
 STARTS = 8
 NAME_WORDS = 3
+# The start of k-means follows the partitions, so their number doesn't depend on the session.
+POINT_PARTITIONS = 8
 
 
 def plain_words(text: Column) -> Column:
@@ -30,8 +32,8 @@ def group_types(typed: DataFrame, groups: int = GROUPS) -> DataFrame:
     """(irregularidade, grupo, rotulo, total_procedentes) for every irregularity type.
 
     Types with the same telling words are one point for k-means over weighted
-    words, so they share a group.  The points are sorted first, which makes the
-    groups repeat from run to run.  A group is named by its most typical words.
+    words, so they share a group.  The points are dealt and sorted in one fixed
+    way, which makes the groups repeat from run to run.  A group is named by its most typical words.
     """
     types = (typed.where("irregularidade != ''").groupBy("irregularidade").agg(F.sum("qtd_procedentes").alias("total_procedentes"))
              .withColumn("todas", plain_words(F.col("irregularidade"))).checkpoint())
@@ -42,8 +44,7 @@ def group_types(typed: DataFrame, groups: int = GROUPS) -> DataFrame:
                          .agg(F.array_sort(F.collect_list("palavra")).alias("palavras")), "irregularidade", "left")
               .withColumn("palavras", F.coalesce("palavras", F.array().cast("array<string>"))).checkpoint())
     points = worded.select("palavras").distinct()
-    parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = points.repartitionByRange(parts, "palavras").sortWithinPartitions("palavras").checkpoint()
+    points = points.repartition(POINT_PARTITIONS, "palavras").sortWithinPartitions("palavras").checkpoint()
     # in word order, because a fitted vocabulary orders equally frequent words by chance
     vocabulary = [r.palavra for r in rare.orderBy("palavra").collect()]
     if points.isEmpty() or not vocabulary:

@@ -1,14 +1,11 @@
 """Merging new raw bank complaint rows into the stored typed table.
 
-The typed table is a folder of Parquet rows partitioned by ``ano``,
-``trimestre`` and version, beside a list of each quarter's current version.
-A merge reads the quarters its batch touches, writes new versions of them,
-keeping per business key the row with the latest load time and, on ties, the
-greatest raw values, and then adds one file to the list.  That file switches
-all its quarters at once: a merge that stops before leaves the table as it
-was, and what it wrote is never read.  Replaced versions stay on disk; a folder
-whose version the list no longer names as current can be removed when no query
-reads it.
+The typed table is a folder of Parquet rows partitioned by ``ano`` and
+``trimestre``.  A merge reads the quarters that its batch touches, keeps per
+business key the row with the latest load time and, on ties, the greatest raw
+values, and overwrites just these partitions.  Spark first writes them aside, so
+a merge that fails before its commit leaves the table as it was.  The merged
+rows also stay in the checkpoint folder until the session's clean-up.
 
 Each stored row carries the ordering values of its raw source row
 (``_ordem``), so later merges compare new rows with old ones exactly as a full
@@ -17,90 +14,72 @@ rebuild would.  Merging the same batch again changes no row.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from regrank.functions import first_char_int, trimmed
 from regrank.operators.dedup import latest_per_key
 from regrank.plans.silver import type_bank_complaints
-from regrank.session import ensure_checkpoint_dir
+from regrank.session import ensure_checkpoint_dir, work_folder
 from regrank.sources.tables import read_table
 
 ORDER_COL = "_ordem"
 KEY = ("ano", "trimestre", "instituicao_financeira")
 PARTITIONS = ("ano", "trimestre")
-# Folders of a stored table: its rows, and the list of current versions.
-ROWS, VERSIONS = "linhas", "versoes"
+
+
+def ordering(raw: DataFrame) -> Column:
+    """What decides between rows of a key: load time, then the raw columns as text in table order."""
+    rest = [F.col(f"`{c}`").cast("string") for c in raw.columns if c != "data_carga"]
+    return F.struct(F.col("data_carga").cast("timestamp").alias("ts"), F.array(*rest).alias("raw"))
 
 
 def typed_with_order(raw: DataFrame) -> DataFrame:
     """Typed rows of a raw batch, one per business key, each with its ordering values.
-
-    The ordering is (load time, raw columns as text in table order), the same
-    ranking the full typed table uses.
     """
-    rest = [F.col(f"`{c}`").cast("string") for c in raw.columns if c != "data_carga"]
-    order = F.struct(F.col("data_carga").cast("timestamp").alias("ts"), F.array(*rest).alias("raw"))
     keys = [trimmed("ano").cast("int"), first_char_int("trimestre"), trimmed("instituicao_financeira")]
-    best = latest_per_key(raw.withColumn(ORDER_COL, order), keys, [F.col(ORDER_COL)])
+    best = latest_per_key(raw.withColumn(ORDER_COL, ordering(raw)), keys, [F.col(ORDER_COL)])
     return type_bank_complaints(best, extra=(F.col(ORDER_COL),))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _current_versions(spark: SparkSession, table_path: str) -> dict[tuple, tuple[int, str]]:
-    """(number of the merge, version) by quarter; there are four quarters a year, however large the table."""
-    log = _read_or_none(spark, f"{table_path}/{VERSIONS}")
-    if log is None:
-        return {}
-    latest = log.groupBy(*PARTITIONS).agg(F.max(F.struct("numero", "versao")).alias("m"))
-    return {(r.ano, r.trimestre): (r.m.numero, r.m.versao) for r in latest.collect()}
-
-
-def _rows_at(spark: SparkSession, table_path: str, versions: dict[tuple, tuple[int, str]]) -> DataFrame:
-    """Stored rows of the given quarter versions; only their folders are read."""
-    wanted = [F.col("ano").eqNullSafe(F.lit(year)) & F.col("trimestre").eqNullSafe(F.lit(quarter)) & (F.col("versao") == version)
-              for (year, quarter), (_, version) in versions.items()]
-    return spark.read.parquet(f"{table_path}/{ROWS}").where(reduce(Column.__or__, wanted, F.lit(False))).drop("versao")
+def merge_typed(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
+    """Upserts typed rows with their ordering values; one merge runs at a time."""
+    ensure_checkpoint_dir(spark)
+    incoming = incoming.checkpoint()
+    # there are four quarters a year, however large the table
+    touched = [F.col("ano").eqNullSafe(F.lit(r.ano)) & F.col("trimestre").eqNullSafe(F.lit(r.trimestre))
+               for r in incoming.select(*PARTITIONS).distinct().collect()]
+    if not touched:
+        return
+    stored = _stored(spark, table_path, incoming.schema).where(reduce(Column.__or__, touched))
+    merged = latest_per_key(incoming.unionByName(stored), [F.col(k) for k in KEY], [F.col(ORDER_COL)]).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path))
 
 
 def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> None:
-    """Upserts a batch of raw bank complaint rows into the typed table at ``table_path``.
+    """Upserts a batch of raw bank complaint rows into the typed table at ``table_path``."""
+    merge_typed(spark, table_path, typed_with_order(raw_batch))
 
-    Only the quarters present in the batch are read and written anew.  One
-    merge runs at a time.
-    """
-    ensure_checkpoint_dir(spark)
-    incoming = typed_with_order(raw_batch).checkpoint()
-    touched = [(r.ano, r.trimestre) for r in incoming.select(*PARTITIONS).distinct().collect()]
-    current = _current_versions(spark, table_path)
-    known = {q: current[q] for q in touched if q in current}
-    both = incoming
-    if known:
-        both = incoming.unionByName(_rows_at(spark, table_path, known).select(*incoming.columns))
-    merged = latest_per_key(both, [F.col(k) for k in KEY], [F.col(ORDER_COL)])
-    version = f"v{uuid.uuid4().hex}"
-    (merged.withColumn("versao", F.lit(version)).write.mode("append")
-     .partitionBy(*PARTITIONS, "versao").parquet(f"{table_path}/{ROWS}"))
-    number = max((n for n, _ in current.values()), default=0) + 1
-    switch = spark.createDataFrame([(*q, number, version) for q in touched], "ano int, trimestre int, numero long, versao string")
-    switch.coalesce(1).write.mode("append").parquet(f"{table_path}/{VERSIONS}")
+
+def _stored(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows; none before the first merge."""
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_complaints(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored typed table in its usual column order (ordering values dropped)."""
-    df = _rows_at(spark, table_path, _current_versions(spark, table_path))
-    cols = [c for c in type_bank_complaints_columns() if c in df.columns]
-    return df.select(*cols)
+    df = spark.read.parquet(table_path)
+    return df.select(*[F.col(c).cast("int") if c in PARTITIONS else F.col(c) for c in type_bank_complaints_columns()
+                       if c in df.columns])
 
 
 def type_bank_complaints_columns() -> list[str]:
@@ -111,12 +90,6 @@ def type_bank_complaints_columns() -> list[str]:
             + ["ano_extracao", "periodo_extracao", "tipo_instituicao", "data_carga"])
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
-
-
 def silver_complaints_upsert(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
     """Typed complaints built by merging a later batch into a table of earlier loads.
 

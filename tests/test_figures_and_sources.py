@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from regrank.operators.dedup import latest_per_key
 from regrank.plans import entities, history, layouts, reports, silver, star, topics, upsert
 from regrank.sources import api, fetch, files
 from regrank.sources.tables import read_table
@@ -110,15 +111,25 @@ def test_merged_loads_equal_the_table_built_at_once(spark, odd, cutoff):
 
 
 def test_an_interrupted_merge_changes_nothing(spark, odd, tmp_path, monkeypatch):
-    raw, table = read_table(spark, odd, "bank_complaint_extracts"), str(tmp_path)
+    raw, table = read_table(spark, odd, "bank_complaint_extracts"), str(tmp_path / "t")
     upsert.merge_complaints(spark, table, raw.where("trimestre LIKE '1%'"))
     before = _rows(upsert.read_complaints(spark, table))
+
+    class Broken:
+        """Stands for the merged rows; some of them fail while they are written."""
+
+        def __init__(self, merged):
+            self.merged = merged
+
+        def checkpoint(self):
+            fail = F.when(F.col("ano") == 2024, F.raise_error(F.lit("made up to fail"))).otherwise(F.col("categoria"))
+            return self.merged.withColumn("categoria", fail)
+
     with monkeypatch.context() as m:
-        (tmp_path / "blocked").write_text("")
-        m.setattr(upsert, "VERSIONS", "blocked/x")  # below a file nothing can be written, so the merge stops before its switch
-        with pytest.raises(Exception):
-            upsert.merge_complaints(spark, table, raw)
-    assert len({f.name for f in (tmp_path / upsert.ROWS).rglob("versao=*")}) == 2
+        m.setattr(upsert, "latest_per_key", lambda *a: Broken(latest_per_key(*a)))
+        with pytest.raises(Exception, match="made up to fail"):
+            upsert.merge_typed(spark, table, upsert.type_bank_complaints(
+                raw.withColumn("_ordem", upsert.ordering(raw)), extra=(F.col("_ordem"),)))
     assert before and _rows(upsert.read_complaints(spark, table)) == before
     upsert.merge_complaints(spark, table, raw)
     whole = silver.silver_bank_complaints(spark, odd)
@@ -211,3 +222,15 @@ def test_types_with_the_same_telling_words_share_a_group(spark):
     assert set(group.values()) == set(range(1, 9)) and len({(r.grupo, r.rotulo) for r in got}) == 8
     assert all(group[f"Irregularidade de {t} indevida"] == group[f"Irregularidade de {t} INDEVIDA!"] for t in themes)
     assert topics.group_types(typed.limit(0)).count() == 0
+
+
+def test_topic_groups_do_not_follow_the_shuffle_partitions(spark, odd):
+    typed, found = silver.silver_bank_irregularities(spark, odd), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("5", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append(_rows(topics.group_types(typed)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
