@@ -141,3 +141,9 @@ def clean_header_name(raw: str) -> str:
     if len(s) >= 2 and s.startswith('"') and s.endswith('"'):
         s = s[1:-1]
     return s.strip(" ")
+
+
+def spoken_words(text: str) -> list[str]:
+    """Runs of letters or digits, without case and accents."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", text.casefold()) if unicodedata.category(c) != "Mn")
+    return re.findall(r"[^\W_]+", plain)
