@@ -53,9 +53,12 @@ def simhash(hashes: Column) -> Column:
 
 
 def numbered_repeats(hashes: Column) -> Column:
-    """The hashes made distinct by counting repeats, so that set operations weigh each by its count."""
+    """The hashes made distinct by counting repeats, so that set operations weigh each by its count.
+
+    Only a hash equal to the one before it is looked up, so texts with few repeats take linear time.
+    """
     return let(F.sort_array(hashes), lambda s: F.transform(
-        s, lambda h, i: F.xxhash64(h, i - F.array_position(s, h).cast("int"))))
+        s, lambda h, i: F.xxhash64(h, F.when((i > 0) & (F.get(s, i - 1) == h), i - F.array_position(s, h).cast("int")).otherwise(-1))))
 
 
 def _blocks(fingerprint: Column) -> Column:

@@ -19,8 +19,9 @@ from regrank.sources.tables import read_table
 # Known sentences: identifier, and a pattern of the whole normalised sentence
 # (small letters and digits, single blanks).  {under} stands for "licensed under
 # the terms of the" and its shorter forms, {free} and {published} for the two ends
-# of the notice that GNU programs carry in their files, {v} captures a version, {kind} the
-# conditions of a Creative Commons licence.
+# of the notice that GNU programs carry in their files, {named} for a
+# name that stands alone, {dated} for the date in a licence's heading.  {v} captures a version, {kind} the
+# conditions of a Creative Commons licence, {spdx} identifiers of the SPDX list.
 SENTENCES = {
     "gpl": r"{under}gnu general public license( gpl)?( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
     "lgpl": r"{under}gnu (lesser|library) general public license( (version|v) ?{v})?( only)?( or( at your option)? any later version)?",
@@ -44,6 +45,20 @@ SENTENCES = {
     "cc": r"{under}(creative commons|(creative commons )?cc) (attribution|by)( {kind})?( international| public| license)*( (version |v ?)?{v})?"
           r"( international| unported| generic| public| license)*( cc by( {kind})?( {v})?)?( international| license)*"
           r"( https? creativecommons org licenses .*)?( (which|that) permits .*)?",
+    "gpl_text": r"gnu general public license version {v}{dated}",
+    "lgpl_text": r"gnu (lesser|library) general public license version {v}{dated}",
+    "agpl_text": r"gnu affero general public license version {v}{dated}",
+    "apache_text": r"apache license version {v}{dated}( https? www apache org licenses)?",
+    "gpl_named": r"{named}gnu general public license (version |v ?)?{v}( only| or later)?",
+    "lgpl_named": r"{named}gnu (lesser|library) general public license (version |v ?)?{v}( only| or later)?",
+    "agpl_named": r"{named}gnu affero general public license (version |v ?)?{v}( only| or later)?",
+    "bsd3_named": r"{named}(new |modified |revised )?(bsd 3 clause|3 clause bsd)( new or revised)?( license)?",
+    "bsd2_named": r"{named}(simplified )?(bsd 2 clause|2 clause bsd)( simplified)?( license)?",
+    "cc0": r"{named}((creative commons )?cc0|creative commons zero)( v?{v})?( universal)?( public domain dedication)?( license)?",
+    "eclipse": r"{named}eclipse public license( (version |v ?)?{v})?",
+    "zlib": r"{named}zlib license",
+    "boost": r"{named}boost software license( (version |v ?)?{v})?( august 17th 2003)?",
+    "spdx": r"(.* )?spdx license identifier {spdx}",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "rights": r"(copyright .*)?all rights reserved( copyright)?",
 }
@@ -64,13 +79,35 @@ RULES = (
     ("LGPL-{v}", "lgpl"),
     ("GPL-{v}", "gpl"),
     ("CC-BY{kind}-{v}", "cc"),
+    ("AGPL-{v}", "agpl_text"),
+    ("LGPL-{v}", "lgpl_text"),
+    ("GPL-{v}", "gpl_text"),
+    ("Apache-{v}", "apache_text"),
+    ("AGPL-{v}", "agpl_named"),
+    ("LGPL-{v}", "lgpl_named"),
+    ("GPL-{v}", "gpl_named"),
+    ("BSD-3-Clause", "bsd3_named"),
+    ("BSD-2-Clause", "bsd2_named"),
+    ("CC0-{v}", "cc0"),
+    ("EPL-{v}", "eclipse"),
+    ("Zlib", "zlib"),
+    ("BSL-{v}", "boost"),
+    ("{spdx}", "spdx"),
     ("Unlicense", "unlicense"),
 )
-# Every known sentence has one of these or the short Creative Commons name; a text
+# Identifiers of the SPDX list that a tag in a source file may name.
+SPDX_IDS = (
+    "0BSD", "AFL-3.0", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-1.1", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause",
+    "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "CDDL-1.0", "ECL-2.0", "EPL-1.0", "EPL-2.0",
+    "EUPL-1.2", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+    "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT-0", "MPL-1.1",
+    "MPL-2.0", "MS-PL", "NCSA", "OFL-1.1", "PostgreSQL", "PSF-2.0", "Python-2.0", "Ruby", "Unlicense", "UPL-1.0", "WTFPL", "X11", "Zlib",
+)
+# Every known sentence has one of these or the short name of a BSD or Creative Commons licence; a text
 # without any is not cut up.  They are parts of single words, as any blanks and
 # signs may stand between words.
 STEMS = ("licen", "permi", "redistrib", "warrant", "unencumbered", "reserved", "commons")
-_SHORT_NAME = re.compile(r"cc[^a-z0-9]+(?:by|attribution)")
+_SHORT_NAME = re.compile(r"cc[^a-z0-9]+(?:by|attribution)|\bcc0\b|\b(?:bsd|clause)\b")
 
 _PHRASES = {
     "{under}": r"(this .* )?(licensed|distributed|released|available) under (the )?(terms of )?(the |an? )?",
@@ -78,15 +115,22 @@ _PHRASES = {
     "{published}": r"( (version |v ?)?{v})?( only)? as published by the free software foundation( inc)?"
                    r"( (either )?version {v}( of the license)?( only)?( or at your option any later version)?)?",
 }
+_PHRASES |= {
+    "{dated}": r"( \d+)? (january|february|june|november) \d{4}",
+    "{named}": f"({_PHRASES['{under}']}|(this .* )?(the )?license (is )?)?(the )?",
+}
 _KINDS = {"-NC": "nc|non ?commercial", "-SA": "sa|share ?alike", "-ND": "nd|no ?deriv(?:ative)?s"}
-# The full stop of "v. 2.0" ends no sentence.
-_ENDS = re.compile(r"(?:(?<!\b[vV])[.;:!?](?=\s|$)|\n\s*(?:\n|(?=\d[.)] )))\s*")
+# The full stop of "v. 2.0" ends no sentence, nor does the colon of an SPDX tag or of "License: MIT".
+_ENDS = re.compile(r"(?:(?:(?<!\b[vV])[.;!?]|(?<!Identifier)(?<!License):)(?=\s|$)|\n\s*(?:\n|(?=\d[.)] )))\s*")
 _SEPARATORS = re.compile(r"(?:[^a-z0-9.]|\.(?!\d)|(?<!\d)\.)+")
+# SPDX identifiers by their normalised form, longer ones first, as "gpl 2.0 or later" begins with "gpl 2.0".
+_TAGS = dict(sorted(((_SEPARATORS.sub(" ", i.lower()), i) for i in SPDX_IDS), key=lambda t: -len(t[0])))
 
 
 def _known() -> list[tuple[str, re.Pattern]]:
     kind = f"(?:{'|'.join(_KINDS.values())})"
-    parts = {"v": r"\d+(?:\.\d+)*", "kind": f"{kind}(?: {kind})*"}
+    tag = f"(?:{'|'.join(map(re.escape, _TAGS))})"
+    parts = {"v": r"\d+(?:\.\d+)*", "kind": f"{kind}(?: {kind})*", "spdx": f"{tag}(?: (?:or|and) {tag})*"}
 
     def group(m: re.Match) -> str:
         # a pattern may capture the same thing at several places, so names carry the place
@@ -95,7 +139,7 @@ def _known() -> list[tuple[str, re.Pattern]]:
     def whole(pattern: str) -> str:
         for sign, phrase in _PHRASES.items():
             pattern = pattern.replace(sign, phrase)
-        return re.sub(r"\{(v|kind)\}", group, pattern)
+        return re.sub(r"\{(v|kind|spdx)\}", group, pattern)
     return [(name, re.compile(whole(p))) for name, p in SENTENCES.items()]
 
 
@@ -143,7 +187,8 @@ def match_rules(ids: list[tuple[str, dict]]) -> list[str]:
             else:
                 caught = {k: v for _, c in ids[at:end] for k, v in c.items()}
                 kind = "".join(k for k, p in _KINDS.items() if re.search(rf"\b(?:{p})\b", caught.get("kind", "")))
-                name = licence.replace("{kind}", kind)
+                tags = re.sub("|".join(map(re.escape, _TAGS)), lambda m: _TAGS[m[0]], caught.get("spdx", ""))
+                name = licence.replace("{kind}", kind).replace("{spdx}", tags.replace(" or ", " OR ").replace(" and ", " AND "))
                 found.append(name.replace("{v}", caught["v"]) if "v" in caught else name.replace("-{v}", ""))
                 at = end
                 break

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regrank.llm.common import whole_text
+from regrank.session import work_folder
 from regrank.sources.tables import read_table
 
 # Kinds in report order: pattern (ASCII letters only where case is ignored), the
@@ -88,8 +89,8 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
 
 
 def findings_of(docs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The findings of every row of ``docs``, as doc_id and the ledger's columns."""
-    present = ledger.where(F.col("rule_version") == rule_version())
+    """The findings of every row of ``docs``, as doc_id and the ledger's columns; a text scanned twice counts once."""
+    present = ledger.where(F.col("rule_version") == rule_version()).dropDuplicates(["blob"])
     return docs.select("doc_id", blob_id().alias("blob")).join(present, "blob")
 
 
@@ -108,9 +109,9 @@ def scan_with_ledger(docs: DataFrame, path: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
     """Passwords, access keys and long hexadecimal strings in every document, with their places.
 
-    With the path of a ledger, only texts that it lacks are scanned; without one, all are.
+    Only texts that the ledger at the path ``ledger`` lacks are scanned; without a path, a new one is started.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = scan_with_ledger(docs, ledger) if ledger else findings_of(docs, scan_unseen(docs))
+    found = scan_with_ledger(docs, ledger or work_folder(spark, "secret-ledger"))
     return found.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")
