@@ -385,6 +385,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, k: int = ANCHOR) -> Da
 
 
 def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, how much of it repeats a 400-byte string found elsewhere, and the checksum of the rest."""
+    """Per document, how much of it repeats a 400-byte string found elsewhere, and the checksum and length of the rest."""
     kept = remove_repeats(read_table(spark, root, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.octet_length("kept").cast("long").alias("n_kept"))
