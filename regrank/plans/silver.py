@@ -107,13 +107,17 @@ def silver_bank_complaints(spark: SparkSession, root: str) -> DataFrame:
 # --- ombudsman scores (API) ----------------------------------------------------
 
 
-def ombudsman_typed(raw: DataFrame) -> DataFrame:
-    """One typed row per (ano, periodo, tipo_periodo, instituicao_financeira)."""
+def dedup_ombudsman(raw: DataFrame) -> DataFrame:
+    """Latest load per (year, period, period type, trimmed institution) on raw rows."""
     keys = [F.col("ano").cast("int"), F.col("periodo").cast("int"), trimmed("tipo_periodo"),
             trimmed("instituicao_financeira")]
     order = [_ts("data_carga")] + raw_tiebreak(raw, exclude=("data_carga",))
-    d = latest_per_key(raw, keys, order)
-    return d.select(
+    return latest_per_key(raw, keys, order)
+
+
+def ombudsman_typed(raw: DataFrame) -> DataFrame:
+    """One typed row per (ano, periodo, tipo_periodo, instituicao_financeira)."""
+    return dedup_ombudsman(raw).select(
         F.col("ano").cast("int").alias("ano"),
         F.col("periodo").cast("int").alias("periodo"),
         trimmed("tipo_periodo").alias("tipo_periodo"),
@@ -143,11 +147,16 @@ def silver_ombudsman(spark: SparkSession, root: str) -> DataFrame:
 # --- consortium complaints (API) -----------------------------------------------
 
 
-def consortium_complaints_typed(raw: DataFrame) -> DataFrame:
-    """One typed row per (ano, semestre, administradora), latest load."""
+def dedup_consortium_complaints(raw: DataFrame) -> DataFrame:
+    """Latest load per (year, half-year, trimmed administrator) on raw rows."""
     keys = [trimmed("ano").cast("int"), first_char_int("semestre"), trimmed("administradora_de_consorcio")]
     order = [_ts("_data_carga")] + raw_tiebreak(raw, exclude=("_data_carga",))
-    d = latest_per_key(raw, keys, order)
+    return latest_per_key(raw, keys, order)
+
+
+def consortium_complaints_typed(raw: DataFrame) -> DataFrame:
+    """One typed row per (ano, semestre, administradora), latest load."""
+    d = dedup_consortium_complaints(raw)
     counts = [parse_count(col_or_null(d, src)).alias(dst) for src, dst in CONSORTIUM_COMPLAINT_COUNTS.items()]
     return d.select(
         trimmed("ano").cast("int").alias("ano"),
@@ -305,7 +314,8 @@ def silver_irregularity_catalog(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "BANK_COMPLAINT_COUNTS", "CONSORTIUM_COMPLAINT_COUNTS", "bank_complaints_typed",
     "bank_irregularities_typed", "conglomerate_complaints_typed", "consortium_complaints_typed",
-    "consortium_irregularities_typed", "dedup_bank_complaints", "dedup_file_rows",
+    "consortium_irregularities_typed", "dedup_bank_complaints", "dedup_consortium_complaints",
+    "dedup_file_rows", "dedup_ombudsman",
     "irregularity_catalog_typed", "ombudsman_typed", "silver_bank_complaints",
     "silver_bank_irregularities", "silver_conglomerate_complaints", "silver_consortium_complaints",
     "silver_consortium_irregularities", "silver_irregularity_catalog", "silver_ombudsman",

@@ -55,7 +55,7 @@ def merge_typed(spark: SparkSession, table_path: str, incoming: DataFrame) -> No
                for r in incoming.select(*PARTITIONS).distinct().collect()]
     if not touched:
         return
-    stored = _stored(spark, table_path, incoming.schema).where(reduce(Column.__or__, touched))
+    stored = stored_rows(spark, table_path, incoming.schema).where(reduce(Column.__or__, touched))
     merged = latest_per_key(incoming.unionByName(stored), [F.col(k) for k in KEY], [F.col(ORDER_COL)]).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path))
 
@@ -65,7 +65,7 @@ def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame)
     merge_typed(spark, table_path, typed_with_order(raw_batch))
 
 
-def _stored(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+def stored_rows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """The stored rows; none before the first merge."""
     try:
         return spark.read.schema(schema).parquet(table_path)
