@@ -6,13 +6,17 @@ if its cosine with the query is at least t / (query length * greatest length in
 the bucket).  Above 1 the bucket is skipped; a low value prunes by length, a
 high one by the range that each of the query's largest coordinates leaves to a
 vector at that cosine.  What remains is multiplied out exactly.
+
+Buckets that are too short for a query are found before anything is sent: a
+query goes to the buckets long enough for it, and a bucket to the blocks of
+queries that still need it.  Among vectors of one length, that is all of them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regrank.operators.ranking import global_positions
@@ -25,6 +29,9 @@ QUERY_ROWS = 4096
 # From this local cosine on, coordinates prune better than lengths.
 COORDINATE_COSINE = 0.5
 COORDINATES = 4
+# Greatest lengths of that many buckets, evenly apart, tell which ones a query can skip.
+LENGTH_STEPS = 1024
+SLACK = 1 - 1e-9
 
 
 def whole_vectors(df: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -52,11 +59,10 @@ def candidates(rows: np.ndarray, lengths: np.ndarray, query: np.ndarray, q: floa
     """Places in a bucket (longest first) that may score ``least`` or more with a query of length ``q``."""
     if least <= 0 or not len(rows):
         return np.arange(len(rows))
-    slack = 1 - 1e-9
-    cosine = least / (q * lengths[0]) * slack if q * lengths[0] else np.inf
+    cosine = least / (q * lengths[0]) * SLACK if q * lengths[0] else np.inf
     if cosine > 1:
         return np.zeros(0, int)
-    at = np.arange(np.searchsorted(-lengths, -least / q * slack, side="right"))
+    at = np.arange(np.searchsorted(-lengths, -least / q * SLACK, side="right"))
     if cosine >= COORDINATE_COSINE:
         spread = np.arccos(cosine)
         for c in np.argsort(-np.abs(query))[:COORDINATES]:
@@ -100,6 +106,26 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _in_blocks(queries: DataFrame, order: list[str]) -> DataFrame:
+    """``queries`` with a ``block`` of ``QUERY_ROWS`` neighbours in ``order``."""
+    return (global_positions(queries, [F.col(c) for c in order], "place")
+            .withColumn("block", F.floor(F.col("place") / QUERY_ROWS)).drop("place").checkpoint())
+
+
+def _last_bucket(bucketed: DataFrame, buckets: int) -> Column:
+    """The last bucket that may hold a vector long enough for a query of length ``size`` to score ``least``."""
+    step = -(-buckets // LENGTH_STEPS)
+    heads = bucketed.where(F.col("bucket") % step == 0).groupBy("bucket").agg(F.max("length").alias("longest"))
+    longest = F.array(*[F.lit(r.longest) for r in heads.orderBy("bucket").collect()]).cast("array<double>")
+    enough = F.size(F.filter(longest, lambda n: n * F.col("size") >= F.col("least") * SLACK))
+    return (F.when(F.coalesce(F.col("least"), F.lit(0.0)) <= 0, buckets - 1)
+            .otherwise(F.least(enough * step, F.lit(buckets)) - 1).cast("long"))
+
+
+def _from_to(first: int, last: str | Column) -> Column:
+    return F.explode(F.sequence(F.lit(first).cast("long"), F.col(last) if isinstance(last, str) else last))
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` best among all ``vectors`` but those of its own id.
 
@@ -111,24 +137,27 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     bucketed = (global_positions(vectors, [F.col("length").desc(), F.col("vec_id")], "place")
                 .withColumn("bucket", F.floor(F.col("place") / BUCKET_ROWS)).drop("place").checkpoint())
     asking = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("size"))
-    blocked = (global_positions(asking.dropDuplicates(["query_id", "query"]), [F.col("query_id")], "place")
-               .withColumn("block", F.floor(F.col("place") / QUERY_ROWS)).drop("place").checkpoint())
+    blocked = _in_blocks(asking.dropDuplicates(["query_id", "query"]), ["query_id"])
     buckets = (bucketed.agg(F.max("bucket")).first()[0] or 0) + 1
     blocks = (blocked.agg(F.max("block")).first()[0] or 0) + 1
 
     def search(asked: DataFrame, held: DataFrame) -> DataFrame:
-        spread = held.withColumn("block", F.explode(F.sequence(*[F.lit(b).cast("long") for b in (0, blocks - 1)])))
-        return asked.groupBy("block", "bucket").cogroup(spread.groupBy("block", "bucket")).applyInArrow(_search(k), schema)
+        return asked.groupBy("block", "bucket").cogroup(held.groupBy("block", "bucket")).applyInArrow(_search(k), schema)
 
     # the longest vectors give every query a first threshold
     first = search(blocked.withColumns({"bucket": F.lit(0).cast("long"), "least": F.lit(None).cast("double")}),
-                   bucketed.where("bucket = 0")).checkpoint()
+                   bucketed.where("bucket = 0").withColumn("block", _from_to(0, F.lit(blocks - 1).cast("long")))).checkpoint()
+    if buckets == 1:
+        return _best(first, k).select("query_id", "rank", "vec_id", "score")
     least = (first.groupBy("query_id").agg(F.min("score").cast("double").alias("least"), F.count("*").alias("n"))
              .where(F.col("n") >= k).select("query_id", "least"))
-    rest = (blocked.join(least, "query_id", "left")
-            .withColumn("bucket", F.explode(F.sequence(*[F.lit(b).cast("long") for b in (0, buckets - 1)])))
-            .where("bucket > 0"))
-    found = first.union(search(rest, bucketed.where("bucket > 0")))
+    # queries that reach equally far share a block, so that a block needs few buckets beyond those of its members
+    reaching = (blocked.drop("block").join(least, "query_id", "left").withColumn("last", _last_bucket(bucketed, buckets))
+                .where("last > 0"))
+    rest = _in_blocks(reaching, ["last", "query_id"])
+    needed = (rest.groupBy(F.col("block").alias("to")).agg(F.max("last").alias("last"))
+              .select(F.col("to").alias("block"), _from_to(1, "last").alias("bucket")))
+    found = first.union(search(rest.withColumn("bucket", _from_to(1, "last")), bucketed.join(needed, "bucket")))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
