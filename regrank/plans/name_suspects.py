@@ -44,7 +44,10 @@ def close_forms(forms: DataFrame) -> DataFrame:
     itself = F.array("forma")
     once = _shortened(itself)
     keys = F.when(edits >= 2, F.concat(itself, once, _shortened(once))).when(edits == 1, F.concat(itself, once)).otherwise(itself)
-    keyed = forms.where("forma != ''").select("forma", F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("chave"))
+    # A form has hundreds of keys, which size estimates leave out: Spark would make them in one task and broadcast them all.
+    parts = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (forms.where("forma != ''").repartition(parts).select("forma", F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("chave"))
+             .hint("merge"))
     pairs = (keyed.withColumnRenamed("forma", "form_a").join(keyed.withColumnRenamed("forma", "form_b"), "chave")
              .where("form_a < form_b").select("form_a", "form_b").distinct())
     allowed = F.least(F.floor(F.greatest(F.length("form_a"), F.length("form_b")) / PER_EDIT), F.lit(MOST_EDITS))

@@ -159,6 +159,13 @@ def test_name_suspects(spark):
     assert sorted(map(tuple, got.collect())) == want and len(want) > 100
 
 
+def test_keys_of_names_are_not_broadcast(spark):
+    forms = spark.sql("SELECT DISTINCT forma FROM VALUES ('banco do exemplo sa'), ('banco do exemple sa') AS t(forma)")
+    close = name_suspects.close_forms(forms)
+    assert "BroadcastExchange" not in close._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in close.collect()] == [("banco do exemple sa", "banco do exemplo sa", 1)]
+
+
 def test_name_suspects_of_the_sample_tables(spark, odd):
     clusters = {r[0]: r[1] for r in entities.institution_name_clusters(spark, odd).collect()}
     taxed = {r[0] for t in entities.NAME_SOURCES for r in read_table(spark, odd, t).where("trim(cnpj_if) != ''")
