@@ -57,7 +57,8 @@ def merge_typed(spark: SparkSession, table_path: str, incoming: DataFrame) -> No
         return
     stored = stored_rows(spark, table_path, incoming.schema).where(reduce(Column.__or__, touched))
     merged = latest_per_key(incoming.unionByName(stored), [F.col(k) for k in KEY], [F.col(ORDER_COL)]).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path))
+    # in key order a task writes into few quarters; otherwise each would add a small file to every one
+    (merged.repartitionByRange(*KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path))
 
 
 def merge_complaints(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> None:

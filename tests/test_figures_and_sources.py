@@ -136,6 +136,17 @@ def test_an_interrupted_merge_changes_nothing(spark, odd, tmp_path, monkeypatch)
     assert _rows(upsert.read_complaints(spark, table).select(*whole.columns)) == _rows(whole)
 
 
+def test_a_merge_writes_few_files(spark, odd, tmp_path):
+    raw, table = read_table(spark, odd, "bank_complaint_extracts"), str(tmp_path / "t")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream
+    try:
+        upsert.merge_complaints(spark, table, raw)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    quarters = spark.read.parquet(table).select(*upsert.PARTITIONS).distinct().count()
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) < quarters + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 # --- risk reports -------------------------------------------------------------
 
 
