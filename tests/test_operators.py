@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regrank.operators.components import connected_components
+from regrank.operators.dedup import latest_packed, latest_per_key
 from regrank.operators.ranking import number_rows, number_rows_multi, top_n_per_group
 
 
@@ -85,3 +87,16 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "node string, key string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == _union_find(pairs)
+
+
+def test_packed_rows_keep_the_same_row_as_wide_ones(spark):
+    # made up: texts that are prefixes of each other, null, empty or hold the characters used for packing
+    texts = [None, "", "a", "ab", "a b", "\0", "\1", "\0\1", "\1\0", "\1\2", "a\0b", "é", "\U0001f600"]
+    rows = [(i % 3 if i % 3 else None, f"2024-01-0{1 + i % 2}", a, b, i % 2) for i, (a, b) in enumerate(itertools.product(texts, texts))]
+    df = spark.createDataFrame(rows, "k int, at string, a string, b string, n int")
+    for part in (df, df.where("a < 'a'"), df.where("a IS NULL"), df.where("b > 'a'"), df.where("length(a) = 2")):
+        got = latest_packed(part, ["k"], "at", ["b"])
+        assert got.schema == part.schema
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, latest_per_key(part, ["k"], ["at", "b"]).collect()))
+    every = latest_packed(df, ["k", F.struct("a", "b")], "at", [])
+    assert sorted(map(repr, every.collect())) == sorted(map(repr, df.collect()))
