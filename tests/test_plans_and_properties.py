@@ -45,6 +45,21 @@ def test_ranks_are_one_to_n_and_join_keeps_rows(spark, sf001):
     assert gold.complaint_ombudsman_risk(spark, sf001).count() == ranking.count()
 
 
+def test_irregularity_ranks_move_each_row_once_per_rank(spark):
+    # made-up rows; two are equal in every column
+    rows = [(2024, 1, "A", "x", 5), (2024, 1, "A", "y", 7), (2024, 1, "B", "x", None), (2024, 1, "B", "y", 7), (2024, 1, "B", "y", 7)]
+    typed = spark.createDataFrame(rows, "ano int, trimestre int, instituicao_financeira string, irregularidade string, qtd_procedentes long")
+    for c in gold.BANK_IRREGULARITY_RANKING_INPUT:
+        if c not in typed.columns:
+            typed = typed.withColumn(c, F.lit("1"))
+    ranked = gold.rank_bank_irregularities(typed)
+    plan = _plan(ranked)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    got = sorted((r.instituicao_financeira, r.irregularidade, r.ranking_dentro_instituicao, r.ranking_dentro_irregularidade)
+                 for r in ranked.collect())
+    assert got == [("A", "x", 2, 1), ("A", "y", 1, 1), ("B", "x", 3, 2), ("B", "y", 1, 2), ("B", "y", 2, 3)]
+
+
 def test_results_do_not_depend_on_input_partitioning(spark, odd):
     raw_rows = read_table(spark, odd, "bank_irregularity_rows")
     base = Counter(map(repr, map(tuple, gold.rank_bank_irregularities(
